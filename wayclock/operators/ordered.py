@@ -173,14 +173,14 @@ def _find_cuts(
         .where(f"n % {stride} = 0")
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(start, lead_in))) AS _cuts"))
-        .toArrow()
     )
-    if not cuts.num_rows:
+    # There are about MAX_CUTS cuts at most. Collecting them fixes them for retried tasks too.
+    held = cuts.toArrow()
+    if not held.num_rows:
         return None, 0
-    # There are about MAX_CUTS cuts at most. Holding them fixes them for retried tasks too.
-    table = rows.sparkSession.createDataFrame(cuts)
-    small = cuts.nbytes <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if small else table, max(map(len, cuts["_cuts"]))
+    cuts = rows.sparkSession.createDataFrame(held, cuts.schema)
+    small = held.nbytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(cuts) if small else cuts, max(map(len, held["_cuts"]))
 
 
 def _place(
