@@ -6,6 +6,7 @@ from tests import awkward
 from tests.brute_force import service_in
 from tests.support import small_pieces
 from wayclock.runtime import build_session
+from wayclock.sources.snapshot import Snapshot
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,11 @@ def awkward_folder(tmp_path_factory):
     return awkward.write_snapshot(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def snapshot(spark, awkward_folder):
+    return Snapshot(spark, awkward_folder)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def snapshot_folder(request, spark):
     """The sample tables with default settings, then the awkward ones cut into small pieces."""

@@ -2,15 +2,21 @@
 
 import math
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.awkward import SCHEMAS
 from wayclock.operators.ordered import SEGMENT_ROWS_SETTING
 from wayclock.operators.samples import BLOCK_SAMPLES_SETTING
+from wayclock.sources.folders import NewFolder
 
 
 @contextmanager
@@ -94,3 +100,39 @@ def assert_quantile(estimate: float, values, quantile: float, rank_error: float)
     low = max(math.floor((quantile - rank_error) * len(values)), 1)
     high = min(math.ceil((quantile + rank_error) * len(values)), len(values))
     assert values[low - 1] - 1e-6 <= estimate <= values[high - 1] + 1e-6
+
+
+def table_of(spark, rows, schema: str) -> DataFrame:
+    """A DataFrame of tuples. Going through Arrow saves starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def polled(route: tuple, minutes, first_seq=0, start=datetime(2024, 1, 5, 20)) -> list[tuple]:
+    """History rows of a route that is polled every ten minutes, from a Friday evening on."""
+    return [
+        (first_seq + i, start + timedelta(minutes=10 * i), *route, 20.0, float(value), 8.5)
+        for i, value in enumerate(minutes)
+    ]
+
+
+@contextmanager
+def stop_before_publishing(folder_ending: str):
+    """Expect the block to fail, by stopping it just before it publishes a batch in a folder."""
+    publish_as = NewFolder.publish_as
+
+    def stopping(self, name):
+        if self.parent.endswith(folder_ending):
+            raise RuntimeError("stopped by the test")
+        publish_as(self, name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(NewFolder, "publish_as", stopping)
+        # A killed process does not tidy up.
+        patch.setattr(NewFolder, "discard", lambda self: None)
+        yield
+
+
+def published_files(folder) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("batch=*/**/part-*")}

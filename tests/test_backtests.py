@@ -1,7 +1,5 @@
 """Backtests and baselines against the brute-force versions."""
 
-import math
-
 import numpy as np
 
 from tests import brute_force

@@ -14,6 +14,7 @@ plans are the plain window and the plain join.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 class Fold(NamedTuple):
-    """A running aggregate of `value`. `merge` adds the result of earlier segments, if any."""
+    """A running aggregate of a fixed-size `value`. `merge` adds the result of earlier segments."""
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -53,8 +54,8 @@ def lowest(value: Column) -> Fold:
 class OrderedGroups:
     """Rows grouped by `keys` and ordered by the ascending SQL expressions in `order`.
 
-    `rows` has a `segment` column: 0 in a group that is whole, and from 1 in one that is cut.
-    `cuts` has one row per cut group, and is None if there is none.
+    `rows` has a `segment` column. It is 0 in all groups that are whole; the segments of the others
+    are numbered through from 1. `cuts` has one row per cut group, and is None if there is none.
     """
 
     rows: DataFrame
@@ -99,10 +100,10 @@ class OrderedGroups:
     def join(self, per_group: DataFrame, how: str = "inner", hint: str | None = None) -> Self:
         """Join a table keyed like the groups, on the partitioning that the windows use."""
         if self.cuts is not None:
-            segments = self.cuts.selectExpr(*self.keys, "size(_cuts) + 1 AS _last")
-            copies = "explode(if(_last IS NULL, array(0), sequence(1, _last))) AS segment"
+            segments = self.cuts.selectExpr(*self.keys, "_first", "_first + size(_cuts) AS _last")
+            copies = "explode(sequence(zeroifnull(_first), zeroifnull(_last))) AS segment"
             per_group = per_group.join(segments, [*self.keys], "left")
-            per_group = per_group.selectExpr("* EXCEPT (_last)", copies)
+            per_group = per_group.selectExpr("* EXCEPT (_first, _last)", copies)
         if hint:
             per_group = per_group.hint(hint)
         return self.with_rows(self.rows.join(per_group, self.partition, how))
@@ -128,10 +129,12 @@ class OrderedGroups:
             .groupBy(*self.partition)
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in carried.items()))
             .withColumns({n: fold.aggregate(F.col(n)).over(before) for n, fold in carried.items()})
+            .select("segment", *carried)
         )
         merged = {name: fold.merge(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()}
-        rows = rows.join(earlier, self.partition, "left").withColumns(merged).drop(*carried)
-        return self.with_rows(rows)
+        # One short row per segment, of which there are at most twice MAX_CUTS.
+        rows = rows.join(F.broadcast(earlier), "segment", "left")
+        return self.with_rows(rows.withColumns(merged).drop(*carried))
 
     def numbered(self, name: str, start: int = 0) -> Self:
         """Add each row's place in its group."""
@@ -153,7 +156,7 @@ def _segment_rows(rows: DataFrame, row_count: int) -> int:
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
 ) -> tuple[DataFrame | None, int]:
-    """The sorted cuts of each large group, and the most that any group has.
+    """Each large group's sorted `_cuts` and `_first` segment, and the most cuts of any group.
 
     A cut is the sort key that starts a segment, and the key of the sampled row `depth` places
     earlier. Sampled rows are real rows, so at least `depth` rows lie between the two.
@@ -178,9 +181,11 @@ def _find_cuts(
     held = cuts.toArrow()
     if not held.num_rows:
         return None, 0
-    cuts = rows.sparkSession.createDataFrame(held, cuts.schema)
-    small = held.nbytes <= MAX_BROADCAST_BYTES
-    return F.broadcast(cuts) if small else cuts, max(map(len, held["_cuts"]))
+    counts = [len(group_cuts) for group_cuts in held["_cuts"]]
+    first_segments = accumulate((count + 1 for count in counts[:-1]), initial=1)
+    held = held.append_column("_first", [list(first_segments)])
+    cuts = rows.sparkSession.createDataFrame(held, cuts.withColumn("_first", F.lit(0)).schema)
+    return F.broadcast(cuts) if held.nbytes <= MAX_BROADCAST_BYTES else cuts, max(counts)
 
 
 def _place(
@@ -197,7 +202,7 @@ def _place(
         placed = placed.withColumn("_passed", F.expr(passed))
     segments = f"""CASE
         WHEN _cuts IS NULL THEN array(0)
-        WHEN get(_cuts, _passed).lead_in <= {key} THEN array(_passed + 1, _passed + 2)
-        ELSE array(_passed + 1) END"""
+        WHEN get(_cuts, _passed).lead_in <= {key} THEN array(_first + _passed, _first + _passed + 1)
+        ELSE array(_first + _passed) END"""
     placed = placed.selectExpr(*rows.columns, f"posexplode({segments}) AS (_copy, segment)")
     return placed.selectExpr(*rows.columns, "segment", "_copy > 0 AS _borrowed")

@@ -27,11 +27,11 @@ def packed_features() -> Column:
 
 
 def records(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows of an Arrow batch, with lists of numbers as NumPy views."""
+    """The rows of an Arrow batch, with lists as NumPy arrays."""
 
     def value(cell: pa.Scalar):
         is_list = isinstance(cell, pa.ListScalar) and cell.is_valid
-        return cell.values.to_numpy() if is_list else cell.as_py()
+        return cell.values.to_numpy(zero_copy_only=False) if is_list else cell.as_py()
 
     for cells in zip(*batch.columns):
         yield dict(zip(batch.schema.names, map(value, cells)))

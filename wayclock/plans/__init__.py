@@ -4,3 +4,19 @@ Queries that store something do so in a new folder below `spark.checkpoint.dir`,
 they read back. To keep results in folders of your own, call `wayclock.jobs` and
 `wayclock.streaming` directly. The `*_sql` modules state the same results in DuckDB SQL.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+
+_TOPICS = "ingest routes history features evaluation forecasts training streams".split()
+
+
+def all_queries() -> dict[str, Callable]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+    }

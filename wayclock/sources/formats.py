@@ -1,8 +1,9 @@
 """File formats: the raw and cleaned CSV layouts, landed JSON responses, and Parquet tables."""
 
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -22,7 +23,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": True, "nullValue": "￿￾"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": True, "nullValue": "\uffff\ufffe"}
 
 # The fields of the two CSV layouts, in file order, without the trailing `seq`.
 RAW_FIELDS = (
@@ -41,6 +42,7 @@ class Parquet:
 
     schema: str
     partition_by: tuple[str, ...] = ()
+    extension = ".parquet"
 
     def write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(schemas.columns_of(self.schema))
@@ -60,6 +62,7 @@ class Csv:
     schema: str
     fields: str
     typed: bool
+    extension = ".csv"
 
     def write(self, rows: DataFrame, folder: str) -> None:
         time = format_time(F.col("observed_at")) if self.typed else F.col("observed_at")
@@ -85,6 +88,7 @@ class JsonLines:
     """One JSON object per line, with times to the microsecond."""
 
     schema: str
+    extension = ".json"
 
     def write(self, rows: DataFrame, folder: str) -> None:
         rows.write.save(folder, "json", "append", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -104,3 +108,13 @@ REQUESTS_JSON = JsonLines(schemas.REQUESTS)
 def read_folder(reader: Reader, file_format: Format, folder: str) -> DataFrame:
     """All files below `folder`, with `spark.read` or `spark.readStream` as the reader."""
     return file_format.read(reader.option("recursiveFileLookup", True), folder)
+
+
+def read_table(spark: SparkSession, path: str, *formats: Format) -> DataFrame:
+    """Read a file or folder in the first of `formats` whose extension its files have."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    for file_format in formats:
+        if all(file_format.extension in PurePosixPath(name).suffixes for name in files):
+            return read_folder(spark.read, file_format, path)
+    expected = " or ".join(file_format.extension for file_format in formats)
+    raise ValueError(f"{path} must hold only {expected} files")
