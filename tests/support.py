@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.awkward import SCHEMAS
-from wayclock.operators.ordered import SEGMENT_ROWS_SETTING
+from wayclock.operators.ordered import MIN_SEGMENT_ROWS_SETTING
 from wayclock.operators.samples import BLOCK_SAMPLES_SETTING
 from wayclock.sources.folders import NewFolder
 
@@ -36,7 +36,7 @@ def session_settings(spark, settings: dict):
 
 def small_pieces(spark, segment_rows=20, block_samples=48):
     """Treat small routes the way very large ones are treated."""
-    sizes = {SEGMENT_ROWS_SETTING: segment_rows, BLOCK_SAMPLES_SETTING: block_samples}
+    sizes = {MIN_SEGMENT_ROWS_SETTING: segment_rows, BLOCK_SAMPLES_SETTING: block_samples}
     return session_settings(spark, sizes)
 
 

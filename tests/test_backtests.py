@@ -2,9 +2,10 @@
 
 import numpy as np
 
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.brute_force import errors, named, rmse, route_of
-from tests.support import assert_quantile, assert_same_rows, grouped, rows_of, without
+from tests.support import assert_quantile, assert_same_rows, grouped, polled, rows_of, without
+from wayclock.operators.samples import BLOCK_SAMPLES
 from wayclock.plans import evaluation
 
 
@@ -19,6 +20,14 @@ def test_series_of_catalogued_routes(spark, service):
     assert_same_rows(evaluation.backtest_series(spark, service.folder), expected)
 
 
+def test_a_route_of_several_blocks_and_passes(spark, tmp_path):
+    tables = awkward.tables()
+    tables["travel_history"] = polled(awkward.BUSY, (n * n % 47 for n in range(BLOCK_SAMPLES + 99)))
+    service = brute_force.Service(awkward.write_snapshot(tmp_path, tables))
+    expected = [without(row, "unchanged") for row in pooled(service)]
+    assert_same_rows(evaluation.backtest_series(spark, service.folder), expected)
+
+
 def test_route_metrics(spark, service):
     def metrics(route):
         if route not in service.backtests:

@@ -71,17 +71,17 @@ def test_cleaners_keep_their_progress(spark, snapshot, tmp_path, cleaner):
     assert headers(cleaned) == {f"{CLEANED_HEADER},seq"}
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_growing_collector_file_is_imported_in_file_order(spark, tmp_path, multiline):
+@pytest.mark.parametrize("odd_name", ["one line", "two\nlines"])
+def test_a_growing_collector_file_is_imported_in_file_order(spark, tmp_path, odd_name):
     header = RAW_HEADER.split(",")
     records = [["2024-01-05 20:00:00", f'"A", {n}', " B\\", "1 km", "", "3 mins"] for n in range(900)]
-    records[100], records[500] = header, [""] * 6
+    records[100], records[500], records[300][1] = header, [""] * 6, odd_name
     source, store = tmp_path / "polls.csv", f"{tmp_path}/raw"
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
         for known, size in ((0, 600), (600, 900)):
             with source.open("w", newline="") as file:
                 csv.writer(file).writerows([header, *records[:size]])
-            report = ingest.import_csv(spark, str(source), store, multiline=multiline)
+            report = ingest.import_csv(spark, str(source), store)
             assert report == AppendReport(known, size - known)
     imported = Store(spark, store, RAW_CSV).read().orderBy("seq").collect()
     assert imported == [(n, *(f or None for f in fields)) for n, fields in enumerate(records, 1)]

@@ -24,15 +24,15 @@ def test_initial_weights():
 def test_predictions(hidden, steps):
     weights, x, _ = random_case(hidden, steps, 3)
     expected = [network_output(weights, hidden, x[:, :, sample]) for sample in range(3)]
-    assert lstm.Network(weights, hidden).forward(x) == pytest.approx(expected, rel=1e-10)
+    assert lstm.Network(hidden).load(weights).forward(x) == pytest.approx(expected, rel=1e-10)
 
 
-def test_long_series_are_predicted_in_passes():
-    weights, x, _ = random_case(2, 2 * lstm.MAX_PASS_SAMPLES + 40, 1)
-    series, network = x[:, :, 0], lstm.Network(weights, 2)
-    ends = np.arange(29, len(series))
-    at_once = network.forward(np.stack([series[end - 29 : end + 1] for end in ends], axis=2))
-    assert network.predict(series, ends, 30) == pytest.approx(at_once)
+@pytest.mark.parametrize("samples_each", [1, 4])
+def test_stacked_networks_each_predict_their_own_samples(samples_each):
+    weights, x, _ = random_case(3, 30, 3 * samples_each)
+    stacked = np.stack([weights, -weights, weights[::-1]])
+    expected = [network_output(stacked[n // samples_each], 3, x[:, :, n]) for n in range(x.shape[2])]
+    assert lstm.Network(3).load(stacked).forward(x) == pytest.approx(expected, rel=1e-10)
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.3])
@@ -40,11 +40,11 @@ def test_gradient_of_every_weight(dropout):
     weights, x, labels = random_case(2, 4, 3)
 
     def error(nudged):
-        predicted = lstm.Network(nudged, 2).forward(x, dropout, np.random.default_rng(7))
+        predicted = lstm.Network(2).load(nudged).forward(x, dropout, np.random.default_rng(7))
         return np.sum((predicted - labels) ** 2)
 
     nudges = 1e-6 * np.eye(len(weights))
     slopes = [(error(weights + nudge) - error(weights - nudge)) / 2e-6 for nudge in nudges]
-    loss, gradient = lstm.Network(weights, 2).gradient(x, labels, dropout, np.random.default_rng(7))
+    loss, gradient = lstm.Network(2).load(weights).gradient(x, labels, dropout, np.random.default_rng(7))
     assert loss == pytest.approx(error(weights))
     np.testing.assert_allclose(gradient, slopes, rtol=1e-5, atol=1e-6)

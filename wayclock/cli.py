@@ -67,10 +67,9 @@ class Commands:
         """Clean only the batches that a raw store gained since the last run."""
         return ingest.clean_new_batches(self.spark, raw, cleaned)
 
-    def import_csv(self, csv: str, store: str, cleaned: bool = False, single_line: bool = False):
+    def import_csv(self, csv: str, store: str, cleaned: bool = False):
         """Number the records of six-column raw or cleaned CSV files and store them."""
-        layout = CLEANED_CSV if cleaned else RAW_CSV
-        return ingest.import_csv(self.spark, csv, store, layout, multiline=not single_line)
+        return ingest.import_csv(self.spark, csv, store, CLEANED_CSV if cleaned else RAW_CSV)
 
     def load_history(self, cleaned: str, history: str, source: str = "history"):
         """Load cleaned CSV files into the history table."""

@@ -23,7 +23,7 @@ def split_label(label: Column | str) -> dict[str, Column]:
 
 def route_id() -> Column:
     """`origin_to_destination`, with spaces as underscores and without commas."""
-    return F.translate(F.concat("origin", F.lit("_to_"), "destination"), " ,", "_")
+    return F.expr("replace(replace(concat_ws('_to_', origin, destination), ' ', '_'), ',')")
 
 
 def artifact_names() -> dict[str, Column]:

@@ -26,9 +26,9 @@ from wayclock.operators.samples import (
     indexed,
     row_blocks,
 )
-from wayclock.operators.scoring import PADDING, packed_features, predicted_minutes
+from wayclock.operators.scoring import PADDING, packed_features, predicted_minutes, rolled_minutes
 from wayclock.runtime import materialize
-from wayclock.schemas import ANSWERS, LAGS, ROUTE, columns_of
+from wayclock.schemas import ANSWERS, FEATURES, ROUTE, columns_of
 
 ROUTE_HOUR = [*ROUTE, "hour"]
 
@@ -90,7 +90,7 @@ def forecast_table(
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its route and `hour`. The route is null if the label is bad."""
     parsed = {**split_label("route_label"), "hour": F.hour("requested_at")}
-    return requests.dropDuplicates(["request_id"]).withColumns(parsed)
+    return requests.distinct().withColumns(parsed)
 
 
 def look_up_answers(parsed_requests: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -144,42 +144,26 @@ def banded_forecasts(features: OrderedGroups, forecasters: DataFrame) -> DataFra
 
 
 def rolled_forecasts(features: OrderedGroups, forecasters: DataFrame, steps: int = 12) -> DataFrame:
-    """The next `steps` polls of each trainable route, with predictions fed back in as readings.
+    """The next `steps` polls of each trainable route, with predictions fed back in as readings."""
 
-    A prediction looks three rows ahead, so three steps can be predicted from the rows at hand.
-    """
+    def calendar_only(time: Column) -> Column:
+        known = calendar_fields(time)
+        return F.array(*(known.get(name, F.lit(PADDING)) for name in FEATURES))
 
-    def time_of(step: Column) -> Column:
-        return F.col("latest_at") + step * POLL_INTERVAL
-
-    def vector_of(step: Column) -> Column:
-        own, *lags = (F.get("minutes", step + 2 - back) for back in range(len(LAGS) + 1))
-        return F.array(own, *calendar_fields(time_of(step)).values(), *lags)
-
-    # `minutes` starts as the last three readings and gains one prediction per step.
+    latest = F.element_at("recent", -1)
+    times = F.transform(
+        F.expr(f"sequence(1, {steps})"), lambda step: latest["observed_at"] + step * POLL_INTERVAL
+    )
+    vectors = F.concat("recent.features", F.transform("forecast_for", calendar_only))
     last_minutes = F.array("lag_2", "lag_1", "traffic_duration_mins").alias("minutes")
-    routes = (
+    return (
         last_rows(features, MIN_FEATURE_ROWS, packed_features(), last_minutes)
         .where(f"size(recent) = {MIN_FEATURE_ROWS}")
-        .selectExpr(
-            *ROUTE,
-            "recent.features AS vectors",
-            "element_at(recent, -1).minutes AS minutes",
-            "element_at(recent, -1).observed_at AS latest_at",
-        )
         .join(forecasters.hint(NO_BROADCAST), ROUTE)
-    )
-    predicted_so_far = F.expr(f"slice(minutes, {len(LAGS) + 1}, {steps})")
-    vectors = F.concat("vectors", F.transform(predicted_so_far, lambda _, i: vector_of(i + 1)))
-    row_count = f"size(vectors) + size(minutes) - {len(LAGS)}"
-    ends = F.expr(f"sequence({row_count} - {HORIZON_ROWS}, {row_count} - 1)")
-    extended = F.concat("minutes", predicted_minutes(vectors, ends))
-    for _ in range(0, steps, HORIZON_ROWS):
-        routes = routes.withColumn("minutes", extended)
-    return (
-        routes.select(*ROUTE, "latest_at", F.posexplode(predicted_so_far))
-        .selectExpr("*", "pos + 1 AS step", "col AS predicted_mins")
-        .select(*ROUTE, "step", time_of(F.col("step")).alias("forecast_for"), "predicted_mins")
+        .withColumn("forecast_for", times)
+        .withColumn("predicted_mins", rolled_minutes(vectors, latest["minutes"], steps))
+        .selectExpr(*ROUTE, "posexplode(arrays_zip(forecast_for, predicted_mins))")
+        .selectExpr(*ROUTE, "pos + 1 AS step", "col.*")
     )
 
 

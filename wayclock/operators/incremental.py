@@ -58,15 +58,15 @@ def relag(suffixes: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def route_tails(rows: DataFrame, feature_rows: int) -> DataFrame:
-    """The readings that can still shape each route's last `feature_rows` feature rows.
+    """The readings, with lags, that can still shape each route's last `feature_rows` feature rows.
 
     Those go back three complete readings further. Later arrivals only push this boundary forward,
     so what lies before it is never needed again, however late a reading comes.
     """
     complete = F.expr(f"int({IS_COMPLETE})")
     return (
-        OrderedGroups.of(rows, ROUTE, time_order(rows))
+        with_lags(rows)
         .running(complete_from_here=total(complete), backward=True)
         .rows.where(F.col("complete_from_here") - complete < feature_rows + len(LAGS))
-        .select(rows.columns)
+        .select(*rows.columns, *LAGS)
     )

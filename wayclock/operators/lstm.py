@@ -20,27 +20,33 @@ HEAD_SIZES = (64, 32, 1)
 
 # Samples per pass through the network. This bounds a task's memory, however long a route is.
 MAX_PASS_SAMPLES = 512
+CACHE_LINE_BYTES = 64
 
 # Adam's decay rates and stabiliser (Kingma and Ba 2015).
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
 
-def _layer_shapes(hidden: int) -> list[list[tuple[int, ...]]]:
+def pass_samples(hidden: int) -> int:
+    """Wide networks take fewer samples at a time, so that a step stays in the CPU's cache."""
+    return MAX_PASS_SAMPLES if hidden <= 16 else MAX_PASS_SAMPLES // 2
+
+
+def _layer_shapes(hidden: int) -> list[list[tuple[int, int]]]:
     gates = 4 * hidden
     cell_inputs = (FEATURE_COUNT, FEATURE_COUNT, 2 * hidden, 2 * hidden)
-    cells = [[(gates, inputs), (gates, hidden), (gates,), (gates,)] for inputs in cell_inputs]
+    cells = [[(gates, inputs), (gates, hidden), (gates, 1), (gates, 1)] for inputs in cell_inputs]
     head_inputs = (2 * hidden, *HEAD_SIZES[:-1])
     return cells + [[(size, inputs), (size, 1)] for size, inputs in zip(HEAD_SIZES, head_inputs)]
 
 
 def _layers(flat: np.ndarray, hidden: int) -> list[list[np.ndarray]]:
-    """Views into a flat vector: the tensors of the four cells, then of the three head layers."""
+    """The tensors of the four cells and three head layers, as (network, row, column) views."""
     layers, used = [], 0
     for shapes in _layer_shapes(hidden):
         layers.append([])
         for shape in shapes:
-            layers[-1].append(flat[used : used + math.prod(shape)].reshape(shape))
+            layers[-1].append(flat[..., used : used + math.prod(shape)].reshape(-1, *shape))
             used += math.prod(shape)
     return layers
 
@@ -55,135 +61,160 @@ def initial_weights(hidden: int, rng: np.random.Generator) -> np.ndarray:
     return np.concatenate(parts).astype(np.float32)
 
 
+class _Buffers(dict):
+    """Named work arrays. They start on a cache line and are reused from pass to pass."""
+
+    def __call__(self, name: str, dtype: np.dtype, *shape: int) -> np.ndarray:
+        size = math.prod(shape) * dtype.itemsize
+        if len(self.get(name, ())) < size:
+            memory = np.empty(size + CACHE_LINE_BYTES, np.uint8)
+            self[name] = memory[-memory.ctypes.data % CACHE_LINE_BYTES :]
+        return self[name][:size].view(dtype).reshape(shape)
+
+
+def _per_network(x: np.ndarray, networks: int) -> np.ndarray:
+    """View (..., unit, sample) as (..., network, unit, that network's sample)."""
+    return x.reshape(*x.shape[:-1], networks, -1).swapaxes(-3, -2)
+
+
 class _Cell:
-    """One direction of one LSTM layer. `backward` differentiates the latest `forward`."""
+    """One direction of one LSTM layer. `backward` differentiates the last remembered `forward`."""
 
-    def __init__(self, inputs, recurrent, bias, second_bias):
-        self.units = h = recurrent.shape[1]
+    def __init__(self, units: int):
+        self.units, self.buffer = units, _Buffers()
         # With the last two gates swapped, the three sigmoid gates are neighbours.
-        self.swap = np.r_[: 2 * h, 3 * h : 4 * h, 2 * h : 3 * h]
-        self.matrix = np.column_stack([recurrent, inputs, bias + second_bias])[self.swap]
+        self.swap = np.arange(4 * units).reshape(4, units)[[0, 1, 3, 2]].ravel()
+
+    def load(self, inputs, recurrent, bias, second_bias):
+        self.matrix = np.dstack([recurrent, inputs, bias + second_bias]).take(self.swap, axis=1)
         # sigmoid(z) = (1 + tanh(z / 2)) / 2, so one tanh call serves all four gates.
         self.halved = self.matrix.copy()
-        self.halved[: 3 * h] *= 0.5
-
-    def forward(self, x):
-        h, (steps, width, samples) = self.units, x.shape
-        self.stacked = stacked = np.empty((steps + 1, h + width + 1, samples), x.dtype)
-        stacked[0, :h], stacked[:-1, h:-1], stacked[:, -1] = 0, x, 1
-        self.gates = np.empty((steps, 4, h, samples), x.dtype)
-        self.memory = memory = np.empty((steps + 1, h, samples), x.dtype)
-        memory[0] = 0
-        for t, gates in enumerate(self.gates):
-            np.matmul(self.halved, stacked[t], out=gates.reshape(4 * h, samples))
-            np.tanh(gates, out=gates)
+        self.halved[:, : 3 * self.units] *= 0.5
+
+    def forward(self, parts, remember, mask=None):
+        """The outputs of all steps. The inputs are `parts` side by side, times `mask`."""
+        h, dtype, (steps, _, samples) = self.units, self.matrix.dtype, parts[0].shape
+        networks, _, width = self.matrix.shape
+        self.stacked = stacked = self.buffer("stacked", dtype, steps + 1, width, samples)
+        stacked[0, :h], stacked[:, -1] = 0, 1
+        self.inputs = np.concatenate(parts, axis=1, out=stacked[:-1, h:-1])
+        if mask is not None:
+            self.inputs *= mask
+        self.gates = self.buffer("gates", dtype, steps if remember else 1, 4, h, samples)
+        self.memory = self.buffer("memory", dtype, len(self.gates), h, samples)
+        sums = self.buffer("sums", dtype, 4, h, samples)
+        sources = _per_network(stacked, networks)
+        target = _per_network(sums.reshape(4 * h, samples), networks)
+        memory, spare = 0, sums[0]
+        for t in range(steps):
+            np.matmul(self.halved, sources[t], out=target)
+            i, f, o, g = gates = np.tanh(sums, out=self.gates[t if remember else 0])
             sigmoids = gates[:3]
             sigmoids *= 0.5
             sigmoids += 0.5
-            i, f, o, g = gates
-            c = np.multiply(f, memory[t], out=memory[t + 1])
-            c += i * g
-            np.multiply(o, np.tanh(c), out=stacked[t + 1, :h])
+            memory = np.multiply(f, memory, out=self.memory[t if remember else 0])
+            memory += np.multiply(i, g, out=spare)
+            np.multiply(o, np.tanh(memory, out=spare), out=stacked[t + 1, :h])
         return stacked[1:, :h]
 
     def backward(self, d_outputs, gradient, to_inputs):
         """Add to the cell's four `gradient` tensors; return its inputs' gradient if asked to."""
-        h, (steps, _, samples) = self.units, d_outputs.shape
-        transposed = np.ascontiguousarray(self.matrix[:, : -1 if to_inputs else h].T)
-        d_stacked = np.empty((steps, len(transposed), samples), d_outputs.dtype)
-        d_matrix, d_gates = np.zeros_like(self.matrix), np.empty_like(self.gates[0])
-        d_flat = d_gates.reshape(4 * h, samples)
-        d_memory, d_recurrent = np.zeros((2, h, samples), d_outputs.dtype)
+        (matrix,), (steps, _, h, samples) = self.matrix, self.gates.shape
+        transposed = np.ascontiguousarray(matrix[:, : -1 if to_inputs else h].T)
+        d_matrix, d_gates = np.zeros_like(matrix), self.buffer("sums", matrix.dtype, 4, h, samples)
+        d_flat, (d_i, d_f, d_o, d_g) = d_gates.reshape(4 * h, samples), d_gates
+        d_memory, d_hidden = np.zeros((2, h, samples), matrix.dtype)
         for t in reversed(range(steps)):
             i, f, o, g = gates = self.gates[t]
-            squashed = np.tanh(self.memory[t + 1])
-            d_hidden = d_outputs[t] + d_recurrent
-            d_memory += d_hidden * (o - self.stacked[t + 1, :h] * squashed)
-            np.multiply(d_memory, g, out=d_gates[0])
-            np.multiply(d_memory, self.memory[t], out=d_gates[1])
-            np.multiply(d_hidden, squashed, out=d_gates[2])
-            np.multiply(d_memory, i, out=d_gates[3])
-            slopes = np.square(gates)
-            np.subtract(gates[:3], slopes[:3], out=slopes[:3])
-            np.subtract(1, slopes[3], out=slopes[3])
-            d_gates *= slopes
+            squashed = np.tanh(self.memory[t])
+            d_hidden += d_outputs[t]
+            d_memory += d_hidden * o * (1 - squashed * squashed)
+            # Each gate's slope, s - s² for a sigmoid and 1 - s² for tanh, times what it multiplies.
+            np.square(gates, out=d_gates)
+            np.subtract(gates[:3], d_gates[:3], out=d_gates[:3])
+            np.subtract(1, d_g, out=d_g)
+            d_i *= d_memory * g
+            d_f *= d_memory * self.memory[t - 1] if t else 0
+            d_o *= d_hidden * squashed
+            d_g *= d_memory * i
             d_memory *= f
             d_matrix += d_flat @ self.stacked[t].T
-            d_recurrent = np.matmul(transposed, d_flat, out=d_stacked[t])[:h]
-        d_matrix = d_matrix[self.swap]
-        for tensor, columns in zip(gradient, (slice(h, -1), slice(h), -1, -1)):
-            tensor += d_matrix[:, columns]
-        return d_stacked[:, h:]
-
-
-def _dropout_mask(like: np.ndarray, rate: float, rng: np.random.Generator | None):
-    if not rate:
-        return 1
-    draws = rng.bit_generator.random_raw(like.size // 4 + 1).view(np.uint16)[: like.size]
-    return (draws.reshape(like.shape) >= round(rate * 2**16)) * like.dtype.type(1 / (1 - rate))
+            # The step's inputs are no longer needed, so their gradient takes their place.
+            d_hidden = np.matmul(transposed, d_flat, out=self.stacked[t, : len(transposed)])[:h]
+        d_recurrent, d_inputs, d_bias = np.hsplit(d_matrix[self.swap], [h, -1])
+        for tensor, part in zip(gradient, (d_inputs, d_recurrent, d_bias, d_bias)):
+            tensor += part
+        return self.inputs if to_inputs else None
 
 
 class Network:
-    """The network with given weights. It computes in the precision of those weights."""
-
-    def __init__(self, weights: np.ndarray, hidden: int):
-        self.weights, self.hidden = weights, hidden
-        # Wide networks take fewer samples at a time, so that a step stays in the CPU's cache.
-        self.pass_samples = MAX_PASS_SAMPLES if hidden <= 16 else MAX_PASS_SAMPLES // 4
-        layers = _layers(weights, hidden)
-        self.cells, self.head = [_Cell(*tensors) for tensors in layers[:4]], layers[4:]
-
-    def forward(self, x, dropout=0.0, rng=None):
+    """A network of a given hidden size. It computes in the precision of the weights it loads."""
+
+    def __init__(self, hidden: int):
+        self.hidden, self.buffer = hidden, _Buffers()
+        self.cells = [_Cell(hidden) for _ in range(4)]
+
+    def load(self, weights: np.ndarray) -> "Network":
+        """For `forward`, `weights` may stack several networks, which share the samples equally."""
+        layers = _layers(weights, self.hidden)
+        for cell, tensors in zip(self.cells, layers):
+            cell.load(*tensors)
+        self.weights, self.head = weights, layers[4:]
+        return self
+
+    def _mask(self, name, shape, rate, rng):
+        """Dropout factors: zero with probability `rate`, and otherwise making up for that."""
+        mask = self.buffer(name, self.weights.dtype, *shape)
+        draws = rng.bit_generator.random_raw(mask.size // 4 + 1).view(np.uint16)[: mask.size]
+        kept = draws.reshape(shape) >= round(rate * 2**16)
+        return np.multiply(kept, mask.dtype.type(1 / (1 - rate)), out=mask)
+
+    def forward(self, x, dropout=0.0, rng=None, remember=False):
         """One prediction per sample of `x`, which is shaped (step, feature, sample)."""
         forth, back, top_forth, top_back = self.cells
-        lower = np.concatenate([forth.forward(x), back.forward(x[::-1])[::-1]], axis=1)
-        self.lower_mask = _dropout_mask(lower, dropout, rng)
-        lower *= self.lower_mask
+        ((a1, b1), (a2, b2), (a3, b3)), (steps, _, samples) = self.head, x.shape
+        lower = [forth.forward([x], remember), back.forward([x[::-1]], remember)[::-1]]
+        shape = steps, 2 * self.hidden, samples
+        self.lower_mask = self._mask("lower", shape, dropout, rng) if dropout else None
         # Only the last step is read out, and the top backward cell visits that step first.
-        top = np.concatenate([top_forth.forward(lower)[-1], top_back.forward(lower[-1:])[0]])
-        (a1, b1), (a2, b2), (a3, b3) = self.head
+        last = top_forth.forward(lower, remember, self.lower_mask)[-1]
+        first = top_back.forward([top_forth.inputs[-1:]], remember)[0]
+        top = _per_network(np.concatenate([last, first]), len(a1))
         wide = np.maximum(a1 @ top + b1, 0)
-        self.wide_mask = _dropout_mask(wide, dropout, rng)
-        wide *= self.wide_mask
+        if dropout:
+            wide *= self._mask("wide", wide.shape, dropout, rng)
         narrow = np.maximum(a2 @ wide + b2, 0)
         self.head_inputs = top, wide, narrow
-        return (a3 @ narrow + b3)[0]
-
-    def predict(self, series: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-        """Predictions without dropout for the `windows` of a series."""
-        passes = np.split(ends, range(self.pass_samples, len(ends), self.pass_samples))
-        return np.concatenate([self.forward(windows(series, part, length)) for part in passes])
+        return (a3 @ narrow + b3).ravel()
 
     def gradient(self, x, labels, dropout=0.0, rng=None) -> tuple[float, np.ndarray]:
         """The summed squared error of the samples, and its gradient as a flat vector."""
-        errors = self.forward(x, dropout, rng) - labels
+        errors = self.forward(x, dropout, rng, remember=True) - labels
         flat, h = np.zeros_like(self.weights), self.hidden
         layers = _layers(flat, h)
         _, wide, narrow = self.head_inputs
-        slopes = (1, (wide > 0) * self.wide_mask, narrow > 0)
-        delta = 2 * errors[None]
+        slopes = (1, (wide > 0) / (1 - dropout), narrow > 0)
+        delta = 2 * errors[None, None]
         for n in (2, 1, 0):
             d_matrix, d_bias = layers[4 + n]
-            d_matrix += delta @ self.head_inputs[n].T
-            d_bias += delta.sum(axis=1, keepdims=True)
-            delta = self.head[n][0].T @ delta
+            d_matrix += delta @ self.head_inputs[n].mT
+            d_bias += delta.sum(axis=-1, keepdims=True)
+            delta = self.head[n][0].mT @ delta
             delta *= slopes[n]
 
-        forth, back, top_forth, top_back = self.cells
-        d_top = np.zeros((len(x), h, len(labels)), x.dtype)
-        d_top[-1] = delta[:h]
-        d_lower = top_forth.backward(d_top, layers[2], to_inputs=True)
-        d_lower[-1:] += top_back.backward(delta[None, h:], layers[3], to_inputs=True)
-        d_lower *= self.lower_mask
-        forth.backward(d_lower[:, :h], layers[0], to_inputs=False)
-        back.backward(d_lower[::-1, h:], layers[1], to_inputs=False)
+        forth, back, top_forth, top_back = (cell.backward for cell in self.cells)
+        d_lower = top_forth([0] * (len(x) - 1) + [delta[0, :h]], layers[2], to_inputs=True)
+        d_lower[-1:] += top_back(delta[:, h:], layers[3], to_inputs=True)
+        if dropout:
+            d_lower *= self.lower_mask
+        forth(d_lower[:, :h], layers[0], to_inputs=False)
+        back(d_lower[::-1, h:], layers[1], to_inputs=False)
         return float(np.square(errors, dtype=np.float64).sum()), flat
 
 
 def windows(series: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Network input: for each of `ends`, the `length` rows of `series` up to that row."""
-    rows = ends + np.arange(1 - length, 1)[:, None]
-    return np.ascontiguousarray(series[rows].transpose(0, 2, 1))
+    return series.take(ends + np.arange(1 - length, 1)[:, None], axis=0).mT.copy()
 
 
 def adam_state(weights: np.ndarray) -> np.ndarray:

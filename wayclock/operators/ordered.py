@@ -20,10 +20,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Session setting that fixes the rows per segment. By default they follow the table's size.
-SEGMENT_ROWS_SETTING = "spark.wayclock.segmentRows"
+from wayclock.runtime import cached
 
+# Session setting for the shortest segment worth making, and its default.
+MIN_SEGMENT_ROWS_SETTING = "spark.wayclock.minSegmentRows"
 MIN_SEGMENT_ROWS = 50_000
+
 SEGMENTS_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SEGMENT = 64
 MAX_CUTS = 100_000
@@ -78,15 +80,19 @@ class OrderedGroups:
         depth = max((offset for _, offset in (lags or {}).values()), default=0)
         cuts, most_cuts = _find_cuts(rows, keys, order, depth)
         if cuts is None:
-            placed = rows.selectExpr("*", "0 AS segment", "false AS _borrowed")
+            groups = cls.whole(rows.selectExpr("*", "false AS _borrowed"), keys, order)
         else:
-            placed = _place(rows, keys, order, cuts, most_cuts)
-        groups = cls(placed, keys, order, cuts)
+            groups = cls(_place(rows, keys, order, cuts, most_cuts), keys, order, cuts)
+        rows = groups.rows
         if lags:
             window = Window.partitionBy(*groups.partition).orderBy(*map(F.expr, order))
-            lagged = {name: F.lag(*source).over(window) for name, source in lags.items()}
-            placed = placed.withColumns(lagged).where("NOT _borrowed")
-        return groups.with_rows(placed.drop("_borrowed"))
+            rows = rows.withColumns({name: F.lag(*of).over(window) for name, of in lags.items()})
+        return groups.with_rows(rows.where("NOT _borrowed").drop("_borrowed"))
+
+    @classmethod
+    def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Group rows whose groups are known to be small, without looking for large ones."""
+        return cls(rows.selectExpr("*", "0 AS segment"), keys, order, None)
 
     @property
     def partition(self) -> list[str]:
@@ -146,39 +152,37 @@ def _sort_key(order: Sequence[str]) -> str:
     return f"struct({', '.join(f'{key} AS _{place}' for place, key in enumerate(order))})"
 
 
-def _segment_rows(rows: DataFrame, row_count: int) -> int:
-    conf = rows.sparkSession.conf
-    wanted = SEGMENTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    size = conf.get(SEGMENT_ROWS_SETTING, None) or max(MIN_SEGMENT_ROWS, row_count // wanted)
-    return max(int(size), row_count // MAX_CUTS)
-
-
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
 ) -> tuple[DataFrame | None, int]:
     """Each large group's sorted `_cuts` and `_first` segment, and the most cuts of any group.
 
-    A cut is the sort key that starts a segment, and the key of the sampled row `depth` places
-    earlier. Sampled rows are real rows, so at least `depth` rows lie between the two.
+    Every `stride`-th sampled row of a group starts a segment. A cut is that row's sort key, and the
+    key of the sampled row `depth` places earlier. Sampled rows are real rows, so at least `depth`
+    rows lie between the two.
     """
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    row_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    segment_rows = _segment_rows(rows, row_count or 0)
-    if not row_count or largest <= segment_rows:
-        return None, 0
-
-    stride = max(min(SAMPLED_ROWS_PER_SEGMENT, segment_rows), depth + 1)
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
-    cuts = (
-        rows.selectExpr(*keys, f"{_sort_key(order)} AS start")
-        .sample(min(1.0, stride / segment_rows), seed=0)
-        .selectExpr("*", f"lag(start, {depth}) {in_order} lead_in", f"row_number() {in_order} n")
-        .where(f"n % {stride} = 0")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(start, lead_in))) AS _cuts"))
-    )
-    # There are about MAX_CUTS cuts at most. Collecting them fixes them for retried tasks too.
-    held = cuts.toArrow()
+    conf = rows.sparkSession.conf
+    least_rows = int(conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
+    most_cuts = min(SEGMENTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    stride = max(min(SAMPLED_ROWS_PER_SEGMENT, least_rows), depth + 1)
+    sample = rows.sample(min(1.0, stride / least_rows), seed=0)
+
+    with cached(sample.selectExpr(*keys, f"{_sort_key(order)} AS start")) as sample:
+        sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        # In a large table the sample is thinned, which makes the segments longer.
+        kept = min(1.0, most_cuts * stride / (sampled or 1))
+        if not sampled or largest * kept < stride:
+            return None, 0
+        in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
+        cuts = (
+            sample.sample(kept, seed=1)
+            .selectExpr("*", f"lag(start, {depth}) {in_order} lead_in", f"row_number() {in_order} n")
+            .where(f"n % {stride} = 0")
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(struct(start, lead_in))) AS _cuts"))
+        )
+        # There are about MAX_CUTS cuts at most. Collecting them fixes them for retried tasks too.
+        held = cuts.toArrow()
     if not held.num_rows:
         return None, 0
     counts = [len(group_cuts) for group_cuts in held["_cuts"]]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.times import POLL_INTERVAL, floor_time, format_time
 from wayclock.operators.ordered import OrderedGroups, total
+from wayclock.runtime import materialize
 from wayclock.schemas import REJECTS, ROUTE, columns_of
 
 # The fields of a leg whose `text` makes up an observation.
@@ -63,10 +64,10 @@ def poll_health(checked: DataFrame) -> DataFrame:
     )
 
 
-def failure_streaks(responses: DataFrame) -> DataFrame:
+def failure_streaks(checked: DataFrame) -> DataFrame:
     """Each route's unbroken runs of failed polls, with the first status and the recovery time."""
-    polls = OrderedGroups.of(responses, ROUTE, ["fetched_at", "seq"])
-    polls = polls.with_rows(check_responses(polls.rows).selectExpr("*", "reason IS NULL AS ok"))
+    outcomes = checked.selectExpr(*ROUTE, "fetched_at", "seq", "status", "reason IS NULL AS ok")
+    polls = OrderedGroups.of(materialize(outcomes, "outcomes"), ROUTE, ["fetched_at", "seq"])
     # A streak and the success that ends it have the same number of successes before them.
     return (
         polls.running(successes=total(F.expr("int(ok)")))

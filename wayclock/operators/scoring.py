@@ -1,10 +1,12 @@
-"""Running saved networks on packed feature rows, as an Arrow UDF.
+"""Running saved networks on packed feature rows, as Arrow UDFs.
 
 Spark groups, orders and packs the rows and pairs them with their route's *forecaster*: a model
 row with its scaler's `mins` and `maxs`. Weights thus reach Python once per block, not per sample.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,19 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.scaling import feature_vector
 from wayclock.operators import lstm
-from wayclock.operators.samples import INPUT_ROWS
+from wayclock.operators.samples import HORIZON_ROWS, INPUT_ROWS
+from wayclock.schemas import FEATURES, LAGS
 
 # Marks the filler rows in front of a short input. They enter the network as zeros, unscaled.
 PADDING = float("nan")
 
+# Routes share a pass through the network if their samples round up to the same multiple of this.
+WIDTH_STEP = 8
+# The most weights, over all routes, that one pass works with.
+PASS_WEIGHTS = 250_000
+
 _FORECASTER = ["hidden_size", "input_rows", "weights", "mins", "maxs"]
+_MINUTE_FEATURES = [FEATURES.index(name) for name in ("smoothed", *LAGS)]
 
 
 def packed_features() -> Column:
@@ -26,6 +35,37 @@ def packed_features() -> Column:
     return feature_vector().alias("features")
 
 
+def predicted_minutes(vectors: Column | str, ends: Column) -> Column:
+    """An array of predictions by the forecaster in the same row; empty if the row has none.
+
+    `vectors` are unscaled feature vectors in time order. Each of `ends` is the position, from 0,
+    of the last row of one input.
+    """
+    return _with_forecaster(_predict, vectors, ends.alias("ends"))
+
+
+def rolled_minutes(vectors: Column, last_minutes: Column, steps: int) -> Column:
+    """Predictions for the last `steps` of `vectors`, of which only the calendar is known.
+
+    Each prediction becomes its row's reading. `last_minutes` are the three before, oldest first.
+    """
+
+    def roll(routes: list[dict]) -> list[list[float]]:
+        for route in routes:
+            route.update(series=_rows(route).copy(), minutes=list(route["minutes"]))
+        # A prediction looks three rows ahead, so three steps follow from the rows at hand.
+        for places in batched(range(-steps, 0), HORIZON_ROWS):
+            ends = np.array(places) - HORIZON_ROWS
+            asked = [{**route, "ends": len(route["series"]) + ends} for route in routes]
+            for route, predictions in zip(routes, _predict(asked)):
+                for place, minutes in zip(places, predictions):
+                    route["minutes"].append(minutes)
+                    route["series"][place, _MINUTE_FEATURES] = route["minutes"][:-5:-1]
+        return [route["minutes"][-steps:] for route in routes]
+
+    return _with_forecaster(roll, vectors, last_minutes.alias("minutes"))
+
+
 def records(batch: pa.RecordBatch) -> Iterator[dict]:
     """The rows of an Arrow batch, with lists as NumPy arrays."""
 
@@ -33,39 +73,60 @@ def records(batch: pa.RecordBatch) -> Iterator[dict]:
         is_list = isinstance(cell, pa.ListScalar) and cell.is_valid
         return cell.values.to_numpy(zero_copy_only=False) if is_list else cell.as_py()
 
-    for cells in zip(*batch.columns):
-        yield dict(zip(batch.schema.names, map(value, cells)))
-
-
-def _spans(record: dict) -> np.ndarray:
-    return np.where(record["maxs"] == record["mins"], 1.0, record["maxs"] - record["mins"])
+    names = batch.schema.names
+    return (dict(zip(names, map(value, cells))) for cells in zip(*batch.columns))
 
 
 def scaled_series(record: dict) -> np.ndarray:
     """A record's flat `series` as scaled rows of eight features."""
-    rows = record["series"].reshape(-1, lstm.FEATURE_COUNT)
-    return np.where(np.isnan(rows), 0.0, (rows - record["mins"]) / _spans(record))
+    scaled = (_rows(record) - record["mins"]) / _spans(record)
+    return np.where(np.isnan(scaled), 0.0, scaled)
 
 
-def _predict_minutes(record: dict) -> np.ndarray:
-    if record["weights"] is None:
-        return np.empty(0)
-    network = lstm.Network(record["weights"].astype(np.float64), record["hidden_size"])
-    length = record["input_rows"] or INPUT_ROWS
-    scaled = network.predict(scaled_series(record), record["ends"], length)
-    return scaled * _spans(record)[0] + record["mins"][0]
+def _rows(record: dict) -> np.ndarray:
+    return record["series"].reshape(-1, len(FEATURES))
 
 
-def predicted_minutes(vectors: Column | str, ends: Column) -> Column:
-    """An array of predictions by the forecaster in the same row; empty if the row has none.
+def _spans(record: dict) -> np.ndarray:
+    return np.where(record["maxs"] == record["mins"], 1.0, record["maxs"] - record["mins"])
 
-    `vectors` are unscaled feature vectors in time order. Each of `ends` is the position, from 0,
-    of the last row of one input.
-    """
 
+def _with_forecaster(
+    function: Callable[[list[dict]], list], vectors: Column | str, further: Column
+) -> Column:
     def predict(rows: pa.Array) -> pa.Array:
-        batch = pa.RecordBatch.from_struct_array(rows)
-        return pa.array(map(_predict_minutes, records(batch)), pa.list_(pa.float64()))
+        results = function(list(records(pa.RecordBatch.from_struct_array(rows))))
+        return pa.array(results, pa.list_(pa.float64()))
 
-    inputs = F.struct(*_FORECASTER, F.flatten(vectors).alias("series"), ends.alias("ends"))
+    inputs = F.struct(*_FORECASTER, F.flatten(vectors).alias("series"), further)
     return F.arrow_udf(predict, "array<double>")(inputs)
+
+
+def _predict(blocks: list[dict]) -> list[np.ndarray]:
+    """Each block's minutes. Most routes have few inputs, so like ones go through side by side."""
+    results, pieces = [], defaultdict(list)
+    for block in blocks:
+        if block["weights"] is None:
+            results.append(np.empty(0))
+            continue
+        results.append(np.empty(len(block["ends"])))
+        block["scaled"], size = scaled_series(block), lstm.pass_samples(block["hidden_size"])
+        for first in range(0, len(block["ends"]), size):
+            ends, minutes = block["ends"][first : first + size], results[-1][first : first + size]
+            width = len(ends) if len(ends) < WIDTH_STEP else len(ends) + -len(ends) % WIDTH_STEP
+            shape = block["hidden_size"], block["input_rows"] or INPUT_ROWS, width
+            pieces[shape].append((block, ends, minutes))
+    networks = {hidden: lstm.Network(hidden) for hidden, _, _ in pieces}
+    for (hidden, length, width), alike in pieces.items():
+        room = min(lstm.pass_samples(hidden) // width, PASS_WEIGHTS // alike[0][0]["weights"].size)
+        for group in batched(alike, max(room, 1)):
+            _fill_in(group, networks[hidden], length, width)
+    return results
+
+
+def _fill_in(pieces: tuple[tuple, ...], network: lstm.Network, length: int, width: int) -> None:
+    weights = np.stack([block["weights"] for block, _, _ in pieces], dtype=np.float64)
+    x = [lstm.windows(block["scaled"], np.resize(ends, width), length) for block, ends, _ in pieces]
+    outputs = network.load(weights).forward(np.dstack(x)).reshape(-1, width)
+    for (block, ends, minutes), scaled in zip(pieces, outputs):
+        minutes[:] = scaled[: len(ends)] * _spans(block)[0] + block["mins"][0]

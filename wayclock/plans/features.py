@@ -8,7 +8,7 @@ from wayclock.operators import readiness, samples, scalers
 from wayclock.operators.cleaning import clean
 from wayclock.operators.features import build_features, lagged_observations, trends
 from wayclock.operators.forecast import scaled_hourly_inputs
-from wayclock.runtime import scratch_folder
+from wayclock.runtime import scratch_folder, spread
 from wayclock.schemas import FEATURES, LAGS, ROUTE
 from wayclock.sources.feature_store import FeatureStore
 from wayclock.sources.model_store import ModelStore
@@ -41,7 +41,7 @@ def feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = FeatureStore(spark, scratch_folder(spark, "features"))
     store.merge(snapshot.history, "history")
-    changes = store.merge(clean(snapshot.raw), "raw")
+    changes = store.merge(clean(spread(snapshot.raw)), "raw")
     return changes.select("source", "seq", *ROUTE, "observed_at", "change", "smoothed", *LAGS)
 
 

@@ -6,7 +6,7 @@ from wayclock.jobs import forecasting
 from wayclock.operators import forecast
 from wayclock.operators.features import build_features
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.runtime import scratch_folder
+from wayclock.runtime import scratch_folder, spread
 from wayclock.sources.snapshot import Snapshot
 
 
@@ -53,5 +53,5 @@ def responses_to_forecasts(
 ) -> DataFrame:
     """Every route's forecast for one hour, once all waiting polls have reached the history."""
     snapshot, output = Snapshot(spark, folder), scratch_folder(spark, "all-stages")
-    inputs = snapshot.responses, snapshot.raw, snapshot.history, snapshot.artifacts
+    inputs = spread(snapshot.responses), spread(snapshot.raw), snapshot.history, snapshot.artifacts
     return forecasting.run_all_stages(*inputs, output, hour).drop("hour", "real_rows")

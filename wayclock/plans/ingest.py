@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayclock.jobs import ingest
 from wayclock.operators import cleaning, routes
 from wayclock.operators.responses import check_responses, failure_streaks, rejected_responses
-from wayclock.runtime import scratch_folder
+from wayclock.runtime import scratch_folder, spread
 from wayclock.sources.formats import CLEANED_CSV, RAW_CSV, RESPONSES_JSON
 from wayclock.sources.history_store import HistoryStore
 from wayclock.sources.snapshot import Snapshot
@@ -35,19 +35,20 @@ def collect_observations(spark: SparkSession, folder: str) -> DataFrame:
 def response_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every failed or malformed response with its status and reason, from the quarantine table."""
     quarantine = Store(spark, scratch_folder(spark, "rejects"), ingest.REJECTS_TABLE)
-    quarantine.append(rejected_responses(check_responses(Snapshot(spark, folder).responses)))
+    checked = check_responses(spread(Snapshot(spark, folder).responses))
+    quarantine.append(rejected_responses(checked))
     return quarantine.read().drop("body")
 
 
 def poll_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's streaks of failed polls, with their cause and the time of recovery."""
-    return failure_streaks(Snapshot(spark, folder).responses)
+    return failure_streaks(check_responses(spread(Snapshot(spark, folder).responses)))
 
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned CSV store that results from landing all raw rows as CSV and cleaning them."""
     work = scratch_folder(spark, "clean")
-    RAW_CSV.write(Snapshot(spark, folder).raw, f"{work}/raw")
+    RAW_CSV.write(spread(Snapshot(spark, folder).raw), f"{work}/raw")
     ingest.clean_csv(spark, f"{work}/raw", f"{work}/cleaned")
     return Store(spark, f"{work}/cleaned", CLEANED_CSV).read()
 
@@ -56,7 +57,7 @@ def clean_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned store after two deliveries and three runs, with the run that added each row."""
     work = scratch_folder(spark, "clean-new")
     raw, cleaned = Store(spark, f"{work}/raw", RAW_CSV), Store(spark, f"{work}/cleaned", CLEANED_CSV)
-    for delivery in deliveries(Snapshot(spark, folder).raw, "seq", 2):
+    for delivery in deliveries(spread(Snapshot(spark, folder).raw), "seq", 2):
         raw.append(delivery)
         ingest.clean_new_batches(spark, raw.folder, cleaned.folder)
     ingest.clean_new_batches(spark, raw.folder, cleaned.folder)
@@ -84,7 +85,7 @@ def append_to_history(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     store = HistoryStore(spark, scratch_folder(spark, "history"))
     store.add(snapshot.history, "history")
-    ingest.extend_history(snapshot.raw, store.folder)
+    ingest.extend_history(spread(snapshot.raw), store.folder)
     return store.read().drop("observed_date")
 
 
@@ -96,7 +97,7 @@ def strict_time_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def reclean_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned raw rows after a merge of the values that the corrected rules read."""
-    raw = Snapshot(spark, folder).raw
+    raw = spread(Snapshot(spark, folder).raw)
     table = ingest.correctable_table(spark, scratch_folder(spark, "cleaned"))
     table.append(cleaning.clean(raw).withColumn("changed", F.lit(False)))
     ingest.reclean(raw, table.folder)
@@ -116,4 +117,5 @@ def distance_text_audit(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per route: the polls that are cleaned, those still waiting, and how fresh the history is."""
     snapshot = Snapshot(spark, folder)
-    return routes.progress(snapshot.history, snapshot.raw, check_responses(snapshot.responses))
+    checked = check_responses(spread(snapshot.responses))
+    return routes.progress(snapshot.history, snapshot.raw, checked)

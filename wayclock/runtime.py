@@ -30,6 +30,15 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a small but well-compressed table ahead of costly parsing.
+
+    A table that is read by enough tasks anyway is returned as it is, without a shuffle.
+    """
+    enough = 2 * rows.rdd.getNumPartitions() > task_slots(rows.sparkSession)
+    return rows if enough else rows.hint("rebalance")
+
+
 @functools.cache
 def _local_scratch_root() -> str:
     return tempfile.mkdtemp(prefix="wayclock-")

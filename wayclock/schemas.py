@@ -23,6 +23,7 @@ HISTORY = (
     f"seq bigint, observed_at timestamp_ntz, {CATALOG}, "
     "duration_mins double, traffic_duration_mins double, distance_kms double"
 )
+LAGGED = f"{HISTORY}, lag_1 double, lag_2 double, lag_3 double"
 REQUESTS = "request_id bigint, requested_at timestamp_ntz, route_label string"
 ANSWERS = (
     f"request_id bigint, {CATALOG}, hour int, status string, predicted_mins double, "

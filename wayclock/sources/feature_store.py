@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from wayclock.operators.features import readings, to_feature_rows, with_lags
 from wayclock.operators.incremental import affected_suffixes, relag, route_ends
-from wayclock.runtime import materialize
-from wayclock.schemas import HISTORY, columns_of
+from wayclock.runtime import cached, materialize
+from wayclock.schemas import HISTORY, LAGGED, columns_of
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import Batch, BatchFolder, last_written
 
 _IDENTITY = ["source", "seq"]
-_LAGGED = Parquet(
-    f"source string, {HISTORY}, lag_1 double, lag_2 double, lag_3 double, had_lags boolean"
-)
+_LAGGED = Parquet(f"source string, {LAGGED}, had_lags boolean")
 
 
 class FeatureStore(BatchFolder):
@@ -49,6 +47,7 @@ class FeatureStore(BatchFolder):
     def _changed_readings(self, new: DataFrame, earlier: list[Batch], ends: DataFrame) -> DataFrame:
         if not earlier:
             return with_lags(new).rows.withColumn("had_lags", F.lit(False))
-        suffixes = affected_suffixes(self.scan(_LAGGED, earlier, "readings"), ends, new)
-        suffixes = materialize(last_written(suffixes, _IDENTITY), "suffixes")
-        return relag(suffixes, new.join(suffixes, _IDENTITY, "left_anti"))
+        with cached(new):
+            suffixes = affected_suffixes(self.scan(_LAGGED, earlier, "readings"), ends, new)
+            suffixes = materialize(last_written(suffixes, _IDENTITY), "suffixes")
+            return relag(suffixes, new.join(suffixes, _IDENTITY, "left_anti"))

@@ -19,4 +19,4 @@ class HistoryStore(Store):
     def add(self, cleaned: DataFrame, source: str) -> int:
         """Append the rows of `source` that are not stored yet, and return how many those were."""
         added = {"source": F.lit(source), "observed_date": F.col("observed_at").cast("date")}
-        return self.append_unseen(cleaned.withColumns(added), within=["source"])
+        return self.append_unseen(cleaned.withColumns(added), source=source)

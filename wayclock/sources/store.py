@@ -121,14 +121,22 @@ class Store(BatchFolder):
         """Make `rows` the whole table. Until they are all written, readers see the old table."""
         return self._write(rows, label, replaces=True)
 
-    def append_unseen(self, rows: DataFrame, within: Sequence[str] = ()) -> int:
-        """Append the rows whose `seq` is not stored yet with the same `within` columns."""
-        if self.live_batches():
-            (lowest,) = rows.agg(F.min("seq")).first()
-            overlap = self.read().where(F.isnull("seq") | (F.col("seq") >= F.lit(lowest)))
-            same = [rows[name].eqNullSafe(overlap[name]) for name in ("seq", *within)]
-            rows = rows.join(overlap, same, "left_anti")
-        return self.append(rows)
+    def unseen(self, rows: DataFrame, key: str = "seq", **scope: str) -> DataFrame:
+        """The rows whose `key` no stored row has, of those with the column values in `scope`.
+
+        Keys mostly rise, so stored rows below the lowest new key are not looked at.
+        """
+        if not self.live_batches():
+            return rows
+        (lowest,) = rows.agg(F.min(key)).first()
+        stored = self.read().where(F.isnull(key) | (F.col(key) >= F.lit(lowest)))
+        for name, value in scope.items():
+            stored = stored.where(F.col(name) == value)
+        return rows.join(stored.selectExpr(f"{key} AS _seen"), F.expr(f"{key} <=> _seen"), "anti")
+
+    def append_unseen(self, rows: DataFrame, **scope: str) -> int:
+        """Append the rows whose `seq` is `unseen`, which makes offering rows twice harmless."""
+        return self.append(self.unseen(rows, **scope))
 
 
 class KeyedStore(Store):

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wayclock.operators.artifacts import Artifacts
-from wayclock.operators.features import TREND_POINTS, build_features, readings, trends
+from wayclock.operators.features import TREND_POINTS, readings, time_order, to_feature_rows, trends
 from wayclock.operators.forecast import latest_forecasts
 from wayclock.operators.incremental import route_tails
 from wayclock.operators.ordered import OrderedGroups
 from wayclock.operators.routes import distinct_routes
 from wayclock.operators.samples import INPUT_ROWS
-from wayclock.schemas import CATALOG, HISTORY, ROUTE, TRENDS
+from wayclock.runtime import cached
+from wayclock.schemas import CATALOG, HISTORY, LAGGED, ROUTE, TRENDS, columns_of
 from wayclock.sources.feature_store import FeatureStore
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import KeyedStore, Store
@@ -70,13 +71,14 @@ def _refresh_routes(
     run: StreamRun,
 ) -> StreamingQuery:
     """Keep `table` at what `compute` makes of each route's last `feature_rows` feature rows."""
-    tails = Store(cleaned.sparkSession, f"{run.checkpoint_folder}/route_tails", Parquet(HISTORY))
+    tails = Store(cleaned.sparkSession, f"{run.checkpoint_folder}/route_tails", Parquet(LAGGED))
 
     def refresh(batch: DataFrame, label: str) -> None:
-        known = tails.read()
-        new = readings(batch).select(known.columns)
-        tails.replace(route_tails(known.union(new), feature_rows), label)
-        touched = build_features(tails.read()).join(distinct_routes(new), "left_semi")
-        table.upsert(compute(touched), label)
+        with cached(readings(batch).select(columns_of(HISTORY))) as new:
+            known = tails.read().select(new.columns)
+            tails.replace(route_tails(known.union(new), feature_rows), label)
+            # A tail has at most a few dozen feature rows, so no route needs to be cut.
+            features = OrderedGroups.whole(to_feature_rows(tails.read()), ROUTE, time_order(new))
+            table.upsert(compute(features.join(distinct_routes(new), "left_semi")), label)
 
     return run.start(cleaned, refresh)

@@ -33,17 +33,18 @@ def answer_stream(
     """Answer each request once, however late it is repeated.
 
     All routes and hours are forecast when the stream starts, so a batch only costs a lookup.
-    Restart the stream to pick up new history or models.
+    Restart the stream to pick up new history or models. The log itself tells which requests are
+    answered, so the stream keeps no state that grows with them.
     """
     forecasts = hourly_forecasts(build_features(history), artifacts.forecasters())
     forecasts = materialize(forecasts, "hourly-forecasts")
     log = answer_log(requests.sparkSession, log_folder)
 
-    def answer(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            log.append(look_up_answers(batch, forecasts), label)
+    def answer(batch: DataFrame, _label: str) -> None:
+        with cached(parse_requests(log.unseen(batch, "request_id"))) as new:
+            log.append(look_up_answers(new, forecasts))
 
-    return run.start(parse_requests(requests), answer)
+    return run.start(requests, answer)
 
 
 def alert_stream(
@@ -52,4 +53,9 @@ def alert_stream(
     """Log every raw reading outside the range that its route's newest scaler was fitted on."""
     ranges = materialize(trained_ranges(artifacts.newest_scalers()), "trained-ranges")
     log = alert_log(raw.sparkSession, log_folder)
-    return run.start(clean(raw), lambda batch, label: log.append(out_of_range(batch, ranges), label))
+
+    def alert(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            log.append(out_of_range(batch, ranges), label)
+
+    return run.start(clean(raw).drop("duration_mins", "distance_kms"), alert)
