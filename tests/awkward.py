@@ -102,13 +102,18 @@ def _sometimes(rng: random.Random, usual, odd: list, share: float):
     return rng.choice(odd) if rng.random() < share else usual
 
 
+def _minutes(rng: random.Random) -> str:
+    return f"{rng.randint(1, 59)} mins"
+
+
 def _history(rng: random.Random) -> list[tuple]:
     rows = []
     for route, polls in (DIRTY_POLLS | CLEAN_POLLS).items():
         for time in _times(rng, polls):
             minutes = 25.0 if route == CONSTANT else float(rng.randint(-2, 60))
             row = (time, *route, 20.0, minutes, None if route == NO_DISTANCE else 8.5)
-            rows.append(tuple(_sometimes(rng, v, [None], 0.02 * (route in DIRTY_POLLS)) for v in row))
+            holes = 0.02 if route in DIRTY_POLLS else 0
+            rows.append(tuple(_sometimes(rng, value, [None], holes) for value in row))
     crowded = START + timedelta(hours=11)
     rows += [(crowded, *BUSY, 20.0, float(30 + n % 3), 8.5) for n in range(90)]
     rows += [(crowded + timedelta(seconds=1), *BUSY, 20.0, float(n), None) for n in range(50)]
@@ -120,7 +125,7 @@ def _raw(rng: random.Random, history: list[tuple]) -> list[tuple]:
     for route in [*ROUTES[::2], UNSEEN]:
         polls += [(time, *route) for time in _times(rng, 12, START + timedelta(days=40))]
     polls += [(START - timedelta(hours=1), *route) for route in ROUTES[::3]]
-    rows = [(str(time), *route, "8.5 km", "20 mins", f"{rng.randint(1, 59)} mins") for time, *route in polls]
+    rows = [(str(time), *route, "8.5 km", "20 mins", _minutes(rng)) for time, *route in polls]
     rows += [(time, *BUSY, "8.5 km", "20 mins", "9 hours") for time in TIMES]
     rows += [(str(START), *BUSY, text, "20 mins", "30 mins") for text in DISTANCES]
     rows += [(str(START), *BUSY, "8.5 km", text, "30 mins") for text in DURATIONS]
@@ -131,7 +136,7 @@ def _responses(rng: random.Random) -> list[tuple]:
     rows = [(*BUSY, time, text) for time, text in zip(_times(rng, 99), ODD_BODIES)]
     for route in [BUSY, BUSY, *ROUTES[:7], UNSEEN]:
         for time in _times(rng, 20):
-            usual = body(leg(traffic=_sometimes(rng, f"{rng.randint(1, 59)} mins", DURATIONS[:9], 0.2)))
+            usual = body(leg(traffic=_sometimes(rng, _minutes(rng), DURATIONS[:9], 0.2)))
             fraction = timedelta(microseconds=rng.choice([0, 1, 999_999]))
             rows.append((*route, time + fraction, _sometimes(rng, usual, ODD_BODIES, 0.3)))
     return rows + [(*BUSY, START + timedelta(hours=4, minutes=30), body(leg()))]
@@ -163,7 +168,8 @@ def _requests(rng: random.Random, history: list[tuple]) -> list[tuple]:
     rows = []
     for time, origin, destination, *_ in rng.sample(history, 300):
         shift = timedelta(seconds=rng.choice([0, 0, 0.5, -1, -1500, -1800, -2100, 300, 5000]))
-        rows.append(((time or START) + shift, _sometimes(rng, f"{origin} → {destination}", bad, 0.2)))
+        label = _sometimes(rng, f"{origin} → {destination}", bad, 0.2)
+        rows.append(((time or START) + shift, label))
     rows = _numbered(rng, rows + [(START + timedelta(days=99), " → ".join(BUSY))] * 50)
     return rows + rows[:20]
 

@@ -35,7 +35,8 @@ def feature_rows(history: list[dict]) -> dict[tuple, list[dict]]:
         for i, row in enumerate(rows):
             if i >= 3 and None not in row.values():
                 smoothed, lags = sum(minutes[i - 2 : i + 1]) / 3, minutes[i - 3 : i][::-1]
-                features[route].append({**row, "vector": vector(smoothed, row["observed_at"], lags)})
+                values = vector(smoothed, row["observed_at"], lags)
+                features[route].append({**row, "vector": values})
     return features
 
 

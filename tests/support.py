@@ -127,11 +127,12 @@ def stop_before_publishing(folder_ending: str):
             raise RuntimeError("stopped by the test")
         publish_as(self, name)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(NewFolder, "publish_as", stopping)
         # A killed process does not tidy up.
         patch.setattr(NewFolder, "discard", lambda self: None)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def published_files(folder) -> dict[Path, bytes]:

@@ -108,7 +108,8 @@ def test_every_version_is_scored_with_the_scaler_of_its_run(spark, service):
             mae=errors(scored).mean() if scored else None,
         )
 
-    assert_same_rows(evaluation.compare_model_versions(spark, service.folder), map(compared, models))
+    expected = map(compared, models)
+    assert_same_rows(evaluation.compare_model_versions(spark, service.folder), expected)
 
 
 def test_worst_misses(spark, service):

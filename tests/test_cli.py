@@ -1,12 +1,11 @@
 """The commands, chained from landed responses to a forecast."""
 
-from datetime import timedelta
-
 import pytest
 
 from tests import awkward
 from tests.support import rows_of, table_of
 from wayclock import cli
+from wayclock.functions.times import POLL_INTERVAL
 from wayclock.schemas import RESPONSES
 from wayclock.sources.formats import RESPONSES_JSON
 from wayclock.sources.store import read_published
@@ -24,7 +23,7 @@ def run(spark, tmp_path, capsys):
 def test_from_responses_to_a_forecast(spark, run, tmp_path):
     # Responses of a directions service, made up for the test.
     bodies = (awkward.body(awkward.leg(traffic=f"{20 + n % 7} mins")) for n in range(50))
-    polls = [(n, "A", "B", awkward.START + timedelta(minutes=10 * n), b) for n, b in enumerate(bodies)]
+    polls = [(n, "A", "B", awkward.START + n * POLL_INTERVAL, b) for n, b in enumerate(bodies)]
     RESPONSES_JSON.write(table_of(spark, polls, RESPONSES), f"{tmp_path}/landing")
     (tmp_path / "catalog.json").write_text('{"origin": "A", "destination": "B"}')
 
@@ -37,7 +36,8 @@ def test_from_responses_to_a_forecast(spark, run, tmp_path):
     assert (report["status"], report["samples"]) == ("ok", 14)
 
     assert "rows_appended=50" in run("load-history --cleaned ~/cleaned --history ~/history")
-    shown = run("forecast --history ~/history --models ~/models --origin A --destination B --hour 23")
+    picked = "--origin A --destination B --hour 23"
+    shown = run(f"forecast --history ~/history --models ~/models {picked}")
     assert "ok|" in shown and "2024-03-10 06:10:00" in shown
 
 

@@ -67,8 +67,8 @@ def test_error_bands(spark, service):
     def banded(route, scored):
         predicted = predict(service.features[route][-30:], *service.pairs[route])
         margin = sorted(errors(scored))[-(-9 * len(scored) // 10) - 1]
-        band = {"predicted_mins": predicted, "margin_mins": margin, "upper_mins": predicted + margin}
-        return named(route, samples=len(scored), **band)
+        band = {"predicted_mins": predicted, "margin_mins": margin}
+        return named(route, samples=len(scored), upper_mins=predicted + margin, **band)
 
     expected = [banded(route, scored) for route, scored in service.backtests.items()]
     assert_same_rows(forecasts.forecast_with_error_band(spark, service.folder), expected)

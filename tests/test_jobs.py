@@ -1,6 +1,7 @@
 """What batch jobs write and report, and how they behave when stopped or run again."""
 
 import csv
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -74,7 +75,8 @@ def test_cleaners_keep_their_progress(spark, snapshot, tmp_path, cleaner):
 @pytest.mark.parametrize("odd_name", ["one line", "two\nlines"])
 def test_a_growing_collector_file_is_imported_in_file_order(spark, tmp_path, odd_name):
     header = RAW_HEADER.split(",")
-    records = [["2024-01-05 20:00:00", f'"A", {n}', " B\\", "1 km", "", "3 mins"] for n in range(900)]
+    time = "2024-01-05 20:00:00"
+    records = [[time, f'"A", {n}', " B\\", "1 km", "", "3 mins"] for n in range(900)]
     records[100], records[500], records[300][1] = header, [""] * 6, odd_name
     source, store = tmp_path / "polls.csv", f"{tmp_path}/raw"
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
@@ -149,12 +151,16 @@ def test_a_refreshed_feature_store_equals_a_rebuild(spark, snapshot, tmp_path):
     assert_same_rows(store.read(), build_features(tagged[0].union(tagged[1])).rows.drop("segment"))
 
 
-def test_a_feature_store_grows_in_time_order(spark, snapshot, tmp_path):
-    store, time = FeatureStore(spark, tmp_path), "string(observed_at)"
-    early, late = "'2024-03-09 22:10:00'", "'2024-03-10 09:00:00'"
-    for part in (f"{time} <= {early}", f"{time} > {early} AND {time} <= {late}", f"{time} > {late}"):
-        assert store.merge(snapshot.history.where(part), "history").where("change != 'insert'").isEmpty()
-    assert_same_rows(store.read().drop("source"), build_features(snapshot.history).rows.drop("segment"))
+def test_a_feature_store_grows_in_time_order_across_compactions(spark, snapshot, tmp_path):
+    store = FeatureStore(spark, tmp_path)
+    ends = ["2000-01-01", "2024-03-09 22:10:00", "2024-03-10 09:00:00", "2100-01-01"]
+    for after, until in pairwise(ends):
+        part = snapshot.history.where(f"observed_at > '{after}' AND observed_at <= '{until}'")
+        assert store.merge(part, "history").where("change != 'insert'").isEmpty()
+        store.compact()
+    assert len(store.live_batches()) == 1
+    rebuilt = build_features(snapshot.history).rows.drop("segment")
+    assert_same_rows(store.read().drop("source"), rebuilt)
 
 
 def test_evaluation_and_answers_are_written_rounded(spark, snapshot, tmp_path):
@@ -169,7 +175,8 @@ def test_evaluation_and_answers_are_written_rounded(spark, snapshot, tmp_path):
     assert series.count() == sum(row["samples"] or 0 for row in scores)
 
     for row in rows_of(forecasting.answer(snapshot.requests, *inputs, f"{tmp_path}/answers")):
-        assert row["shown_mins"] == (f"{row['predicted_mins']:.2f}" if row["status"] == "ok" else None)
+        shown = f"{row['predicted_mins']:.2f}" if row["status"] == "ok" else None
+        assert row["shown_mins"] == shown
 
 
 def test_all_stages_survive_a_stop_at_each_stage(spark, snapshot, tmp_path):
@@ -179,7 +186,7 @@ def test_all_stages_survive_a_stop_at_each_stage(spark, snapshot, tmp_path):
             forecasting.run_all_stages(*inputs, f"{tmp_path}/stopped", hour=23)
     resumed = forecasting.run_all_stages(*inputs, f"{tmp_path}/stopped", hour=23)
     assert_same_rows(resumed, forecasting.run_all_stages(*inputs, f"{tmp_path}/smooth", hour=23))
-    history, smooth = (HistoryStore(spark, tmp_path / run / "history") for run in ("stopped", "smooth"))
-    assert_same_rows(history.read(), smooth.read())
+    history = HistoryStore(spark, f"{tmp_path}/stopped/history")
+    assert_same_rows(history.read(), HistoryStore(spark, f"{tmp_path}/smooth/history").read())
     expected = trends(build_features(history.read()))
     assert_same_rows(read_published(spark, f"{tmp_path}/stopped/trends"), expected)

@@ -31,7 +31,8 @@ def test_predictions(hidden, steps):
 def test_stacked_networks_each_predict_their_own_samples(samples_each):
     weights, x, _ = random_case(3, 30, 3 * samples_each)
     stacked = np.stack([weights, -weights, weights[::-1]])
-    expected = [network_output(stacked[n // samples_each], 3, x[:, :, n]) for n in range(x.shape[2])]
+    owners = np.repeat(stacked, samples_each, axis=0)
+    expected = [network_output(own, 3, x[:, :, sample]) for sample, own in enumerate(owners)]
     assert lstm.Network(3).load(stacked).forward(x) == pytest.approx(expected, rel=1e-10)
 
 
@@ -45,6 +46,7 @@ def test_gradient_of_every_weight(dropout):
 
     nudges = 1e-6 * np.eye(len(weights))
     slopes = [(error(weights + nudge) - error(weights - nudge)) / 2e-6 for nudge in nudges]
-    loss, gradient = lstm.Network(2).load(weights).gradient(x, labels, dropout, np.random.default_rng(7))
+    network = lstm.Network(2).load(weights)
+    loss, gradient = network.gradient(x, labels, dropout, np.random.default_rng(7))
     assert loss == pytest.approx(error(weights))
     np.testing.assert_allclose(gradient, slopes, rtol=1e-5, atol=1e-6)

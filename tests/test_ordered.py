@@ -29,7 +29,8 @@ def test_windows_equal_a_plain_loop(spark, rows, segment_rows):
             folds = {"sum": so_far, "top": max(values[: i + 1]), "least_ahead": min(values[i:])}
             expected.append({"seq": row[0], "place": i, "lag": ([None] * 3 + values)[i], **folds})
 
-    table, value = table_of(spark, rows, "seq bigint, key string, time int, value int"), F.col("value")
+    table = table_of(spark, rows, "seq bigint, key string, time int, value int")
+    value = F.col("value")
     with small_pieces(spark, segment_rows):
         groups = OrderedGroups.of(table, ["key"], ["time", "seq"], {"lag": ("value", 3)})
     groups = groups.running(sum=total(value), top=highest(value)).numbered("place")

@@ -41,7 +41,8 @@ class Commands:
         self.spark = spark
 
     def _history(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, Parquet(f"source string, {schemas.HISTORY}"), CLEANED_CSV)
+        table = Parquet(f"source string, {schemas.HISTORY}")
+        return read_table(self.spark, path, table, CLEANED_CSV)
 
     def _raw(self, path: str) -> DataFrame:
         return read_table(self.spark, path, Parquet(schemas.RAW), RAW_CSV)
@@ -82,8 +83,9 @@ class Commands:
 
     def import_models(self, saved_scalers: str, saved_models: str, models: str):
         """Make existing tables of scalers and models the contents of a model folder."""
-        tables = self._table(saved_scalers, schemas.SCALERS), self._table(saved_models, schemas.MODELS)
-        return ModelStore(self.spark, models).add(*tables, replaces=True).versions()
+        scalers = self._table(saved_scalers, schemas.SCALERS)
+        networks = self._table(saved_models, schemas.MODELS)
+        return ModelStore(self.spark, models).add(scalers, networks, replaces=True).versions()
 
     def compact(self, models: str):
         """Reduce a model folder to each route's newest scaler and model."""

@@ -54,7 +54,7 @@ def linear_fits(features: OrderedGroups) -> DataFrame:
 
 
 def _solve(products: pa.Array, mins: pa.Array, maxs: pa.Array, last: pa.Array) -> pa.Array:
-    """Solve a batch of routes at once. In `products`, the label and a constant follow the inputs."""
+    """Solve a batch of routes. In `products`, the label and a constant follow the inputs."""
     products, mins, maxs, last = (
         column.flatten().to_numpy().reshape(len(column), -1)
         for column in (products, mins, maxs, last)

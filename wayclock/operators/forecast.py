@@ -19,7 +19,6 @@ from wayclock.operators.matching import join_as_of, join_nearest
 from wayclock.operators.ordered import OrderedGroups
 from wayclock.operators.ranking import first_rows
 from wayclock.operators.samples import (
-    HORIZON_ROWS,
     INPUT_ROWS,
     MIN_FEATURE_ROWS,
     block_samples,

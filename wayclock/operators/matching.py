@@ -17,7 +17,7 @@ def _merged(
     probes: DataFrame, at: Column, probe_id: str, candidates: DataFrame, fields: list[str]
 ) -> OrderedGroups:
     """Both sides in time order, with candidates ahead of probes of the same time."""
-    asked = probes.select("*", at.alias("_at"), F.lit(True).alias("_probe"), F.col(probe_id).alias("_id"))
+    asked = probes.withColumns({"_at": at, "_probe": F.lit(True), "_id": F.col(probe_id)})
     offered = candidates.selectExpr(
         *ROUTE,
         "observed_at AS _at",

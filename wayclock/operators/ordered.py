@@ -77,6 +77,7 @@ class OrderedGroups:
 
         `lags` adds columns: each name gets the value that a column had some rows earlier.
         """
+        rows = rows.drop("segment")
         depth = max((offset for _, offset in (lags or {}).values()), default=0)
         cuts, most_cuts = _find_cuts(rows, keys, order, depth)
         if cuts is None:
@@ -163,21 +164,23 @@ def _find_cuts(
     """
     conf = rows.sparkSession.conf
     least_rows = int(conf.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
-    most_cuts = min(SEGMENTS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    wanted_cuts = min(SEGMENTS_PER_PARTITION * partitions, MAX_CUTS)
     stride = max(min(SAMPLED_ROWS_PER_SEGMENT, least_rows), depth + 1)
     sample = rows.sample(min(1.0, stride / least_rows), seed=0)
 
     with cached(sample.selectExpr(*keys, f"{_sort_key(order)} AS start")) as sample:
         sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         # In a large table the sample is thinned, which makes the segments longer.
-        kept = min(1.0, most_cuts * stride / (sampled or 1))
+        kept = min(1.0, wanted_cuts * stride / (sampled or 1))
         if not sampled or largest * kept < stride:
             return None, 0
         in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
         cuts = (
             sample.sample(kept, seed=1)
-            .selectExpr("*", f"lag(start, {depth}) {in_order} lead_in", f"row_number() {in_order} n")
-            .where(f"n % {stride} = 0")
+            .selectExpr("*", f"lag(start, {depth}) {in_order} AS lead_in")
+            .selectExpr("*", f"row_number() {in_order} AS place")
+            .where(f"place % {stride} = 0")
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(struct(start, lead_in))) AS _cuts"))
         )

@@ -18,6 +18,7 @@ _PARSED = f"""try_parse_json(concat('[', body, ',"{_END_MARKER}"]'))"""
 _LEG = "$[0].routes[0].legs[0]"
 _IS_OBJECT = f"""startswith(btrim(body, ' \\t\\r\\n'), '{{')
     AND try_variant_get(_json, '$[1]', 'string') <=> '{_END_MARKER}'"""
+_STATUS = "if(_is_object, try_variant_get(_json, '$[0].status', 'string'), NULL)"
 _REASON = f"""CASE
     WHEN NOT _is_object THEN 'bad_body'
     WHEN NOT status <=> 'OK' THEN 'bad_status'
@@ -37,7 +38,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         # Filters do not pass through `explode`, so each body is parsed only once.
         responses.selectExpr("*", f"explode(array({_PARSED})) AS _json")
         .selectExpr("*", f"{_IS_OBJECT} AS _is_object", *texts)
-        .selectExpr("*", "if(_is_object, try_variant_get(_json, '$[0].status', 'string'), NULL) status")
+        .selectExpr("*", f"{_STATUS} AS status")
         .selectExpr("* EXCEPT (_json, _is_object)", f"{_REASON} AS reason")
     )
 

@@ -21,7 +21,7 @@ from wayclock.schemas import FEATURES, LAGS
 # Marks the filler rows in front of a short input. They enter the network as zeros, unscaled.
 PADDING = float("nan")
 
-# Routes share a pass through the network if their samples round up to the same multiple of this.
+# Inputs are repeated up to a multiple of this, so that more routes have equally many.
 WIDTH_STEP = 8
 # The most weights, over all routes, that one pass works with.
 PASS_WEIGHTS = 250_000

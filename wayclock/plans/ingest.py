@@ -56,7 +56,8 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
 def clean_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned store after two deliveries and three runs, with the run that added each row."""
     work = scratch_folder(spark, "clean-new")
-    raw, cleaned = Store(spark, f"{work}/raw", RAW_CSV), Store(spark, f"{work}/cleaned", CLEANED_CSV)
+    raw = Store(spark, f"{work}/raw", RAW_CSV)
+    cleaned = Store(spark, f"{work}/cleaned", CLEANED_CSV)
     for delivery in deliveries(spread(Snapshot(spark, folder).raw), "seq", 2):
         raw.append(delivery)
         ingest.clean_new_batches(spark, raw.folder, cleaned.folder)

@@ -59,4 +59,5 @@ SELECT origin, destination, listed IS NOT NULL AS in_catalog, scaler_id IS NOT N
     model_id IS NOT NULL AS has_model, scaler_id, model_id, s.run_id = m.run_id AS same_run,
     'scaler_' || {ROUTE_ID} || '.save' AS scaler_name, 'model_' || {ROUTE_ID} || '.pt' AS model_name
 FROM (SELECT DISTINCT *, true AS listed FROM route_catalog)
-    FULL JOIN scalers s USING (origin, destination) FULL JOIN models m USING (origin, destination)"""
+    FULL JOIN scalers s USING (origin, destination)
+    FULL JOIN models m USING (origin, destination)"""

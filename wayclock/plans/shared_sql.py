@@ -87,7 +87,8 @@ def feature_rows(history: str, order: str = "observed_at, seq") -> str:
 FEATURES = f"features AS ({feature_rows('travel_history')})"
 
 READINGS = f"""readings AS (
-    SELECT *, traffic_duration_mins AS minutes, {CALENDAR} FROM travel_history WHERE {IS_READING})"""
+    SELECT *, traffic_duration_mins AS minutes, {CALENDAR}
+    FROM travel_history WHERE {IS_READING})"""
 
 SAMPLES = f"""{FEATURES}, samples AS (
     SELECT origin, destination, e.row_idx - 29 AS sample_idx, e.observed_at AS end_at,

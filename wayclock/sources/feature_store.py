@@ -20,10 +20,21 @@ class FeatureStore(BatchFolder):
     A batch has two tables: the `readings` that it adds or changes, and the `ends` of all routes.
     """
 
+    def _current_readings(self) -> DataFrame:
+        return last_written(self.scan(_LAGGED, self.live_batches(), "readings"), _IDENTITY)
+
     def read(self) -> DataFrame:
         """The current feature rows. They equal those built from the whole history at once."""
-        stored = self.scan(_LAGGED, self.batches(), "readings")
-        return to_feature_rows(last_written(stored, _IDENTITY)).drop("batch_no", "had_lags")
+        return to_feature_rows(self._current_readings()).drop("batch_no", "had_lags")
+
+    def compact(self) -> None:
+        """Rewrite the many small batches of a long-running stream as one."""
+        ends = self.scan(_LAGGED, self.live_batches()[-1:], "ends")
+        # Files that each cover a short time let later merges skip most of them.
+        current = self._current_readings().repartitionByRange("observed_at", "seq")
+        with self.new_batch(replaces=True) as batch:
+            batch.write(current, _LAGGED, "readings")
+            _LAGGED.write(ends, f"{batch.path}/ends")
 
     def merge(self, cleaned: DataFrame, source: str) -> DataFrame:
         """Add the readings of `source` that are not stored yet, and repair the rows after them.
@@ -31,7 +42,7 @@ class FeatureStore(BatchFolder):
         Returns the feature rows that this wrote, each with its `change`: `insert` or `update`.
         """
         new = readings(cleaned).select(F.lit(source).alias("source"), *columns_of(HISTORY))
-        earlier = self.batches()
+        earlier = self.live_batches()
         ends = self.scan(_LAGGED, earlier[-1:], "ends")
         with self.new_batch() as batch:
             batch.write(self._changed_readings(new, earlier, ends), _LAGGED, "readings")

@@ -72,7 +72,8 @@ class BatchFolder:
         try:
             yield batch
             if batch.rows or replaces:
-                name = f"batch={number:08}-{'replaces' if replaces else 'adds'}-{batch.rows}-{label}"
+                kind = "replaces" if replaces else "adds"
+                name = f"batch={number:08}-{kind}-{batch.rows}-{label}"
                 staging.publish_as(name)
                 batch.path = f"{self.folder}/{name}"
         finally:
@@ -142,8 +143,8 @@ class Store(BatchFolder):
 class KeyedStore(Store):
     """A Parquet table in which the rows last written for a key replace its earlier ones.
 
-    An upsert writes only its own rows, and reads merge the batches. Every `fold_after` batches an
-    upsert writes the merged table instead, which keeps reads cheap.
+    An upsert writes only its own rows, and reads merge the batches. Beyond `fold_after` batches
+    the merged table is written out, which keeps reads cheap.
     """
 
     def __init__(
@@ -163,11 +164,9 @@ class KeyedStore(Store):
         return (last_written(rows, self.keys) if len(batches) > 1 else rows).drop("batch_no")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        if len(self.live_batches()) < self.fold_after:
-            self.append(rows, label)
-        else:
-            kept = self.read().join(rows, self.keys, "left_anti")
-            self.replace(kept.unionByName(rows.select(kept.columns)), label)
+        self.append(rows, label)
+        if len(self.live_batches()) > self.fold_after:
+            self.replace(self.read())
 
 
 def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -41,9 +41,8 @@ def feature_stream(
     cleaned: DataFrame, table_folder: str, run: StreamRun, source: str = "history"
 ) -> StreamingQuery:
     """Merge every batch into a feature store, repairing the lags that late rows change."""
-    return run.start(
-        cleaned, lambda batch, _: FeatureStore(batch.sparkSession, table_folder).merge(batch, source)
-    )
+    store = FeatureStore(cleaned.sparkSession, table_folder)
+    return run.start(cleaned, lambda batch, _: store.merge(batch, source))
 
 
 def trend_stream(cleaned: DataFrame, table_folder: str, run: StreamRun) -> StreamingQuery:

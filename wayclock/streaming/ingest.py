@@ -49,7 +49,7 @@ def _keep_aggregate(totals: DataFrame, table: KeyedStore, run: StreamRun) -> Str
 def latest_travel_time_stream(
     responses: DataFrame, table_folder: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep each route's latest reading. A late, older reading is counted but does not replace it."""
+    """Keep each route's latest reading. A late, older one is counted but does not replace it."""
     cleaned = clean(accepted_observations(check_responses(responses)))
     table = latest_table(responses.sparkSession, table_folder)
     return _keep_aggregate(latest_readings(cleaned), table, run)

@@ -26,5 +26,6 @@ def replay(
         file_format.write(part, folder)
     files = [name for name in child_names(rows.sparkSession, folder) if name.startswith("part-")]
     # A file stream takes the oldest files first.
-    reader = rows.sparkSession.readStream.option("maxFilesPerTrigger", max(len(files) // batches, 1))
+    files_per_batch = max(len(files) // batches, 1)
+    reader = rows.sparkSession.readStream.option("maxFilesPerTrigger", files_per_batch)
     return read_folder(reader, file_format, folder)
