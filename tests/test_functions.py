@@ -131,6 +131,11 @@ def test_metrics(spark, pairs, expected):
     assert table.agg(metrics.rmse(), metrics.mae(), metrics.r2()).first() == pytest.approx(expected)
 
 
+def test_constant_actuals_are_recognised_across_partitions(spark):
+    samples = spark.range(0, 19_600, 1, 4).selectExpr("id % 100 / 3 AS actual", "1.5d AS predicted")
+    assert {row[1] for row in samples.groupBy("actual").agg(metrics.r2()).collect()} == {0}
+
+
 def test_shown_numbers_have_no_thousands_separator(spark):
     expected = {1234.567: ("1234.57",), None: (None,)}
     assert evaluate(spark, expected, "double", metrics.shown("value", 2)) == expected

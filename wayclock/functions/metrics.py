@@ -23,8 +23,9 @@ def mae(predicted: str = "predicted") -> Column:
 
 def r2(predicted: str = "predicted") -> Column:
     """1 - SSE/SST. Null for one sample; with constant actuals, 1 for a perfect fit, else 0."""
-    error, variance = mse(predicted), F.var_pop("actual")
-    score = F.when(variance > 0, 1 - error / variance).when(error == 0, 1.0).otherwise(0.0)
+    # Merged partial variances of a constant are not exactly zero, so constancy is tested directly.
+    error, varies = mse(predicted), F.max("actual") > F.min("actual")
+    score = F.when(varies, 1 - error / F.var_pop("actual")).when(error == 0, 1.0).otherwise(0.0)
     return F.when(F.count("actual") > 1, score)
 
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wayclock.sources.folders import NewFolder
+from wayclock.sources.formats import parquet_writer
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -56,7 +57,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def _write_and_reload(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    parquet_writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

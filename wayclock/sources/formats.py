@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,6 +25,13 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": True, "nullValue": "\uffff\ufffe"}
 
+# A row of weights is over half a megabyte. Readers decode a row group at once, so those stay small.
+WEIGHTS_OPTIONS = {
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
+
 # The fields of the two CSV layouts, in file order, without the trailing `seq`.
 RAW_FIELDS = (
     "timestamp string, origin string, destination string, "
@@ -36,6 +43,10 @@ CLEANED_FIELDS = (
 )
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**WEIGHTS_OPTIONS) if "weights" in rows.columns else rows.write
+
+
 @dataclass(frozen=True)
 class Parquet:
     """A Parquet table, optionally in folders by some of its columns."""
@@ -45,8 +56,8 @@ class Parquet:
     extension = ".parquet"
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(schemas.columns_of(self.schema))
-        rows.write.parquet(folder, "append", partitionBy=list(self.partition_by) or None)
+        writer = parquet_writer(rows.select(schemas.columns_of(self.schema)))
+        writer.parquet(folder, "append", partitionBy=list(self.partition_by) or None)
 
     def read(self, reader: Reader, paths: str | list[str]) -> DataFrame:
         return reader.load(paths, "parquet", self.schema)
