@@ -14,8 +14,9 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never pay back the JVM's optimising compiler.
+        # Thousands of tiny jobs never pay back the optimising compiler or large memory pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

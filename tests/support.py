@@ -1,6 +1,7 @@
 """Helpers to run DuckDB and to compare results."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -40,6 +41,16 @@ def small_pieces(spark, segment_rows=20, block_samples=48):
     return session_settings(spark, sizes)
 
 
+def compute_ahead(request, compute) -> dict[str, Future]:
+    """Call `compute` with the parameters of each selected test of the module, by test id.
+
+    Tiny Spark jobs leave most cores idle, so several are run at once.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {test.nodeid: pool.submit(compute, **test.callspec.params) for test in tests}
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
@@ -72,13 +83,12 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
                 np.testing.assert_allclose(got[name], value, tolerance, tolerance, err_msg=message)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table):
+def assert_same_table(actual: pa.Table, expected: pa.Table):
     """The same column names, column types and rows."""
 
     def kind(data_type):
         return [kind(data_type.value_type)] if pa.types.is_list(data_type) else data_type
 
-    actual = actual.toArrow()
     columns = [[(f.name, kind(f.type)) for f in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1]
     assert_same_rows(actual, expected)

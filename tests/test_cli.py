@@ -30,6 +30,8 @@ def test_from_responses_to_a_forecast(spark, run, tmp_path):
     assert "accepted=50" in run("collect --landing ~/landing --raw ~/raw --rejects ~/rejects")
     run("stream-clean --raw ~/raw --cleaned ~/cleaned --checkpoint-folder ~/checkpoint")
     inputs = "--history ~/cleaned --models ~/models"
+    with pytest.raises(SystemExit, match="holds no models"):
+        run(f"forecast {inputs} --origin A --destination B --hour 23")
     run(f"train {inputs} --hidden-size 2 --epochs 10")
     run(f"evaluate {inputs} --catalog ~/catalog.json --output ~/evaluation")
     (report,) = rows_of(read_published(spark, f"{tmp_path}/evaluation/report"))

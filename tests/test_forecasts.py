@@ -7,7 +7,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import errors, named, predict, route_of
-from tests.support import assert_same_rows, rows_of, run_sql, without
+from tests.support import assert_same_rows, grouped, rows_of, run_sql, without
 from wayclock.plans import forecasts, streams
 from wayclock.plans.ingest_sql import ACCEPTED_OBSERVATIONS, EXTENDED_HISTORY
 from wayclock.plans.shared_sql import cleaned
@@ -88,7 +88,7 @@ def test_two_hours_step_by_step(spark, service):
     assert_same_rows(forecasts.forecast_two_hours(spark, service.folder), expected)
 
 
-def test_replay_uses_only_earlier_readings(spark, service):
+def replayed_requests(service) -> list[dict]:
     expected = []
     for request, route in service.requests():
         rows, at = service.features.get(route, []), request["requested_at"]
@@ -103,9 +103,32 @@ def test_replay_uses_only_earlier_readings(spark, service):
             }
             expected.append(named(route, **without(request, "route_label"), **replayed))
     assert any(row["actual_mins"] for row in expected)
+    return expected
+
+
+def test_replay_uses_only_earlier_readings(spark, service):
+    expected = replayed_requests(service)
     assert_same_rows(forecasts.replay_past_requests(spark, service.folder), expected)
 
 
+def test_hourly_and_latest_inputs_are_compared_on_the_same_requests(spark, service):
+    def judged(row):
+        hourly = service.hourly(route_of(row), row["requested_at"].hour)["predicted_mins"]
+        return {**row, "hourly": hourly, "actual": row["actual_mins"]}
+
+    both = [row for row in map(judged, replayed_requests(service)) if None not in row.values()]
+    expected = [
+        named(
+            route,
+            requests=len(rows),
+            hourly_mae=errors(rows, "hourly").mean(),
+            latest_mae=errors(rows, "predicted_mins").mean(),
+        )
+        for route, rows in grouped(both, route_of).items()
+    ]
+    assert_same_rows(forecasts.compare_forecast_inputs(spark, service.folder), expected)
+
+
 def test_all_stages_in_one_go(spark, service):
     collected = cleaned(f"({ACCEPTED_OBSERVATIONS})")
     sql = f"{EXTENDED_HISTORY} UNION ALL SELECT 'responses', * FROM ({collected})"

@@ -51,7 +51,10 @@ class Commands:
         return read_table(self.spark, path, Parquet(schema), JsonLines(schema))
 
     def _artifacts(self, folder: str) -> Artifacts:
-        return ModelStore(self.spark, folder).load()
+        store = ModelStore(self.spark, folder)
+        if not store.batches():
+            raise SystemExit(f"{folder} holds no models; fill it with train or import-models")
+        return store.load()
 
     def _stream(self, file_format: Format, folder: str) -> DataFrame:
         return read_folder(self.spark.readStream, file_format, folder)

@@ -8,7 +8,7 @@ oldest 30 feature rows of that hour of day, so they stop changing once the hour
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayclock.functions.metrics import shown
+from wayclock.functions.metrics import mae, shown
 from wayclock.functions.routes import split_label
 from wayclock.functions.scaling import feature_vector, filler_rows, pad_front, scaled_vector
 from wayclock.functions.times import FORECAST_LEAD, LEAD_TOLERANCE, POLL_INTERVAL, calendar_fields
@@ -201,6 +201,28 @@ def replay_requests(
     )
 
 
+def compare_inputs(
+    requests: DataFrame, features: OrderedGroups, forecasters: DataFrame
+) -> DataFrame:
+    """Per route, the errors of hourly and of latest forecasts on the same past requests.
+
+    Only requests that have both forecasts and a reading 30 minutes later count.
+    """
+    answers = answer_requests(requests, features, forecasters).where("status = 'ok'")
+    return (
+        replay_requests(requests, features, forecasters)
+        .selectExpr("request_id", *ROUTE, "predicted_mins AS latest", "actual_mins AS actual")
+        .where("actual IS NOT NULL")
+        .join(answers.selectExpr("request_id", "predicted_mins AS hourly"), "request_id")
+        .groupBy(*ROUTE)
+        .agg(
+            F.count("*").alias("requests"),
+            mae("hourly").alias("hourly_mae"),
+            mae("latest").alias("latest_mae"),
+        )
+    )
+
+
 def _forecasts_at(wanted: DataFrame, features: OrderedGroups, forecasters: DataFrame) -> DataFrame:
     """`predicted_mins` of the inputs that end at each distinct route and `row_idx` of `wanted`."""
     size = block_samples(wanted)

@@ -26,8 +26,10 @@ from wayclock.runtime import cached
 MIN_SEGMENT_ROWS_SETTING = "spark.wayclock.minSegmentRows"
 MIN_SEGMENT_ROWS = 50_000
 
+# Segments are hashed to shuffle partitions, which evens out if each gets several.
 SEGMENTS_PER_PARTITION = 8
 SAMPLED_ROWS_PER_SEGMENT = 64
+# Bounds on the table of cuts, whatever the size of the data. Beyond the second it is not broadcast.
 MAX_CUTS = 100_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 

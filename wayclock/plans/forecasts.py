@@ -48,6 +48,12 @@ def replay_past_requests(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.replay_requests(snapshot.requests, *_inputs(snapshot))
 
 
+def compare_forecast_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, whether requests are better answered from the same hour or from the last rows."""
+    snapshot = Snapshot(spark, folder)
+    return forecast.compare_inputs(snapshot.requests, *_inputs(snapshot))
+
+
 def responses_to_forecasts(
     spark: SparkSession, folder: str, hour: int = forecasting.DEFAULT_HOUR
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def answer_stream(
     log = answer_log(requests.sparkSession, log_folder)
 
     def answer(batch: DataFrame, _label: str) -> None:
-        with cached(parse_requests(log.unseen(batch, "request_id"))) as new:
+        with cached(log.unseen(parse_requests(batch), "request_id")) as new:
             log.append(look_up_answers(new, forecasts))
 
     return run.start(requests, answer)
