@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wayclock import plans, schemas
+from wayclock.functions.metrics import shown
 from wayclock.jobs import forecasting, ingest, training
 from wayclock.operators.artifacts import Artifacts
 from wayclock.operators.fitting import TrainingSettings
@@ -127,8 +128,8 @@ class Commands:
         """Show one route's recent trend and its forecast for an hour of the day."""
         inputs = self._history(history), self._artifacts(models)
         forecast, trend = forecasting.look_up_route(*inputs, origin, destination, hour)
-        _show(trend.select("observed_at", "smoothed"))
-        return forecast
+        _show(trend.select("observed_at", shown("smoothed", 2).alias("minutes")))
+        return forecast.withColumn("predicted_mins", shown("predicted_mins", 2))
 
     def answer(self, requests: str, history: str, models: str, output: str):
         """Answer a log of forecast requests."""
@@ -207,7 +208,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=kind, required=True)
         else:
-            parser.add_argument(flag, type=kind, default=parameter.default, help="%(default)s")
+            about = f"default: {parameter.default}"
+            parser.add_argument(flag, type=kind, default=parameter.default, help=about)
 
 
 def _call(function: Callable, options: argparse.Namespace):
