@@ -47,6 +47,7 @@ CLEAN_POLLS |= {("Only", "Warm-up"): 3}
 ROUTES = [*DIRTY_POLLS, *CLEAN_POLLS]
 UNSEEN = ("Not", "Polled")
 
+# Odd and corrupted texts, made up for the tests.
 DURATIONS = [
     *["1 hour 20 mins", "1 hour", "2 hours 5 mins", "25 MINS", "+1 min", "-5 mins", "0 mins"],
     *["15 minutes", "1 hr 5 min", "1.5 hours", "1 day 2 hours", "1 day 1 hour 5 mins", "45"],
@@ -73,6 +74,7 @@ def body(*legs, status="OK", later_routes=()) -> str:
     return json.dumps({"status": status, "routes": [{"legs": legs}, *later_routes]})
 
 
+# Failed, cut-off and misshapen responses, made up for the tests.
 ODD_BODIES = [
     *[None, "", "null", "[]", "{}", "<html></html>", '{"status": "OK"}', f"[{body(leg())}]"],
     *[body(leg())[:-1], body(leg()) + "}", body(leg()) + " junk", body(leg()) * 2],

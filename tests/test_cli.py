@@ -48,3 +48,22 @@ def test_any_query_can_be_published(spark, run, tmp_path, awkward_folder):
     assert read_published(spark, f"{tmp_path}/routes").count() == len(awkward.ROUTES)
     with pytest.raises(SystemExit, match="unknown query"):
         run(f"query --name nothing --snapshot {awkward_folder} --output ~/routes")
+
+
+def test_jobs_on_imported_models(spark, run, tmp_path, awkward_folder):
+    def table(name):
+        return f"{awkward_folder}/{name}.parquet"
+
+    saved = f"--saved-scalers {table('saved_scalers')} --saved-models {table('saved_models')}"
+    run(f"import-models {saved} --models ~/models")
+    run("compact-models --models ~/models")
+    inputs = f"--history {table('travel_history')} --models ~/models"
+    polls = f"--landing {table('direction_responses')} --raw {table('raw_observations')}"
+    for command in (
+        f"answer --requests {table('forecast_requests')}",
+        "forecast-hours",
+        f"run-all {polls} --hour 23",
+    ):
+        run(f"{command} {inputs} --output ~/{command.split()[0]}")
+    for folder in ("answer", "forecast-hours", "run-all/forecasts"):
+        assert not read_published(spark, f"{tmp_path}/{folder}").where("status = 'ok'").isEmpty()

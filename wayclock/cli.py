@@ -14,6 +14,7 @@ from wayclock.operators.artifacts import Artifacts
 from wayclock.operators.fitting import TrainingSettings
 from wayclock.operators.shared_model import SharedSettings
 from wayclock.runtime import build_session
+from wayclock.sources.feature_store import FeatureStore
 from wayclock.sources.formats import (
     CLEANED_CSV,
     RAW_CSV,
@@ -72,6 +73,10 @@ class Commands:
         """Clean only the batches that a raw store gained since the last run."""
         return ingest.clean_new_batches(self.spark, raw, cleaned)
 
+    def reclean(self, raw: str, table: str):
+        """Merge values read by the corrected rules into a table of cleaned rows."""
+        return f"{ingest.reclean(self._raw(raw), table)} rows corrected"
+
     def import_csv(self, csv: str, store: str, cleaned: bool = False):
         """Number the records of six-column raw or cleaned CSV files and store them."""
         return ingest.import_csv(self.spark, csv, store, CLEANED_CSV if cleaned else RAW_CSV)
@@ -91,7 +96,11 @@ class Commands:
         networks = self._table(saved_models, schemas.MODELS)
         return ModelStore(self.spark, models).add(scalers, networks, replaces=True).versions()
 
-    def compact(self, models: str):
+    def compact_features(self, features: str):
+        """Rewrite the batches of a feature table as one, while its stream is stopped."""
+        FeatureStore(self.spark, features).compact()
+
+    def compact_models(self, models: str):
         """Reduce a model folder to each route's newest scaler and model."""
         return ModelStore(self.spark, models).compact().versions()
 
@@ -136,6 +145,11 @@ class Commands:
         asked = self._table(requests, schemas.REQUESTS)
         return forecasting.answer(asked, self._history(history), self._artifacts(models), output)
 
+    def forecast_hours(self, history: str, models: str, output: str):
+        """Replace the lookup table of every route's forecast for each hour of the day."""
+        inputs = self._history(history), self._artifacts(models)
+        return forecasting.publish_hourly_forecasts(*inputs, output)
+
     def run_all(self, landing: str, raw: str, history: str, models: str, output: str, hour: int):
         """Collect, clean, extend the history and forecast every route, in one go."""
         polls = self._table(landing, schemas.RESPONSES), self._raw(raw), self._history(history)

@@ -1,7 +1,6 @@
 """Collecting, cleaning and loading polls."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayclock.jobs import ingest
 from wayclock.operators import cleaning, routes
@@ -98,11 +97,9 @@ def strict_time_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def reclean_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned raw rows after a merge of the values that the corrected rules read."""
-    raw = spread(Snapshot(spark, folder).raw)
-    table = ingest.correctable_table(spark, scratch_folder(spark, "cleaned"))
-    table.append(cleaning.clean(raw).withColumn("changed", F.lit(False)))
-    ingest.reclean(raw, table.folder)
-    return table.read()
+    table_folder = scratch_folder(spark, "cleaned")
+    ingest.reclean(spread(Snapshot(spark, folder).raw), table_folder)
+    return ingest.correctable_table(spark, table_folder).read()
 
 
 def duration_text_audit(spark: SparkSession, folder: str) -> DataFrame:
