@@ -72,6 +72,16 @@ def test_cleaners_keep_their_progress(spark, snapshot, tmp_path, cleaner):
     assert headers(cleaned) == {f"{CLEANED_HEADER},seq"}
 
 
+def test_the_batch_cleaner_refuses_folders_whose_progress_it_cannot_know(spark, snapshot, tmp_path):
+    loose, cleaned = f"{tmp_path}/loose", f"{tmp_path}/cleaned"
+    RAW_CSV.write(snapshot.raw, loose)
+    with pytest.raises(ValueError, match="outside batches"):
+        ingest.clean_new_batches(spark, loose, cleaned)
+    ingest.clean_csv(spark, loose, cleaned)
+    with pytest.raises(ValueError, match="another job"):
+        ingest.clean_new_batches(spark, f"{tmp_path}/raw", cleaned)
+
+
 @pytest.mark.parametrize("odd_name", ["one line", "two\nlines"])
 def test_a_growing_collector_file_is_imported_in_file_order(spark, tmp_path, odd_name):
     header = RAW_HEADER.split(",")

@@ -27,7 +27,7 @@ from wayclock.operators.samples import (
 )
 from wayclock.operators.scoring import PADDING, packed_features, predicted_minutes, rolled_minutes
 from wayclock.runtime import materialize
-from wayclock.schemas import ANSWERS, FEATURES, ROUTE, columns_of
+from wayclock.schemas import ANSWERS, FEATURES, REQUESTS, ROUTE, columns_of
 
 ROUTE_HOUR = [*ROUTE, "hour"]
 
@@ -89,7 +89,7 @@ def forecast_table(
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with its route and `hour`. The route is null if the label is bad."""
     parsed = {**split_label("route_label"), "hour": F.hour("requested_at")}
-    return requests.distinct().withColumns(parsed)
+    return requests.select(columns_of(REQUESTS)).distinct().withColumns(parsed)
 
 
 def look_up_answers(parsed_requests: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -169,7 +169,11 @@ def rolled_forecasts(features: OrderedGroups, forecasters: DataFrame, steps: int
 def replay_requests(
     requests: DataFrame, features: OrderedGroups, forecasters: DataFrame
 ) -> DataFrame:
-    """For past requests: the latest forecast as of their time, and what happened afterwards."""
+    """For past requests: the latest forecast as of their time, and what happened afterwards.
+
+    A request is first reduced to the number of the last feature row known by then. Requests that
+    share that row share one prediction.
+    """
     rows = indexed(features).rows
     rows = rows.select(*ROUTE, "segment", "row_idx", "observed_at", "smoothed", packed_features())
     rows = materialize(rows, "features")
@@ -206,7 +210,8 @@ def compare_inputs(
 ) -> DataFrame:
     """Per route, the errors of hourly and of latest forecasts on the same past requests.
 
-    Only requests that have both forecasts and a reading 30 minutes later count.
+    Only requests that have both forecasts and a reading 30 minutes later count. Hourly forecasts
+    are today's answers, so their inputs may include rows from after the request.
     """
     answers = answer_requests(requests, features, forecasters).where("status = 'ok'")
     return (
