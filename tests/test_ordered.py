@@ -40,7 +40,7 @@ def test_windows_equal_a_plain_loop(spark, rows, segment_rows):
 
 def copies_in_one_key(spark, size):
     """A third of the rows share one key and one time."""
-    return spark.range(size).selectExpr(
+    return spark.range(size, numPartitions=8).selectExpr(
         "id", "if(id % 3 = 0, -1, id div 300) AS key", "if(id % 3 = 0, 0, id) AS time"
     )
 
@@ -56,6 +56,13 @@ def test_a_hot_key_is_cut_into_even_segments_by_default(spark):
     assert not any(segment["wrong"] for segment in segments)
 
 
+def test_the_same_table_is_cut_in_the_same_places(spark):
+    rows = copies_in_one_key(spark, 30_000)
+    with small_pieces(spark, 200):
+        first, second = (OrderedGroups.of(rows, ["key"], ["id"]).cuts.collect() for _ in range(2))
+    assert first == second
+
+
 def test_small_groups_are_left_whole(spark):
     assert OrderedGroups.of(copies_in_one_key(spark, 3000), ["key"], ["id"]).partition == ["key"]
 

@@ -12,7 +12,7 @@ from tests.support import (
     stop_before_publishing,
     table_of,
 )
-from wayclock.runtime import RollingCheckpoint, scratch_folder
+from wayclock.runtime import RollingCheckpoint, materialize, scratch_folder, scratch_scope
 from wayclock.sources.formats import Parquet
 from wayclock.sources.model_store import ModelStore
 from wayclock.sources.store import KeyedStore, Store
@@ -86,15 +86,30 @@ def test_compaction_is_atomic_and_repeatable(spark, snapshot, tmp_path):
         assert_same_rows(store.load().scalers, saved.newest_scalers(), tolerance=0)
 
 
-def test_a_rolling_checkpoint_removes_only_its_own_earlier_states(spark, tmp_path):
+@pytest.fixture
+def shared_folder(spark, tmp_path):
+    """A checkpoint folder of the test's own, with a file in it that the library must not touch."""
     (tmp_path / "bystander").touch()
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": tmp_path}):
-            checkpoint, state = RollingCheckpoint(spark, "loop"), spark.range(1)
+            yield tmp_path
+    assert (tmp_path / "bystander").exists()
+
+
+def test_a_rolling_checkpoint_keeps_only_its_latest_state(spark, shared_folder):
+    checkpoint, state = RollingCheckpoint(spark, "loop"), spark.range(1)
     for _ in range(3):
         state = checkpoint.advance(state.selectExpr("id + 1 AS id"))
     assert state.first().id == 3
-    assert len(list(tmp_path.rglob("state-*"))) == 1 and (tmp_path / "bystander").exists()
+    assert len(list(shared_folder.rglob("state-*"))) == 1
+
+
+def test_a_scope_removes_only_the_tables_made_inside_it(spark, shared_folder):
+    before = materialize(spark.range(2), "before")
+    with scratch_scope():
+        assert materialize(before, "inside").count() == 2
+    assert before.count() == 2
+    assert [path.name.split("-")[0] for path in shared_folder.glob("*/*")] == ["before"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -13,7 +13,7 @@ from wayclock.jobs import forecasting, ingest, training
 from wayclock.operators.artifacts import Artifacts
 from wayclock.operators.fitting import TrainingSettings
 from wayclock.operators.shared_model import SharedSettings
-from wayclock.runtime import build_session
+from wayclock.runtime import build_session, scratch_scope
 from wayclock.sources.feature_store import FeatureStore
 from wayclock.sources.formats import (
     CLEANED_CSV,
@@ -251,4 +251,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             _add_options(commands.add_parser(name.replace("_", "-"), **about), method)
     options = parser.parse_args(arguments)
     spark = spark or build_session(f"wayclock {options.command}")
-    _show(_call(getattr(Commands(spark), options.command.replace("-", "_")), options))
+    with scratch_scope():
+        _show(_call(getattr(Commands(spark), options.command.replace("-", "_")), options))

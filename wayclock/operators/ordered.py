@@ -169,7 +169,8 @@ def _find_cuts(
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     wanted_cuts = min(SEGMENTS_PER_PARTITION * partitions, MAX_CUTS)
     stride = max(min(SAMPLED_ROWS_PER_SEGMENT, least_rows), depth + 1)
-    sample = rows.sample(min(1.0, stride / least_rows), seed=0)
+    # PySpark ignores the seed unless the fraction is named too.
+    sample = rows.sample(fraction=min(1.0, stride / least_rows), seed=0)
 
     with cached(sample.selectExpr(*keys, f"{_sort_key(order)} AS start")) as sample:
         sampled, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
@@ -179,7 +180,7 @@ def _find_cuts(
             return None, 0
         in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
         cuts = (
-            sample.sample(kept, seed=1)
+            sample.sample(fraction=kept, seed=1)
             .selectExpr("*", f"lag(start, {depth}) {in_order} AS lead_in")
             .selectExpr("*", f"row_number() {in_order} AS place")
             .where(f"place % {stride} = 0")

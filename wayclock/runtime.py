@@ -2,9 +2,9 @@
 
 import functools
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The scratch folders made so far in the innermost `scratch_scope`, if there is one.
+_scoped_folders: ContextVar[list[NewFolder]] = ContextVar("scoped_folders")
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Every job also runs on a session of your own."""
@@ -53,7 +56,21 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = _local_scratch_root()
-    return f"{root.rstrip('/')}/wayclock-{context.applicationId}/{name}-{uuid.uuid4().hex}"
+    folder = NewFolder(spark, f"{root.rstrip('/')}/wayclock-{context.applicationId}", name)
+    _scoped_folders.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. Use up lazy results before that."""
+    token = _scoped_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def _write_and_reload(rows: DataFrame, folder: str) -> DataFrame:

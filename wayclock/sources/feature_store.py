@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayclock.operators.features import readings, to_feature_rows, with_lags
 from wayclock.operators.incremental import affected_suffixes, relag, route_ends
-from wayclock.runtime import cached, materialize
+from wayclock.runtime import cached, materialize, scratch_scope
 from wayclock.schemas import HISTORY, LAGGED, columns_of
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import Batch, BatchFolder, last_written
@@ -44,7 +44,7 @@ class FeatureStore(BatchFolder):
         new = readings(cleaned).select(F.lit(source).alias("source"), *columns_of(HISTORY))
         earlier = self.live_batches()
         ends = self.scan(_LAGGED, earlier[-1:], "ends")
-        with self.new_batch() as batch:
+        with scratch_scope(), self.new_batch() as batch:
             batch.write(self._changed_readings(new, earlier, ends), _LAGGED, "readings")
             if batch.rows:
                 written = _LAGGED.read(self.spark.read, f"{batch.path}/readings")
