@@ -1,7 +1,7 @@
 """A linear-chain conditional random field with two labels (Lafferty et al., 2001).
 
-A labelling scores each position with label 1 by its own features and those of its two neighbours,
-and pays a cost for each change of label. Many chains lie end to end and are worked on together.
+A labelling scores each position with label 1 by its features, and pays a cost for each change of
+label. Many chains lie end to end and are worked on together.
 """
 
 from collections.abc import Callable
@@ -41,14 +41,6 @@ def _messages(
     return messages[: len(scores)], messages[len(scores) :][::-1]
 
 
-def _scores(features: np.ndarray, followers: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """`weights` has a row each for a position's own features, the previous and the next one's."""
-    scores, to_next, to_previous = weights @ features.T
-    scores[followers] += to_next[followers - 1]
-    scores[followers - 1] += to_previous[followers]
-    return scores
-
-
 def _minimise(objective: Callable, point: np.ndarray, steps: int) -> np.ndarray:
     """Limited-memory BFGS, for a strictly convex `objective` that returns value and gradient."""
     value, gradient = objective(point)
@@ -76,9 +68,9 @@ def log_loss(
     parameters: np.ndarray, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """Minus the log likelihood of `labels`, and its gradient in (weights, bias, change cost)."""
-    weights, (bias, cost) = parameters[:-2].reshape(3, -1), parameters[-2:]
+    weights, (bias, cost) = parameters[:-2], parameters[-2:]
     after = _followers(lengths)
-    scores = _scores(features, after, weights) + bias
+    scores = features @ weights + bias
     forward, backward = _messages(scores, lengths, cost)
     up_to, onward = scores + forward, scores + backward
 
@@ -88,18 +80,13 @@ def log_loss(
     changes = np.count_nonzero(labels[after] != labels[after - 1])
     likely_changes = _sigmoid(np.logaddexp(left, right) - cost - np.logaddexp(0, left + right))
 
-    errors = np.zeros((3, len(labels)))
-    errors[0] = _sigmoid(up_to + backward) - labels
-    errors[1, after - 1], errors[2, after] = errors[0, after], errors[0, after - 1]
-    gradient = np.append(errors @ features, [errors[0].sum(), changes - likely_changes.sum()])
+    errors = _sigmoid(up_to + backward) - labels
+    gradient = np.append(errors @ features, [errors.sum(), changes - likely_changes.sum()])
     return log_partition - scores @ labels + cost * changes, gradient
 
 
 @dataclass(frozen=True)
 class ChainModel:
-    """Weights apply to features less their `centre`, so a missing neighbour is an average one."""
-
-    centre: np.ndarray
     weights: np.ndarray
     bias: float
     change_cost: float
@@ -122,10 +109,11 @@ class ChainModel:
             value, gradient = value + penalty * (point @ point) / 2, gradient + penalty * point
             return value / len(labels), gradient / len(labels)
 
-        best = _minimise(objective, np.zeros(3 * len(centre) + 2), steps)
-        return cls(centre, best[:-2].reshape(3, -1) / spread, *best[-2:])
+        best = _minimise(objective, np.zeros(len(centre) + 2), steps)
+        weights = best[:-2] / spread
+        return cls(weights, best[-2] - centre @ weights, best[-1])
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each position's probability of label 1, by forward-backward. No chain may be empty."""
-        scores = _scores(features - self.centre, _followers(lengths), self.weights) + self.bias
+        scores = features @ self.weights + self.bias
         return _sigmoid(scores + sum(_messages(scores, lengths, self.change_cost)))

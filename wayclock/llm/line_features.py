@@ -21,10 +21,13 @@ _CLASS_OF_BYTES = bytes(
     for byte in range(256)
 )
 _WORD_SHARES = ("short_words", "long_words", "stutters", "repeated_words", "repeated_phrases")
-FEATURES = (*_CLASSES, *_WORD_SHARES, "log_length", "is_blank", "ends_sentence")
+_OWN = (*_CLASSES, *_WORD_SHARES, "log_length", "share_of_text", "is_blank")
+FEATURES = (*_OWN, *(f"{side}_{name}" for side in ("previous", "next") for name in _OWN))
 
 # A share is taken of this many further bytes or words, since a short line shows little.
 _PRIOR_BYTES, _PRIOR_WORDS = 12, 2
+# A long line speaks for itself. Each so many characters halve the weight of its neighbours.
+_CONTEXT_LENGTH = 30
 _PHRASE_WORDS = 4
 _MIXER = 0x5851F42D4C957F2D
 
@@ -57,6 +60,13 @@ def _word_shares(lines: Texts, doc_of_line: np.ndarray) -> tuple[list[np.ndarray
     return [count / (words.counts + _PRIOR_WORDS) for count in counts], words.counts
 
 
+def _with_neighbours(own: np.ndarray, lengths: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Add how the lines before and after differ from each line; 0 where the text has none."""
+    steps = np.pad(np.diff(own, axis=0) * (np.diff(doc) == 0)[:, None], [(1, 1), (0, 0)])
+    weight = np.exp2(-lengths / _CONTEXT_LENGTH)[:, None]
+    return np.hstack([own, -steps[:-1] * weight, steps[1:] * weight])
+
+
 def describe_lines(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A row of `FEATURES` for each line, each line's length, and each text's number of lines.
 
@@ -72,9 +82,8 @@ def describe_lines(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     data, classes = np.frombuffer(lines.data, np.uint8), lines.translated(_CLASS_OF_BYTES)
     lengths = np.diff(lines.offsets) - per_line(data >> 6 == 0b10)
     shares = [per_line(classes == n + 1) / (lengths + _PRIOR_BYTES) for n in range(len(_CLASSES))]
-    word_shares, word_counts = _word_shares(lines, batches.owners(line_counts))
-
-    last = np.maximum(lines.offsets[1:] - 2, 0)
-    last -= data[last] == ord("\r")
-    columns = [*shares, *word_shares, np.log(lengths), word_counts == 0, data[last] == ord(".")]
-    return np.column_stack(columns), lengths, line_counts
+    doc = batches.owners(line_counts)
+    word_shares, word_counts = _word_shares(lines, doc)
+    sizes = np.log(lengths), lengths / np.bincount(doc, lengths)[doc]
+    own = np.column_stack([*shares, *word_shares, *sizes, word_counts == 0])
+    return _with_neighbours(own, lengths, doc), lengths, line_counts

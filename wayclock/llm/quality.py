@@ -19,13 +19,14 @@ from wayclock.runtime import materialize
 
 THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 5_000
-SAMPLE_LINES = 200_000
+SAMPLE_LINES = 100_000
+_PASSAGE_LINES = 2
 
 _JUDGEMENT = (
     "struct<score: double, lines: array<struct<length: long, score: double, good: boolean>>>"
 )
 # With nothing to learn from, no text is rejected: every line is good with probability 0.88.
-_UNTRAINED = ChainModel(np.zeros(len(FEATURES)), np.zeros((3, len(FEATURES))), 2.0, 0.0)
+_UNTRAINED = ChainModel(np.zeros(len(FEATURES)), bias=2.0, change_cost=0.0)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> DataFrame:
@@ -47,6 +48,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: i
     return examples.where(f"draw IN ({', '.join(taken)})")
 
 
+def _spliced(line_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of all lines, and the lengths of their chains, with passages paired at random."""
+    starts = np.flatnonzero(batches.ranges(0, line_counts) % _PASSAGE_LINES == 0)
+    passages = np.column_stack([starts, np.diff(starts, append=line_counts.sum())])
+    starts, lengths = np.random.default_rng(0).permutation(passages).T
+    return batches.ranges(starts, lengths), np.add.reduceat(lengths, range(0, len(lengths), 2))
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -59,8 +68,8 @@ def fit_quality_model(
     same in every run. Copies count once, and rows with a null id or label not at all. Without
     any example, the model finds every text good.
 
-    Each line takes its document's label. Documents are chained two by two, so that the model also
-    sees the label change, and learns to tell apart the passages of a mixed text.
+    Each line takes its document's label. Short passages of different documents are chained, so that
+    the model also sees the label change, and learns to tell apart the parts of a mixed text.
     """
 
     @F.arrow_udf("array<double>")
@@ -78,10 +87,11 @@ def fit_quality_model(
     sample = sample.sort_by("draw")
     features = sample["features"].combine_chunks()
     line_counts = features.value_lengths().to_numpy() // len(FEATURES)
+    lines, chain_lengths = _spliced(line_counts)
     return ChainModel.fit(
-        features=features.flatten().to_numpy().reshape(-1, len(FEATURES)),
-        labels=np.repeat(sample["quality"].to_numpy().astype(float), line_counts),
-        lengths=np.add.reduceat(line_counts, np.arange(0, len(line_counts), 2)),
+        features=features.flatten().to_numpy().reshape(-1, len(FEATURES))[lines],
+        labels=np.repeat(sample["quality"].to_numpy().astype(float), line_counts)[lines],
+        lengths=chain_lengths,
     )
 
 
