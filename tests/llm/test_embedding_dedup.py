@@ -45,6 +45,13 @@ def test_odd_vectors_and_repeated_rows(spark):
     assert column_of(drop_similar_vectors(table), "vec_id", "vec_id") == [*range(13), 15, 16]
 
 
+def test_copies_of_one_very_long_vector_link_without_widening_the_search(spark):
+    long = [0.5] * 200_000
+    table = table_of(spark, enumerate([long, [1.0, 2.0], [2.0, 4.0], long]), EMBEDDINGS)
+    found = sorted(group_similar_vectors(table).drop("kept").collect())
+    assert found == [(0, 1, 0), (1, 1, 1), (2, 1, 1), (3, 1, 0)]
+
+
 def test_unrelated_vectors_are_ruled_out_by_their_leading_dimensions():
     vectors = pa.array(np.random.default_rng(0).normal(size=(100, 64)).tolist())
     comparison = _Comparison(vectors, _Search(np.eye(64), (36, 50), 0.9))

@@ -163,6 +163,27 @@ def _tile_pairs(tiled: DataFrame, reach: float) -> DataFrame:
     return left.join(right, "band").where("left <= right AND low <= high").select("left", "right")
 
 
+def _link_vectors(distinct: DataFrame, width: int, threshold: float, tile_values: int) -> DataFrame:
+    """The `digest`, `n_links` and `component_id` of each distinct vector."""
+    search = _fit_search(distinct, width, threshold)
+    # Tiles are as large as memory allows, but enough of them meet to fill all partitions.
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_rows = min(tile_values // width, distinct.count() // (math.isqrt(2 * partitions) + 1)) + 1
+    tiled = _along_first_axis(distinct, search).withColumn("tile", F.expr(f"node div {tile_rows}"))
+    sides = F.explode(F.array_distinct(F.array("left", "right")))
+    pairs = materialize(_tile_pairs(tiled, search.reach).withColumn("tile", sides), "tile-pairs")
+    meetings = tiled.select("tile", "node", "copies", "embedding").join(pairs, "tile")
+    meetings = meetings.repartition(partitions, "left", "right").groupBy("left", "right")
+    links = meetings.applyInArrow(
+        lambda tiles: _compare_tiles(tiles, search), "node bigint, other bigint, n_links bigint"
+    )
+    links = materialize(links, "vector-links")
+
+    nodes = name_components(tiled.select("node", "digest", "copies", "first_id"), links)
+    nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("near")), "node", "left")
+    return nodes.selectExpr("digest", "copies - 1 + zeroifnull(near) AS n_links", "component_id")
+
+
 def group_similar_vectors(
     embeddings: DataFrame, threshold: float = THRESHOLD, tile_values: int = TILE_VALUES
 ) -> DataFrame:
@@ -183,27 +204,13 @@ def group_similar_vectors(
     totals = F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     distinct = rows.where(_is_usable(vector)).groupBy("digest", "embedding").agg(*totals)
     distinct = materialize(distinct, "vectors")
-    count, width = distinct.agg(F.count("*"), F.ifnull(F.max(F.size(vector)), F.lit(1))).first()
-    search = _fit_search(distinct, width, threshold)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile_rows = min(tile_values // width, count // (math.isqrt(2 * partitions) + 1)) + 1
-    tiled = _along_first_axis(distinct, search).withColumn("tile", F.expr(f"node div {tile_rows}"))
-    sides = F.explode(F.array_distinct(F.array("left", "right")))
-    pairs = materialize(_tile_pairs(tiled, search.reach).withColumn("tile", sides), "tile-pairs")
-    meetings = tiled.select("tile", "node", "copies", "embedding").join(pairs, "tile")
-    meetings = meetings.repartition(partitions, "left", "right").groupBy("left", "right")
-    links = meetings.applyInArrow(
-        lambda tiles: _compare_tiles(tiles, search), "node bigint, other bigint, n_links bigint"
-    )
-    links = materialize(links, "vector-links")
-
-    nodes = name_components(tiled.select("node", "digest", "copies", "first_id"), links)
-    nodes = nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("near")), "node", "left")
-    grouped = attach(rows.drop("embedding"), nodes, ["digest"], "vec_id").selectExpr(
-        "vec_id",
-        "zeroifnull(copies - 1) + zeroifnull(near) AS n_links",
-        "coalesce(component_id, vec_id) AS component_id",
+    # A stray vector of excessive length has no partner, and must not widen the search.
+    lengths = distinct.groupBy(F.size(vector).alias("length")).count().where("count > 1")
+    width = lengths.agg(F.max("length")).first()[0] or 1
+    nodes = _link_vectors(distinct.where(F.size(vector) <= width), width, threshold, tile_values)
+    strays = distinct.where(F.size(vector) > width).selectExpr("digest", "copies - 1", "first_id")
+    grouped = attach(rows.drop("embedding"), nodes.union(strays), ["digest"], "vec_id").selectExpr(
+        "vec_id", "zeroifnull(n_links) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )
     return grouped.withColumn("kept", F.expr("vec_id <=> component_id"))
 
