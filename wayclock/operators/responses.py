@@ -12,12 +12,25 @@ from wayclock.schemas import REJECTS, ROUTE, columns_of
 LEG_FIELDS = ["distance", "duration", "duration_in_traffic"]
 
 # Spark's JSON parsers ignore whatever follows the first value. Inside a list that ends with a
-# marker, trailing text breaks the syntax or displaces the marker.
-_END_MARKER = "end of body"
-_PARSED = f"""try_parse_json(concat('[', body, ',"{_END_MARKER}"]'))"""
+# marker, trailing text breaks the syntax or displaces the marker. No body holds its own digest.
+_END_MARKER = "sha2(body, 256)"
+_LISTED = """concat('[', body, ',"', _marker, '"]')"""
+
+# The variant parser refuses repeated keys. A body that fails it gets a second reading, in which the
+# last value of a key counts, and is written anew with only the fields that matter.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_TEXTS = ", ".join(f"{field} struct<text: string>" for field in LEG_FIELDS)
+_TOP = "from_json(body, 'status string, routes array<string>')"
+_LEGS = f"from_json(get({_TOP}.routes, 0), 'legs array<string>').legs"
+_REWRITTEN = f"""to_json(struct({_TOP}.status AS status,
+    array(struct(array(from_json(get({_LEGS}, 0), '{_TEXTS}')) AS legs)) AS routes))"""
+_RELISTED = f"""if(get(from_json({_LISTED}, 'array<string>', {_STRICT}), 1) = _marker,
+    concat('[', {_REWRITTEN}, ',"', _marker, '"]'), NULL)"""
+
+_PARSED = f"coalesce(try_parse_json({_LISTED}), try_parse_json({_RELISTED}))"
 _LEG = "$[0].routes[0].legs[0]"
-_IS_OBJECT = f"""startswith(btrim(body, ' \\t\\r\\n'), '{{')
-    AND try_variant_get(_json, '$[1]', 'string') <=> '{_END_MARKER}'"""
+_IS_OBJECT = """ifnull(startswith(btrim(body, ' \\t\\r\\n'), '{')
+    AND try_variant_get(_json, '$[1]', 'string') = _marker, false)"""
 _STATUS = "if(_is_object, try_variant_get(_json, '$[0].status', 'string'), NULL)"
 _REASON = f"""CASE
     WHEN NOT _is_object THEN 'bad_body'
@@ -35,11 +48,12 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     texts = (f"try_variant_get(_json, '{_LEG}.{f}.text', 'string') AS {f}" for f in LEG_FIELDS)
     return (
+        responses.selectExpr("*", f"{_END_MARKER} AS _marker")
         # Filters do not pass through `explode`, so each body is parsed only once.
-        responses.selectExpr("*", f"explode(array({_PARSED})) AS _json")
+        .selectExpr("*", f"explode(array({_PARSED})) AS _json")
         .selectExpr("*", f"{_IS_OBJECT} AS _is_object", *texts)
         .selectExpr("*", f"{_STATUS} AS status")
-        .selectExpr("* EXCEPT (_json, _is_object)", f"{_REASON} AS reason")
+        .selectExpr("* EXCEPT (_marker, _json, _is_object)", f"{_REASON} AS reason")
     )
 
 
