@@ -33,8 +33,9 @@ def test_windows_equal_a_plain_loop(spark, rows, segment_rows):
     value = F.col("value")
     with small_pieces(spark, segment_rows):
         groups = OrderedGroups.of(table, ["key"], ["time", "seq"], {"lag": ("value", 3)})
-    groups = groups.running(sum=total(value), top=highest(value)).numbered("place")
-    groups = groups.running(least_ahead=lowest(value), backward=True)
+    ahead = lowest(value).from_the_end()
+    groups = groups.running(sum=total(value), top=highest(value), least_ahead=ahead)
+    groups = groups.numbered("place")
     assert_same_rows(groups.rows.select(*expected[0]), expected)
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import small_pieces
+from wayclock.operators import ordered
 from wayclock.plans import evaluation, features, forecasts, history, routes
+from wayclock.runtime import materialize
 
 
 @pytest.fixture
@@ -62,6 +64,24 @@ def test_windows_over_a_busy_route_run_per_segment(spark, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [history.reading_30_minutes_later, features.training_sequences, evaluation.backtest_series],
+)
+def test_cutting_adds_no_scan_of_the_history(spark, plan_of, monkeypatch, query):
+    def history_scans() -> int:
+        return sum("travel_history" in node for node in nodes(plan_of(query), "Scan parquet"))
+
+    def explained_and_written(rows, name):
+        rows.explain("formatted")
+        return materialize(rows, name)
+
+    monkeypatch.setattr(ordered, "materialize", explained_and_written)
+    uncut = history_scans()
+    with small_pieces(spark):
+        assert history_scans() == uncut > 0
+
+
 def test_last_rows_are_limited_before_the_shuffle(spark, plan_of):
     with small_pieces(spark):
         limits = nodes(plan_of(features.recent_trend), "WindowGroupLimit")

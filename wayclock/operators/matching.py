@@ -61,10 +61,8 @@ def join_nearest(
     Of equally near candidates, the first in order is taken.
     """
     first_of_its_time = F.expr("if(_probe, NULL, struct(_at, ~_id AS earliness, _row))")
-    matched = (
-        _merged(probes, at, probe_id, candidates, fields)
-        .running(_before=highest(first_of_its_time))
-        .running(_after=lowest(F.col("_row")), backward=True)
+    matched = _merged(probes, at, probe_id, candidates, fields).running(
+        _before=highest(first_of_its_time), _after=lowest(F.col("_row")).from_the_end()
     )
     behind, ahead = "_at - _before._at", "_after.observed_at - _at"
     limit = f"INTERVAL {tolerance.total_seconds()} SECONDS"

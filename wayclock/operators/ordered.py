@@ -20,7 +20,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayclock.runtime import cached
+from wayclock.runtime import cached, materialize
 
 # Session setting for the shortest segment worth making, and its default.
 MIN_SEGMENT_ROWS_SETTING = "spark.wayclock.minSegmentRows"
@@ -32,14 +32,23 @@ SAMPLED_ROWS_PER_SEGMENT = 64
 # Bounds on the table of cuts, whatever the size of the data. Beyond the second it is not broadcast.
 MAX_CUTS = 100_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+# The most copies of a group's cuts, if rows have to be shuffled to them instead.
+MAX_SALTS = 256
 
 
 class Fold(NamedTuple):
-    """A running aggregate of a fixed-size `value`. `merge` adds the result of earlier segments."""
+    """A running aggregate of a fixed-size `value`. `merge` adds the result of earlier segments.
+
+    It covers a group's rows up to the current one, or if `backward`, from the current one on.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    backward: bool = False
+
+    def from_the_end(self) -> Self:
+        return self._replace(backward=True)
 
 
 def total(value: Column) -> Fold:
@@ -81,11 +90,11 @@ class OrderedGroups:
         """
         rows = rows.drop("segment")
         depth = max((offset for _, offset in (lags or {}).values()), default=0)
-        cuts, most_cuts = _find_cuts(rows, keys, order, depth)
+        cuts = _find_cuts(rows, keys, order, depth)
         if cuts is None:
             groups = cls.whole(rows.selectExpr("*", "false AS _borrowed"), keys, order)
         else:
-            groups = cls(_place(rows, keys, order, cuts, most_cuts), keys, order, cuts)
+            groups = cls(_place(rows, keys, order, cuts), keys, order, cuts.table)
         rows = groups.rows
         if lags:
             window = Window.partitionBy(*groups.partition).orderBy(*map(F.expr, order))
@@ -117,32 +126,39 @@ class OrderedGroups:
             per_group = per_group.hint(hint)
         return self.with_rows(self.rows.join(per_group, self.partition, how))
 
-    def running(self, *, backward: bool = False, **folds: Fold) -> Self:
-        """Add aggregates over each group's rows up to the current one, or down to it."""
+    def running(self, **folds: Fold) -> Self:
+        """Add running aggregates. Give all that are needed in one call, to share the work."""
 
-        def so_far(keys: Sequence[str], order: Sequence[str], end: int):
-            order = [F.expr(key).desc() if backward else F.expr(key) for key in order]
+        def so_far(fold: Fold, keys: Sequence[str], order: Sequence[str], end: int):
+            order = [F.expr(key).desc() if fold.backward else F.expr(key) for key in order]
             window = Window.partitionBy(*keys).orderBy(*order)
             return window.rowsBetween(Window.unboundedPreceding, end)
 
-        within = so_far(self.partition, self.order, Window.currentRow)
-        own = {name: fold.aggregate(fold.value).over(within) for name, fold in folds.items()}
-        rows = self.rows.withColumns(own)
+        own = {
+            name: fold.aggregate(fold.value).over(so_far(fold, self.partition, self.order, 0))
+            for name, fold in folds.items()
+        }
         if self.cuts is None:
-            return self.with_rows(rows)
+            return self.with_rows(self.rows.withColumns(own))
 
+        # Both the result and the segments' totals need these rows, so they are computed once.
         carried = {f"_{name}": fold for name, fold in folds.items()}
-        before = so_far(self.keys, ["segment"], -1)
+        values = {name: F.when(F.col("segment") > 0, fold.value) for name, fold in carried.items()}
+        rows = materialize(self.rows.withColumns(own | values), "segments")
+        before = {
+            name: fold.aggregate(F.col(name)).over(so_far(fold, self.keys, ["segment"], -1))
+            for name, fold in carried.items()
+        }
         earlier = (
-            self.rows.where("segment > 0")
+            rows.where("segment > 0")
             .groupBy(*self.partition)
-            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in carried.items()))
-            .withColumns({n: fold.aggregate(F.col(n)).over(before) for n, fold in carried.items()})
+            .agg(*(fold.aggregate(F.col(name)).alias(name) for name, fold in carried.items()))
+            .withColumns(before)
             .select("segment", *carried)
         )
         merged = {name: fold.merge(F.col(name), F.col(f"_{name}")) for name, fold in folds.items()}
         # One short row per segment, of which there are at most twice MAX_CUTS.
-        rows = rows.join(F.broadcast(earlier), "segment", "left")
+        rows = rows.drop(*carried).join(F.broadcast(earlier), "segment", "left")
         return self.with_rows(rows.withColumns(merged).drop(*carried))
 
     def numbered(self, name: str, start: int = 0) -> Self:
@@ -155,10 +171,18 @@ def _sort_key(order: Sequence[str]) -> str:
     return f"struct({', '.join(f'{key} AS _{place}' for place, key in enumerate(order))})"
 
 
+class _Cuts(NamedTuple):
+    """Each large group's sorted `_cuts` and `_first` segment, and the `most` cuts of any group."""
+
+    table: DataFrame
+    most: int
+    is_broadcast: bool
+
+
 def _find_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
-) -> tuple[DataFrame | None, int]:
-    """Each large group's sorted `_cuts` and `_first` segment, and the most cuts of any group.
+) -> _Cuts | None:
+    """Where to cut the large groups, if there are any.
 
     Every `stride`-th sampled row of a group starts a segment. A cut is that row's sort key, and the
     key of the sampled row `depth` places earlier. Sampled rows are real rows, so at least `depth`
@@ -177,7 +201,7 @@ def _find_cuts(
         # In a large table the sample is thinned, which makes the segments longer.
         kept = min(1.0, wanted_cuts * stride / (sampled or 1))
         if not sampled or largest * kept < stride:
-            return None, 0
+            return None
         in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY start)"
         cuts = (
             sample.sample(fraction=kept, seed=1)
@@ -190,23 +214,26 @@ def _find_cuts(
         # There are about MAX_CUTS cuts at most. Collecting them fixes them for retried tasks too.
         held = cuts.toArrow()
     if not held.num_rows:
-        return None, 0
+        return None
     counts = [len(group_cuts) for group_cuts in held["_cuts"]]
     first_segments = accumulate((count + 1 for count in counts[:-1]), initial=1)
     held = held.append_column("_first", [list(first_segments)])
     cuts = rows.sparkSession.createDataFrame(held, cuts.withColumn("_first", F.lit(0)).schema)
-    return F.broadcast(cuts) if held.nbytes <= MAX_BROADCAST_BYTES else cuts, max(counts)
+    is_small = held.nbytes <= MAX_BROADCAST_BYTES
+    return _Cuts(F.broadcast(cuts) if is_small else cuts, max(counts), is_small)
 
 
-def _place(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
+def _place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
     """Find each row's segment by bisection, and lend the rows before a cut to the next one."""
     key = _sort_key(order)
-    same_group = F.expr(" AND ".join(f"{name} <=> _{name}" for name in keys))
-    cuts = cuts.withColumnsRenamed({name: f"_{name}" for name in keys})
-    placed = rows.join(cuts, same_group, "left").withColumn("_passed", F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
+    matches = [f"{name} <=> _{name}" for name in keys]
+    table = cuts.table.withColumnsRenamed({name: f"_{name}" for name in keys})
+    if not cuts.is_broadcast:
+        salts = min(cuts.most + 1, MAX_SALTS)
+        table = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+        matches.append(f"pmod(hash({key}), {salts}) = _salt")
+    placed = rows.join(table, F.expr(" AND ".join(matches)), "left").withColumn("_passed", F.lit(0))
+    for power in reversed(range(cuts.most.bit_length())):
         ahead = f"_passed + {2**power}"
         passed = f"if(get(_cuts, {ahead} - 1).start <= {key}, {ahead}, _passed)"
         placed = placed.withColumn("_passed", F.expr(passed))
