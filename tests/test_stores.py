@@ -15,7 +15,7 @@ from tests.support import (
 from wayclock.runtime import RollingCheckpoint, materialize, scratch_folder, scratch_scope
 from wayclock.sources.formats import Parquet
 from wayclock.sources.model_store import ModelStore
-from wayclock.sources.store import KeyedStore, Store
+from wayclock.sources.store import KeyedStore, StateStore, Store
 
 SCHEMA = "seq bigint, name string"
 
@@ -51,6 +51,21 @@ def test_only_unseen_rows_are_appended(store, rows):
     assert sorted(Path(store.folder).iterdir()) == names
 
 
+def test_rows_without_a_number_are_told_apart_by_value_and_count(store, rows):
+    assert store.append_unseen(rows((None, "a"))) == 1
+    assert store.append_unseen(rows((None, "a"), (None, "a"), (None, "b"))) == 2
+    assert store.append_unseen(rows((None, "a"), (None, "a"), (None, "b"))) == 0
+
+
+def test_state_that_this_run_superseded_is_removed(spark, tmp_path, rows):
+    StateStore(spark, tmp_path, SCHEMA, ["name"]).upsert(rows((0, "old")), "earlier-run")
+    state = StateStore(spark, tmp_path, SCHEMA, ["name"], fold_after=2)
+    for number in range(1, 5):
+        state.upsert(rows((number, "new")), f"batch-{number}")
+    assert contents(state) == [(0, "old"), (4, "new")]
+    assert [batch.label for batch in state.batches()] == ["earlier-run", "batch-4"]
+
+
 def test_a_stopped_replacement_leaves_the_old_table(store, rows):
     store.append(rows((1, "old")))
     files = published_files(store.folder)

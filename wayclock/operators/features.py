@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from wayclock.functions.times import calendar_fields
 from wayclock.operators.ordered import OrderedGroups
 from wayclock.operators.ranking import first_rows
-from wayclock.schemas import LAGS, ROUTE
+from wayclock.runtime import materialize
+from wayclock.schemas import FEATURES, LAGS, ROUTE
 
 TREND_POINTS = 30
 
@@ -60,6 +61,12 @@ def build_features(history: DataFrame) -> OrderedGroups:
     return lagged.with_rows(to_feature_rows(lagged.rows))
 
 
+def stored_features(features: OrderedGroups, *further: str) -> OrderedGroups:
+    """The features and some `further` columns, written once for a job that reads them often."""
+    rows = features.rows.select(*ROUTE, "segment", *features.order, *further, *FEATURES)
+    return features.with_rows(materialize(rows, "features"))
+
+
 def last_rows(features: OrderedGroups, count: int, *fields: Column | str) -> DataFrame:
     """One row per route, whose `recent` array holds its last `count` rows, oldest first."""
     newest = first_rows(features.rows, ROUTE, [F.desc(key) for key in features.order], count)

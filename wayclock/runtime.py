@@ -2,10 +2,12 @@
 
 import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wayclock.sources.folders import NewFolder
@@ -14,7 +16,6 @@ from wayclock.sources.formats import parquet_writer
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +35,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run steps at the same time, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        threads = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, thread) for thread in threads]
+    return [step.result() for step in running]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a small but well-compressed table ahead of costly parsing.
 

@@ -24,6 +24,7 @@ class NewFolder:
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.spark, self.parent = spark, parent
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._published = None
 
     def publish_as(self, name: str) -> None:
         """Rename the folder within its parent. The name must be free."""
@@ -31,8 +32,14 @@ class NewFolder:
         _, target = _locate(self.spark, f"{self.parent}/{name}")
         if files.exists(target) or not files.rename(location, target):
             raise OSError(f"could not publish {self.path} as {name}")
+        self._published = target
 
     def discard(self) -> None:
         """Remove the folder, unless it has been published."""
         files, location = _locate(self.spark, self.path)
         files.delete(location, True)
+
+    def withdraw(self) -> None:
+        """Remove the folder after it has been published."""
+        files, _ = _locate(self.spark, self.path)
+        files.delete(self._published, True)

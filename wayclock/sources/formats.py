@@ -65,7 +65,7 @@ class Parquet:
 
 @dataclass(frozen=True)
 class Csv:
-    """A CSV layout. Its header calls `observed_at` `timestamp`, and `seq` comes last.
+    """A CSV layout. Its header calls `observed_at` `timestamp`; if `numbered`, `seq` comes last.
 
     A `typed` layout holds real times and numbers, and an unreadable one fails the read.
     """
@@ -73,46 +73,61 @@ class Csv:
     schema: str
     fields: str
     typed: bool
+    numbered: bool = True
     extension = ".csv"
 
+    @property
+    def _all_fields(self) -> str:
+        return f"{self.fields}, seq bigint" if self.numbered else self.fields
+
     def write(self, rows: DataFrame, folder: str) -> None:
         time = format_time(F.col("observed_at")) if self.typed else F.col("observed_at")
-        records = rows.withColumn("timestamp", time).select(*schemas.columns_of(self.fields), "seq")
+        records = rows.withColumn("timestamp", time).select(schemas.columns_of(self._all_fields))
         options = {**CSV_WRITE_OPTIONS, "maxRecordsPerFile": CSV_ROWS_PER_FILE}
         records.write.save(folder, "csv", "append", **options)
 
     def read(self, reader: Reader, paths: str | list[str]) -> DataFrame:
         options = {**CSV_READ_OPTIONS, "enforceSchema": False}
         options["mode"] = "FAILFAST" if self.typed else "PERMISSIVE"
-        return self.parse(reader.load(paths, "csv", f"{self.fields}, seq bigint", **options))
+        return self.parse(reader.load(paths, "csv", self._all_fields, **options))
 
     def parse(self, records: DataFrame) -> DataFrame:
-        """Numbered CSV records as rows of `schema`. Further columns are kept, at the end."""
+        """CSV records as rows of `schema`. Further columns are kept, at the end."""
         time = parse_time_strictly(F.col("timestamp")) if self.typed else F.col("timestamp")
-        columns = schemas.columns_of(self.schema)
+        present = (*records.columns, "observed_at")
+        columns = [name for name in schemas.columns_of(self.schema) if name in present]
         further = [name for name in records.columns if name not in (*columns, "timestamp")]
         return records.withColumn("observed_at", time).select(*columns, *further)
 
 
 @dataclass(frozen=True)
 class JsonLines:
-    """One JSON object per line, with times to the microsecond."""
+    """One JSON object per line, with times to the microsecond.
+
+    A line that cannot be read is a row of nulls, but for its text in the column `unreadable_as`.
+    """
 
     schema: str
+    unreadable_as: str | None = None
     extension = ".json"
 
     def write(self, rows: DataFrame, folder: str) -> None:
         rows.write.save(folder, "json", "append", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
     def read(self, reader: Reader, paths: str | list[str]) -> DataFrame:
-        return reader.load(paths, "json", self.schema)
+        if not self.unreadable_as:
+            return reader.load(paths, "json", self.schema)
+        schema = f"{self.schema}, _line string"
+        rows = reader.load(paths, "json", schema, columnNameOfCorruptRecord="_line")
+        text = F.coalesce(self.unreadable_as, "_line")
+        return rows.withColumn(self.unreadable_as, text).drop("_line")
 
 
 type Format = Parquet | Csv | JsonLines
 
 RAW_CSV = Csv(schemas.RAW, RAW_FIELDS, typed=False)
 CLEANED_CSV = Csv(schemas.HISTORY, CLEANED_FIELDS, typed=True)
-RESPONSES_JSON = JsonLines(schemas.RESPONSES)
+RESPONSES_JSON = JsonLines(schemas.RESPONSES, unreadable_as="body")
 REQUESTS_JSON = JsonLines(schemas.REQUESTS)
 
 

@@ -5,18 +5,37 @@ from pyspark.sql import functions as F
 
 from wayclock.schemas import HISTORY
 from wayclock.sources.formats import Parquet
-from wayclock.sources.store import Store
+from wayclock.sources.store import Store, unseen
 
 HISTORY_TABLE = Parquet(f"source string, {HISTORY}, observed_date date", ("observed_date",))
 
 
+def as_history(cleaned: DataFrame, source: str) -> DataFrame:
+    """Cleaned rows of one feed, with the columns that the history table adds."""
+    added = {"source": F.lit(source), "observed_date": F.col("observed_at").cast("date")}
+    return cleaned.withColumns(added)
+
+
 class HistoryStore(Store):
     """Each feed numbers its own rows, so a row is identified by its `source` and `seq`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, HISTORY_TABLE)
 
+    def append(self, rows: DataFrame, label: str = "") -> int:
+        # Otherwise every task writes a file for every date. Spark splits the dates that are large.
+        return super().append(rows.hint("rebalance", "observed_date"), label)
+
     def add(self, cleaned: DataFrame, source: str) -> int:
         """Append the rows of `source` that are not stored yet, and return how many those were."""
-        added = {"source": F.lit(source), "observed_date": F.col("observed_at").cast("date")}
-        return self.append_unseen(cleaned.withColumns(added), source=source)
+        if "source" in cleaned.columns:
+            raise ValueError("these rows name their own sources; add each feed by itself")
+        return self.append_unseen(as_history(cleaned, source), source=source)
+
+    def on_top_of(self, history: DataFrame, source: str = "history") -> DataFrame:
+        """Another history and the stored rows that it lacks. Rows without a source get `source`."""
+        stored = self.read().drop("observed_date")
+        if "source" not in history.columns:
+            return history.withColumn("source", F.lit(source)).select(stored.columns).union(stored)
+        history = history.fillna({"source": source}).select(stored.columns)
+        return history.union(unseen(stored, history, "source"))

@@ -1,8 +1,8 @@
 """Folders that jobs add to, one whole batch at a time.
 
 Each write goes to a hidden subfolder, which is renamed to `batch=<number>-...` once complete. A
-stopped job therefore leaves no half batch, and files that were published are never changed or
-removed. A store expects one writer at a time, and a file system that renames folders atomically.
+stopped job therefore leaves no half batch, and files that were published are never changed. A
+store expects one writer at a time, and a file system that renames folders atomically.
 """
 
 import re
@@ -43,6 +43,7 @@ class BatchFolder:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
+        self._published: list[NewFolder] = []
 
     def batches(self) -> list[Batch]:
         matches = filter(None, map(_BATCH_NAME.fullmatch, child_names(self.spark, self.folder)))
@@ -62,8 +63,10 @@ class BatchFolder:
         return next((batch for batch in self.batches() if label and batch.label == label), None)
 
     @contextmanager
-    def new_batch(self, label: str = "", replaces: bool = False) -> Iterator[Batch]:
-        """A batch to write to. It is published at the end of the block, unless it adds no row."""
+    def new_batch(
+        self, label: str = "", replaces: bool = False, keep_empty: bool = False
+    ) -> Iterator[Batch]:
+        """A batch to write to, published at the end of the block; by default not if it is idle."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits and . _ -, not {label!r}")
         staging = NewFolder(self.spark, self.folder, "_staging")
@@ -71,10 +74,11 @@ class BatchFolder:
         batch = Batch(number, staging.path, label, replaces)
         try:
             yield batch
-            if batch.rows or replaces:
+            if batch.rows or replaces or keep_empty:
                 kind = "replaces" if replaces else "adds"
                 name = f"batch={number:08}-{kind}-{batch.rows}-{label}"
                 staging.publish_as(name)
+                self._published.append(staging)
                 batch.path = f"{self.folder}/{name}"
         finally:
             staging.discard()
@@ -122,22 +126,34 @@ class Store(BatchFolder):
         """Make `rows` the whole table. Until they are all written, readers see the old table."""
         return self._write(rows, label, replaces=True)
 
-    def unseen(self, rows: DataFrame, key: str = "seq", **scope: str) -> DataFrame:
-        """The rows whose `key` no stored row has, of those with the column values in `scope`.
+    def append_unseen(self, rows: DataFrame, **scope: str) -> int:
+        """Append the `unseen` rows, of the stored ones with the column values in `scope`.
 
-        Keys mostly rise, so stored rows below the lowest new key are not looked at.
+        This makes offering rows twice harmless.
         """
-        if not self.live_batches():
-            return rows
-        (lowest,) = rows.agg(F.min(key)).first()
-        stored = self.read().where(F.isnull(key) | (F.col(key) >= F.lit(lowest)))
-        for name, value in scope.items():
-            stored = stored.where(F.col(name) == value)
-        return rows.join(stored.selectExpr(f"{key} AS _seen"), F.expr(f"{key} <=> _seen"), "anti")
+        if self.live_batches():
+            stored = self.read()
+            for name, value in scope.items():
+                stored = stored.where(F.col(name) == value)
+            rows = unseen(rows.select(stored.columns), stored)
+        return self.append(rows)
+
+
+def with_new_seq(rows: DataFrame, stored: DataFrame, *scope: str) -> DataFrame:
+    """The rows whose `seq` is null, or is in no stored row with the same values of `scope`.
+
+    Numbers mostly rise, so stored rows below the lowest new one are not looked at.
+    """
+    (lowest,) = rows.agg(F.min("seq")).first()
+    recent = stored.where(F.col("seq") >= F.lit(lowest))
+    return rows.join(recent, [*scope, "seq"], "anti").select(rows.columns)
 
-    def append_unseen(self, rows: DataFrame, **scope: str) -> int:
-        """Append the rows whose `seq` is `unseen`, which makes offering rows twice harmless."""
-        return self.append(self.unseen(rows, **scope))
+
+def unseen(rows: DataFrame, stored: DataFrame, *scope: str) -> DataFrame:
+    """The rows that `stored` lacks: by `seq`, or for those without one, by value and number."""
+    unnumbered = stored.where("seq IS NULL").select(rows.columns)
+    numbered = with_new_seq(rows.where("seq IS NOT NULL"), stored, *scope)
+    return numbered.union(rows.where("seq IS NULL").exceptAll(unnumbered))
 
 
 class KeyedStore(Store):
@@ -169,6 +185,28 @@ class KeyedStore(Store):
             self.replace(self.read())
 
 
+class StateStore(KeyedStore):
+    """A stream's own state, which nobody else reads.
+
+    After a fold it removes the batches that this run wrote before, so that a live stream takes
+    bounded space. A stopped run leaves behind the few that it had not folded yet.
+    """
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Those of other keys are not merged."""
+        wanted = self.read_batches().join(keys, self.keys, "left_semi")
+        return last_written(wanted, self.keys).drop("batch_no")
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        self.append(rows, label)
+        if len(self.live_batches()) > self.fold_after:
+            # The fold takes over the label, by which a replay of this batch is recognised.
+            with self.new_batch(label, replaces=True) as batch:
+                batch.write(self.read(), self.format)
+            while len(self._published) > 1:
+                self._published.pop(0).withdraw()
+
+
 def last_written(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows with the highest `batch_no`."""
     age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_no")))
