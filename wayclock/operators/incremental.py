@@ -6,7 +6,7 @@ route whose new readings are in order needs only its last stored row, and a rout
 only the rows from the earliest of those on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayclock.operators.features import IS_COMPLETE, time_order, with_lags
@@ -15,6 +15,13 @@ from wayclock.operators.ranking import first_rows
 from wayclock.runtime import materialize
 from wayclock.schemas import LAGS, ROUTE
 
+ROUTE_BUCKETS = 64
+
+
+def route_bucket() -> Column:
+    """Stored readings are clustered by this, so that a late one makes few others be read."""
+    return F.pmod(F.xxhash64(*ROUTE), ROUTE_BUCKETS).cast("int")
+
 
 def route_ends(lagged: DataFrame, version: str) -> DataFrame:
     """The highest `version` of each route's last reading."""
@@ -26,11 +33,12 @@ def affected_suffixes(stored: DataFrame, ends: DataFrame, new: DataFrame) -> Dat
     touched = new.groupBy(*ROUTE).agg(F.min("observed_at").alias("since")).join(ends, ROUTE)
     in_order = touched.where("observed_at < since").select(stored.columns)
     late = touched.where("observed_at >= since").select(*ROUTE, "since")
-    (earliest,) = late.agg(F.expr("string(min(since))")).first()
-    if earliest is None:
+    bounds = late.groupBy(route_bucket()).agg(F.expr("string(min(since))")).collect()
+    if not bounds:
         return in_order
-    # As a literal, the bound lets the scan skip all older files.
-    recent = stored.where(f"observed_at >= TIMESTAMP_NTZ '{earliest}'")
+    # As literals, the bounds let the scan skip the other buckets and all that is older.
+    wanted = (f"bucket = {n} AND observed_at >= TIMESTAMP_NTZ '{since}'" for n, since in bounds)
+    recent = stored.where(" OR ".join(wanted))
     recent = OrderedGroups.of(recent, ROUTE, time_order(stored)).join(late).rows
     return in_order.union(recent.where("observed_at >= since").select(stored.columns))
 
@@ -58,15 +66,33 @@ def relag(suffixes: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def route_tails(rows: DataFrame, feature_rows: int) -> DataFrame:
-    """The readings, with lags, that can still shape each route's last `feature_rows` feature rows.
+    """The readings that can still shape each route's last `feature_rows` feature rows.
 
     Those go back three complete readings further. Later arrivals only push this boundary forward,
     so what lies before it is never needed again, however late a reading comes.
+
+    `in_use` marks the complete readings, the three before each, and the route's last three: a
+    bounded number. The others matter only if a late complete reading falls among them.
     """
-    complete = F.expr(f"int({IS_COMPLETE})")
+    marked = rows.selectExpr("*", f"int({IS_COMPLETE}) AS complete")
+    newest_first = ["TIMESTAMP_NTZ '1970-01-01' - observed_at", "seq IS NULL", "~seq"]
+    following = {f"next_{n}": ("complete", n) for n in range(1, len(LAGS) + 1)}
+    in_use = " OR ".join(f"ifnull({name}, 1) = 1" for name in ("complete", *following))
     return (
-        with_lags(rows)
-        .running(complete_from_here=total(complete), backward=True)
-        .rows.where(F.col("complete_from_here") - complete < feature_rows + len(LAGS))
-        .select(*rows.columns, *LAGS)
+        OrderedGroups.of(marked, ROUTE, newest_first, following)
+        .running(complete_from_here=total(F.col("complete")))
+        .rows.where(f"complete_from_here - complete < {feature_rows + len(LAGS)}")
+        .selectExpr(*rows.columns, f"{in_use} AS in_use")
     )
+
+
+def routes_reaching_back(in_use: DataFrame, new: DataFrame) -> DataFrame:
+    """The routes whose `new` readings may take lags from readings that are not `in_use`.
+
+    Such readings are always followed by three incomplete ones that are in use.
+    """
+    gaps = in_use.where(f"NOT ({IS_COMPLETE})").groupBy(*ROUTE)
+    gaps = gaps.agg(F.max("observed_at").alias("until"), F.count("*").alias("incomplete"))
+    earliest = new.where(IS_COMPLETE).groupBy(*ROUTE).agg(F.min("observed_at").alias("since"))
+    late = gaps.join(earliest, ROUTE).where(f"since <= until AND incomplete >= {len(LAGS)}")
+    return late.select(*ROUTE)

@@ -1,23 +1,31 @@
 """A feature table that is kept current batch by batch, without rebuilding it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayclock.operators.features import readings, to_feature_rows, with_lags
-from wayclock.operators.incremental import affected_suffixes, relag, route_ends
+from wayclock.operators.incremental import affected_suffixes, relag, route_bucket, route_ends
 from wayclock.runtime import cached, materialize, scratch_scope
 from wayclock.schemas import HISTORY, LAGGED, columns_of
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import Batch, BatchFolder, last_written
 
 _IDENTITY = ["source", "seq"]
-_LAGGED = Parquet(f"source string, {LAGGED}, had_lags boolean")
+_LAGGED = Parquet(f"source string, {LAGGED}, had_lags boolean, bucket int")
+
+# The numbers of live batches below which the store is never compacted, and beyond which always.
+MIN_BATCHES, MAX_BATCHES = 16, 1000
+
+
+def _layout() -> list[Column]:
+    return [F.to_date("observed_at"), F.col("bucket")]
 
 
 class FeatureStore(BatchFolder):
     """Holds every reading with its lags, since readings that are no feature rows feed lags too.
 
     A batch has two tables: the `readings` that it adds or changes, and the `ends` of all routes.
+    Readings lie in order of date and route bucket, so a merge reads little more than it needs.
     """
 
     def _current_readings(self) -> DataFrame:
@@ -25,17 +33,22 @@ class FeatureStore(BatchFolder):
 
     def read(self) -> DataFrame:
         """The current feature rows. They equal those built from the whole history at once."""
-        return to_feature_rows(self._current_readings()).drop("batch_no", "had_lags")
+        return to_feature_rows(self._current_readings()).drop("batch_no", "had_lags", "bucket")
 
     def compact(self) -> None:
         """Rewrite the many small batches of a long-running stream as one."""
         ends = self.scan(_LAGGED, self.live_batches()[-1:], "ends")
-        # Files that each cover a short time let later merges skip most of them.
-        current = self._current_readings().repartitionByRange("observed_at", "seq")
+        current = self._current_readings().orderBy(*_layout(), "seq")
         with self.new_batch(replaces=True) as batch:
             batch.write(current, _LAGGED, "readings")
             _LAGGED.write(ends, f"{batch.path}/ends")
 
+    def compact_if_due(self) -> None:
+        """Compact once the table has doubled, so that a row is rewritten only a few times."""
+        sizes = [batch.rows for batch in self.live_batches()]
+        if len(sizes) > MAX_BATCHES or len(sizes) >= MIN_BATCHES and sum(sizes) >= 2 * sizes[0]:
+            self.compact()
+
     def merge(self, cleaned: DataFrame, source: str) -> DataFrame:
         """Add the readings of `source` that are not stored yet, and repair the rows after them.
 
@@ -45,14 +58,16 @@ class FeatureStore(BatchFolder):
         earlier = self.live_batches()
         ends = self.scan(_LAGGED, earlier[-1:], "ends")
         with scratch_scope(), self.new_batch() as batch:
-            batch.write(self._changed_readings(new, earlier, ends), _LAGGED, "readings")
+            changed = self._changed_readings(new, earlier, ends)
+            changed = changed.withColumn("bucket", route_bucket()).sortWithinPartitions(*_layout())
+            batch.write(changed, _LAGGED, "readings")
             if batch.rows:
                 written = _LAGGED.read(self.spark.read, f"{batch.path}/readings")
                 candidates = ends.unionByName(written.withColumn("batch_no", F.lit(batch.number)))
                 _LAGGED.write(route_ends(candidates, "batch_no"), f"{batch.path}/ends")
         written = self.scan(_LAGGED, [batch] if batch.rows else [], "readings")
         return to_feature_rows(written).selectExpr(
-            "* EXCEPT (batch_no, had_lags)", "if(had_lags, 'update', 'insert') AS change"
+            "* EXCEPT (batch_no, had_lags, bucket)", "if(had_lags, 'update', 'insert') AS change"
         )
 
     def _changed_readings(self, new: DataFrame, earlier: list[Batch], ends: DataFrame) -> DataFrame:

@@ -11,18 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wayclock.operators.artifacts import Artifacts
-from wayclock.operators.features import TREND_POINTS, readings, time_order, to_feature_rows, trends
+from wayclock.operators.features import TREND_POINTS, readings, trends
 from wayclock.operators.forecast import latest_forecasts
-from wayclock.operators.incremental import route_tails
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.operators.routes import distinct_routes
 from wayclock.operators.samples import INPUT_ROWS
-from wayclock.runtime import cached
-from wayclock.schemas import CATALOG, HISTORY, LAGGED, ROUTE, TRENDS, columns_of
+from wayclock.runtime import cached, scratch_scope
+from wayclock.schemas import CATALOG, HISTORY, ROUTE, TRENDS, columns_of
 from wayclock.sources.feature_store import FeatureStore
-from wayclock.sources.formats import Parquet
-from wayclock.sources.store import KeyedStore, Store
+from wayclock.sources.store import KeyedStore
 from wayclock.streaming.runner import StreamRun
+from wayclock.streaming.tails import RouteTails
 
 
 def trend_table(spark: SparkSession, folder: str) -> KeyedStore:
@@ -42,7 +40,12 @@ def feature_stream(
 ) -> StreamingQuery:
     """Merge every batch into a feature store, repairing the lags that late rows change."""
     store = FeatureStore(cleaned.sparkSession, table_folder)
-    return run.start(cleaned, lambda batch, _: store.merge(batch, source))
+
+    def merge(batch: DataFrame, _: str) -> None:
+        store.merge(batch, source)
+        store.compact_if_due()
+
+    return run.start(cleaned, merge)
 
 
 def trend_stream(cleaned: DataFrame, table_folder: str, run: StreamRun) -> StreamingQuery:
@@ -70,14 +73,10 @@ def _refresh_routes(
     run: StreamRun,
 ) -> StreamingQuery:
     """Keep `table` at what `compute` makes of each route's last `feature_rows` feature rows."""
-    tails = Store(cleaned.sparkSession, f"{run.checkpoint_folder}/route_tails", Parquet(LAGGED))
+    tails = RouteTails(cleaned.sparkSession, f"{run.checkpoint_folder}/route_tails", feature_rows)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        with cached(readings(batch).select(columns_of(HISTORY))) as new:
-            known = tails.read().select(new.columns)
-            tails.replace(route_tails(known.union(new), feature_rows), label)
-            # A tail has at most a few dozen feature rows, so no route needs to be cut.
-            features = OrderedGroups.whole(to_feature_rows(tails.read()), ROUTE, time_order(new))
-            table.upsert(compute(features.join(distinct_routes(new), "left_semi")), label)
+        with scratch_scope(), cached(readings(batch).select(columns_of(HISTORY))) as new:
+            table.upsert(compute(tails.advance(new, label)), label)
 
     return run.start(cleaned, refresh)
