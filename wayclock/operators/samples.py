@@ -35,12 +35,14 @@ def indexed(features: OrderedGroups) -> OrderedGroups:
     return features if "row_idx" in features.rows.columns else features.numbered("row_idx")
 
 
-def row_blocks(features: OrderedGroups, *fields: Column | str) -> OrderedGroups:
-    """Pack all feature rows into overlapping blocks.
+def row_blocks(
+    features: OrderedGroups, *fields: Column | str, size: int | None = None
+) -> OrderedGroups:
+    """Pack all feature rows into overlapping blocks, of the session's `size` by default.
 
     A block's `rows` array holds `fields` of the feature rows from number `first_idx` on.
     """
-    size = block_samples(features.rows)
+    size = size or block_samples(features.rows)
     holders = f"sequence(greatest(row_idx - {EXTRA_ROWS}, 0) div {size}, row_idx div {size})"
     packed = F.sort_array(F.collect_list(F.struct("row_idx", *fields)))
     blocks = (
@@ -53,15 +55,16 @@ def row_blocks(features: OrderedGroups, *fields: Column | str) -> OrderedGroups:
 
 
 def sample_blocks(
-    features: OrderedGroups, *fields: Column | str, keep_last: bool = False
+    features: OrderedGroups, *fields: Column | str, keep_last: bool = False, size: int | None = None
 ) -> OrderedGroups:
     """The blocks that hold samples, with their number of `samples`.
 
     `keep_last` also counts the sample whose label is the route's very last row.
     """
-    blocks = row_blocks(features, *fields)
+    size = size or block_samples(features.rows)
+    blocks = row_blocks(features, *fields, size=size)
     extra_rows = EXTRA_ROWS - 1 if keep_last else EXTRA_ROWS
-    samples = f"least(size(rows) - {extra_rows}, {block_samples(blocks.rows)}) AS samples"
+    samples = f"least(size(rows) - {extra_rows}, {size}) AS samples"
     return blocks.with_rows(blocks.rows.selectExpr("*", samples).where("samples > 0"))
 
 
