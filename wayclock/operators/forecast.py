@@ -205,20 +205,59 @@ def replay_requests(
     )
 
 
+def _hourly_versions(features: OrderedGroups, forecasters: DataFrame) -> DataFrame:
+    """Per route and hour, the `versions` of its forecast: one `since` each row of its input."""
+    taken = F.sort_array(F.collect_list(F.struct(*features.order, packed_features())))
+    # With each hour padded to twice the input length, no input reaches into the hour before.
+    length = 2 * INPUT_ROWS
+    steps = f"""flatten(transform(inputs, (input, n) -> transform(input.times, (since, row) ->
+        struct(input.hour AS hour, since AS since,
+            (n + 1) * {length} - size(input.times) + row AS end))))"""
+    return (
+        first_rows(features.rows, ROUTE_HOUR, features.order, INPUT_ROWS)
+        .groupBy(*ROUTE_HOUR)
+        .agg(
+            taken["observed_at"].alias("times"),
+            pad_front(taken["features"], length, PADDING).alias("x"),
+        )
+        .groupBy(*ROUTE)
+        .agg(F.expr("collect_list(struct(hour, times, x)) AS inputs"))
+        .join(forecasters.hint(NO_BROADCAST), ROUTE)
+        .withColumn("step", F.expr(steps))
+        .withColumn("minutes", predicted_minutes(F.flatten("inputs.x"), F.col("step.end")))
+        .selectExpr(*ROUTE, "inline(arrays_zip(step, minutes))")
+        .groupBy(*ROUTE, "step.hour")
+        .agg(F.expr("sort_array(collect_list(struct(step.end, step.since, minutes))) AS versions"))
+    )
+
+
+def replay_both_inputs(
+    requests: DataFrame, features: OrderedGroups, forecasters: DataFrame
+) -> DataFrame:
+    """For past requests: the `hourly` and the `latest` forecast, and the `actual` minutes.
+
+    Both forecasts read only rows from at or before the request. `hourly` is null if that hour of
+    day had none by then.
+    """
+    replayed = replay_requests(requests, features, forecasters)
+    replayed = materialize(replayed.withColumn("hour", F.hour("requested_at")), "replayed")
+    hourly = "try_element_at(filter(versions, v -> v.since <= requested_at), -1).minutes AS hourly"
+    asked = OrderedGroups.of(replayed, ROUTE_HOUR, ["request_id"])
+    return asked.join(_hourly_versions(features, forecasters), "left").rows.selectExpr(
+        "request_id", *ROUTE, hourly, "predicted_mins AS latest", "actual_mins AS actual"
+    )
+
+
 def compare_inputs(
     requests: DataFrame, features: OrderedGroups, forecasters: DataFrame
 ) -> DataFrame:
     """Per route, the errors of hourly and of latest forecasts on the same past requests.
 
-    Only requests that have both forecasts and a reading 30 minutes later count. Hourly forecasts
-    are today's answers, so their inputs may include rows from after the request.
+    Only requests that have both forecasts and a reading 30 minutes later count.
     """
-    answers = answer_requests(requests, features, forecasters).where("status = 'ok'")
     return (
-        replay_requests(requests, features, forecasters)
-        .selectExpr("request_id", *ROUTE, "predicted_mins AS latest", "actual_mins AS actual")
-        .where("actual IS NOT NULL")
-        .join(answers.selectExpr("request_id", "predicted_mins AS hourly"), "request_id")
+        replay_both_inputs(requests, features, forecasters)
+        .dropna()
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("requests"),
