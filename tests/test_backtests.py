@@ -4,9 +4,18 @@ import numpy as np
 
 from tests import awkward, brute_force
 from tests.brute_force import errors, named, rmse, route_of
-from tests.support import assert_quantile, assert_same_rows, grouped, polled, rows_of, without
+from tests.support import (
+    assert_quantile,
+    assert_same_rows,
+    grouped,
+    polled,
+    rows_of,
+    small_pieces,
+    without,
+)
 from wayclock.operators.samples import BLOCK_SAMPLES
 from wayclock.plans import evaluation
+from wayclock.schemas import FEATURES
 
 
 def pooled(service) -> list[dict]:
@@ -155,3 +164,22 @@ def test_linear_baseline_is_the_least_squares_solution(spark, service):
 
     expected = [fitted(route, rows) for route, rows in service.features.items() if len(rows) > 33]
     assert_same_rows(evaluation.linear_baseline(spark, service.folder), expected)
+
+
+def test_each_feature_is_masked_by_its_mean(spark, tmp_path):
+    tables = awkward.tables()
+    tables["travel_history"] = polled(awkward.BUSY, (n * n % 47 for n in range(100)))
+    service = brute_force.Service(awkward.write_snapshot(tmp_path, tables))
+    rows, plain = service.features[awkward.BUSY], service.backtests[awkward.BUSY]
+    expected = []
+    for place, feature in enumerate(FEATURES):
+        vectors = np.array([row["vector"] for row in rows])
+        vectors[:, place] = vectors[:, place].mean()
+        held = [{**row, "vector": vector} for row, vector in zip(rows, vectors)]
+        masked = brute_force.backtest(held, *service.pairs[awkward.BUSY])
+        both = [{**sample, "masked": other["predicted"]} for sample, other in zip(plain, masked)]
+        shift = np.mean([abs(sample["masked"] - sample["predicted"]) for sample in both])
+        scores = {"rmse": rmse(both), "masked_rmse": rmse(both, "masked"), "mean_shift_mins": shift}
+        expected.append(named(awkward.BUSY, feature=feature, samples=len(both), **scores))
+    with small_pieces(spark):
+        assert_same_rows(evaluation.feature_importance(spark, service.folder), expected)

@@ -6,23 +6,30 @@ from pathlib import Path
 
 import pytest
 
+from tests import awkward
 from tests.brute_force import route_of
 from tests.support import (
     assert_same_rows,
+    polled,
     published_files,
     rows_of,
     session_settings,
     small_pieces,
     stop_before_publishing,
+    table_of,
 )
-from wayclock.jobs import forecasting, ingest
+from wayclock.jobs import forecasting, from_csv, ingest
 from wayclock.jobs.ingest import AppendReport, CollectReport
 from wayclock.operators.cleaning import clean
 from wayclock.operators.features import build_features, trends
+from wayclock.operators.fitting import TrainingSettings
+from wayclock.operators.responses import check_responses
+from wayclock.schemas import CATALOG, HISTORY, RAW
 from wayclock.sources.feature_store import FeatureStore
 from wayclock.sources.formats import CLEANED_CSV, RAW_CSV, RESPONSES_JSON
 from wayclock.sources.history_store import HistoryStore
 from wayclock.sources.store import Store, read_published
+from wayclock.sources.unnumbered import scan_unnumbered
 from wayclock.streaming.replay import deliveries
 
 RAW_HEADER = "timestamp,origin,destination,distance,duration,duration_in_traffic"
@@ -99,6 +106,80 @@ def test_a_growing_collector_file_is_imported_in_file_order(spark, tmp_path, odd
     assert imported == [(n, *(f or None for f in fields)) for n, fields in enumerate(records, 1)]
 
 
+def test_added_and_grown_files_are_each_imported_once(spark, tmp_path):
+    source, store = tmp_path / "my polls", Store(spark, tmp_path / "raw", RAW_CSV)
+    source.mkdir()
+
+    def imported(name: str, origins: str, path: Path) -> str:
+        records = "".join(f",{origin},B,,,\n" for origin in origins.split(" "))
+        (source / name).write_text(f"{RAW_HEADER}\n{records}")
+        ingest.import_csv(spark, str(path), store.folder)
+        rows = store.read().orderBy("seq").collect()
+        assert [row.seq for row in rows] == list(range(1, len(rows) + 1))
+        return " ".join(row.origin for row in rows)
+
+    assert imported("a.csv", "a1 a2", source / "a.csv") == "a1 a2"
+    assert imported("b.csv", 'b1 "b\n2" b3', source / "b.csv") == "a1 a2 b1 b\n2 b3"
+    assert imported("a.csv", "a1 a2 a3", source) == "a1 a2 b1 b\n2 b3 a3"
+    with pytest.raises(ValueError, match="a.csv has shrunk"):
+        imported("a.csv", "a1", source)
+    assert [scan.count() for scan in scan_unnumbered(spark, str(source), RAW_CSV)] == [1, 3]
+
+
+def test_cut_off_records_are_cleaned_in_every_run(spark, tmp_path):
+    # Records that end before their `seq`, made up for the test.
+    source, cleaned = tmp_path / "raw.csv", f"{tmp_path}/cleaned"
+    source.write_text(f"{RAW_HEADER},seq\n,A,B,,,,1\n,A\n")
+    assert ingest.clean_csv(spark, str(source), cleaned) == AppendReport(0, 2)
+    source.write_text(source.read_text() + ",A\n,A,B,,,,2\n")
+    assert ingest.clean_csv(spark, str(source), cleaned) == AppendReport(2, 2)
+    at_once = clean(RAW_CSV.read(spark.read, str(source)))
+    assert_same_rows(Store(spark, cleaned, CLEANED_CSV).read(), at_once)
+
+
+def test_every_torn_line_is_kept_and_an_idle_run_parses_nothing(spark, tmp_path, monkeypatch):
+    folders = [f"{tmp_path}/{name}" for name in ("landing", "raw", "rejects")]
+    Path(folders[0]).mkdir()
+    Path(folders[0], "empty.json").touch()
+    # Landed lines that are cut off, made up for the test.
+    lines = ['{"seq": 1, "bo', '{"seq": 2']
+    for number, line in enumerate(lines):
+        Path(folders[0], f"{number}.json").write_text(line)
+        assert ingest.collect(spark, *folders) == CollectReport(0, 1)
+    rejected = Store(spark, folders[2], ingest.REJECTS_TABLE).read()
+    assert sorted(row.body for row in rejected.collect()) == lines
+    monkeypatch.delattr(ingest, "check_responses")
+    assert ingest.collect(spark, *folders) == CollectReport(0, 0)
+
+
+@pytest.mark.parametrize("repeats_allowed", ["false", "true"])
+def test_bodies_are_judged_alike_in_any_session(spark, repeats_allowed):
+    # Bodies with repeated keys or trailing text, made up for the test.
+    good = awkward.body(awkward.leg())
+    repeating = '{"note": 1, "note": 2, ' + good[1:]
+    reasons = {
+        repeating: None,
+        repeating[:-2] + ', "junk"]}': None,
+        '{"status": "NOT_FOUND", ' + good[1:]: None,
+        good[:-1] + ', "status": "NOT_FOUND"}': "bad_status",
+        repeating.replace('"legs"', '"other"'): "no_leg",
+        repeating.replace('"distance"', '"other"'): "missing_text",
+        repeating[:-1]: "bad_body",
+        repeating + " junk": "bad_body",
+        repeating.replace('"', "'"): "bad_body",
+        good + ',"end of body"] <html>': "bad_body",
+    }
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": repeats_allowed}):
+        checked = check_responses(table_of(spark, zip(reasons), "body string"))
+        assert dict(checked.select("body", "reason").collect()) == reasons
+
+
+def test_the_files_of_a_date_do_not_grow_with_the_tasks(spark, snapshot, tmp_path):
+    HistoryStore(spark, tmp_path).add(snapshot.history.repartition(16), "history")
+    dates = list(tmp_path.glob("*/observed_date=*"))
+    assert len(list(tmp_path.rglob("part-*"))) == len(dates) > 1
+
+
 def test_loading_the_history_table(spark, tmp_path):
     source, table = tmp_path / "cleaned.csv", tmp_path / "history"
     source.write_text(f"{CLEANED_HEADER},seq\n2024-03-10 02:30:00,A,B,12,12.0,,1\n,A,B,1,2,3,2\n")
@@ -198,5 +279,45 @@ def test_all_stages_survive_a_stop_at_each_stage(spark, snapshot, tmp_path):
     assert_same_rows(resumed, forecasting.run_all_stages(*inputs, f"{tmp_path}/smooth", hour=23))
     history = HistoryStore(spark, f"{tmp_path}/stopped/history")
     assert_same_rows(history.read(), HistoryStore(spark, f"{tmp_path}/smooth/history").read())
-    expected = trends(build_features(history.read()))
+    given = snapshot.history.selectExpr("'history' AS source", "*")
+    expected = trends(build_features(given.union(history.read().select(given.columns))))
     assert_same_rows(read_published(spark, f"{tmp_path}/stopped/trends"), expected)
+
+
+def test_the_chain_keeps_every_feed_of_a_history_table_once(spark, snapshot, tmp_path):
+    table = HistoryStore(spark, tmp_path / "given")
+    backlog = table_of(spark, [(seq, None, "C", "D", *[None] * 3) for seq in (0, 1, None)], RAW)
+
+    def observations(raw) -> dict[str, int]:
+        inputs = snapshot.responses.limit(0), raw, table.read(), snapshot.artifacts
+        routes = forecasting.run_all_stages(*inputs, f"{tmp_path}/output")
+        return dict(routes.select("origin", "observations").collect())
+
+    table.add(table_of(spark, polled(("A", "B"), [1, 2, 3]), HISTORY), "history")
+    assert observations(backlog.where("seq = 0")) == {"A": 3, "C": 1}
+    ingest.extend_history(backlog, table.folder)
+    assert observations(backlog.where("seq IS NULL")) == {"A": 3, "C": 3}
+
+
+def test_models_are_built_from_a_growing_collector_file(spark, tmp_path):
+    def records(origin: str, count: int) -> str:
+        polls = polled((origin, "B"), (20 + n % 7 for n in range(count)))
+        return "".join(f"{row[1]},{origin},B,1 km,9 mins,{row[5]:.0f} mins\n" for row in polls)
+
+    source, output = tmp_path / "polls.csv", f"{tmp_path}/output"
+    source.write_text(f"{RAW_HEADER}\n{records('listed', 50)}")
+    ingest.clean_unnumbered_csv(spark, str(source), f"{output}/cleaned")
+    source.write_text(source.read_text() + records("unlisted", 37) + records("short", 36))
+    catalog = table_of(spark, [("listed", "B"), ("absent", "B")], CATALOG)
+    settings = TrainingSettings(hidden_size=2, epochs=2)
+    report = from_csv.build_models(str(source), catalog, output, settings)
+    summary = report.selectExpr("origin", "observations", "samples", "status", "isnotnull(rmse)")
+    assert sorted(summary.collect()) == [
+        ("absent", 0, 0, "not_trained", False),
+        ("listed", 50, 14, "ok", True),
+        ("short", 36, 0, "not_trained", False),
+        ("unlisted", 37, 1, "not_listed", False),
+    ]
+    written = read_published(spark, f"{output}/report").where("status = 'ok'")
+    assert written.select("target_min", "target_max").collect() == [("21.00", "25.00")]
+    assert headers(f"{output}/cleaned") == {CLEANED_HEADER}

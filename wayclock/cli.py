@@ -4,15 +4,20 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayclock import plans, schemas
 from wayclock.functions.metrics import shown
-from wayclock.jobs import forecasting, ingest, training
+from wayclock.functions.routes import LABEL_SEPARATOR
+from wayclock.jobs import forecasting, from_csv, ingest, training
 from wayclock.operators.artifacts import Artifacts
 from wayclock.operators.fitting import TrainingSettings
+from wayclock.operators.routes import distinct_routes, list_routes
 from wayclock.operators.shared_model import SharedSettings
+from wayclock.operators.validation import SearchGrid
 from wayclock.runtime import build_session, scratch_scope
 from wayclock.sources.feature_store import FeatureStore
 from wayclock.sources.formats import (
@@ -28,6 +33,7 @@ from wayclock.sources.formats import (
 )
 from wayclock.sources.model_store import ModelStore
 from wayclock.sources.store import publish
+from wayclock.sources.unnumbered import is_unnumbered, read_unnumbered
 from wayclock.streaming import features as feature_streams
 from wayclock.streaming import ingest as ingest_streams
 from wayclock.streaming import serving
@@ -36,6 +42,23 @@ from wayclock.streaming.runner import StreamRun
 SHOWN_ROWS = 30
 
 
+@dataclasses.dataclass(frozen=True)
+class RouteChoice:
+    label: str | None = None
+    origin: str | None = None
+    destination: str | None = None
+
+    def names(self) -> list[str]:
+        names = self.label.split(LABEL_SEPARATOR) if self.label else [self.origin, self.destination]
+        if len(names) != 2 or None in names:
+            raise SystemExit(f"give --label 'A{LABEL_SEPARATOR}B', or --origin and --destination")
+        return names
+
+
+def _published(rows: DataFrame, output: str | None) -> DataFrame:
+    return publish(rows, output) if output else rows
+
+
 class Commands:
     """Every public method is a command, and its parameters are the command's options."""
 
@@ -43,6 +66,8 @@ class Commands:
         self.spark = spark
 
     def _history(self, path: str) -> DataFrame:
+        if is_unnumbered(self.spark, path, CLEANED_CSV):
+            return read_unnumbered(self.spark, path, CLEANED_CSV)
         table = Parquet(f"source string, {schemas.HISTORY}")
         return read_table(self.spark, path, table, CLEANED_CSV)
 
@@ -90,6 +115,16 @@ class Commands:
         job = ingest.extend_history_strictly if strict else ingest.extend_history
         return job(self._raw(raw), history, source)
 
+    def routes(self, history: str, output: str | None = None):
+        """List the routes that a user can pick, in the order in which they first appear."""
+        return _published(list_routes(self._history(history)), output).orderBy("position")
+
+    def audit(self, models: str, history: str, output: str | None = None):
+        """Check for every route whether its scaler and model exist and belong together."""
+        routes = distinct_routes(self._history(history))
+        found = ModelStore(self.spark, models).load().audit(routes)
+        return _published(found.withColumnRenamed("in_catalog", "in_history"), output)
+
     def import_models(self, saved_scalers: str, saved_models: str, models: str):
         """Make existing tables of scalers and models the contents of a model folder."""
         scalers = self._table(saved_scalers, schemas.SCALERS)
@@ -120,9 +155,9 @@ class Commands:
         """Train one network on all routes together."""
         return training.train_shared_network(self._history(history), output, settings)
 
-    def tune(self, history: str, models: str):
+    def tune(self, history: str, models: str, grid: SearchGrid, settings: TrainingSettings):
         """Search network settings per route, and save each route's best network."""
-        return training.tune_routes(self._history(history), models)
+        return training.tune_routes(self._history(history), models, grid, settings)
 
     def holdout(self, history: str, output: str, settings: TrainingSettings):
         """Measure forecast accuracy on each route's latest fifth of samples."""
@@ -133,10 +168,20 @@ class Commands:
         routes = self._table(catalog, schemas.CATALOG)
         return forecasting.evaluate(routes, self._history(history), self._artifacts(models), output)
 
-    def forecast(self, history: str, models: str, origin: str, destination: str, hour: int):
-        """Show one route's recent trend and its forecast for an hour of the day."""
+    def build_models(self, raw: str, catalog: str, output: str, settings: TrainingSettings):
+        """Clean six-column raw CSV files, train every route, and report on the catalogued ones."""
+        return from_csv.build_models(raw, self._table(catalog, schemas.CATALOG), output, settings)
+
+    def pages(self, cleaned: str, models: str, output: str, clock: str = "", label: str = ""):
+        """Publish route pages from six-column cleaned CSV files, for now or an ISO clock time."""
+        time = datetime.fromisoformat(clock) if clock else None
+        return from_csv.publish_pages(self.spark, cleaned, models, output, time, label or None)
+
+    def forecast(self, history: str, models: str, route: RouteChoice, hour: int | None = None):
+        """Show one route's recent trend and its forecast for an hour, by default the present."""
         inputs = self._history(history), self._artifacts(models)
-        forecast, trend = forecasting.look_up_route(*inputs, origin, destination, hour)
+        hour = datetime.now().hour if hour is None else hour
+        forecast, trend = forecasting.look_up_route(*inputs, *route.names(), hour)
         _show(trend.select("observed_at", shown("smoothed", 2).alias("minutes")))
         return forecast.withColumn("predicted_mins", shown("predicted_mins", 2))
 
@@ -152,7 +197,8 @@ class Commands:
 
     def run_all(self, landing: str, raw: str, history: str, models: str, output: str, hour: int):
         """Collect, clean, extend the history and forecast every route, in one go."""
-        polls = self._table(landing, schemas.RESPONSES), self._raw(raw), self._history(history)
+        responses = read_table(self.spark, landing, Parquet(schemas.RESPONSES), RESPONSES_JSON)
+        polls = responses, self._raw(raw), self._history(history)
         return forecasting.run_all_stages(*polls, self._artifacts(models), output, hour)
 
     def query(self, name: str, snapshot: str, output: str):
@@ -222,8 +268,13 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, type=kind, required=True)
         else:
-            about = f"default: {parameter.default}"
-            parser.add_argument(flag, type=kind, default=parameter.default, help=about)
+            parser.add_argument(
+                flag,
+                type=next(iter(get_args(kind)), kind),
+                nargs="+" if get_origin(kind) is Sequence else None,
+                default=parameter.default,
+                help=f"default: {parameter.default}",
+            )
 
 
 def _call(function: Callable, options: argparse.Namespace):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayclock.jobs.forecasting import evaluate
 from wayclock.operators import backtest, baselines
-from wayclock.operators.features import build_features
+from wayclock.operators.features import build_features, stored_features
 from wayclock.runtime import scratch_folder
 from wayclock.sources.snapshot import Snapshot
 
@@ -55,6 +55,13 @@ def approx_error_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.error_percentiles(_all_routes_series(spark, folder))
 
 
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of its eight inputs each route's saved model relies on."""
+    snapshot = Snapshot(spark, folder)
+    features = stored_features(build_features(snapshot.history))
+    return backtest.masking_effects(features, snapshot.artifacts.forecasters())
+
+
 def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's errors under the no-change forecast."""
     return baselines.persistence_errors(build_features(Snapshot(spark, folder).history))

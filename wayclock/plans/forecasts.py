@@ -1,13 +1,18 @@
 """Forecasts by the saved models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wayclock.jobs import forecasting
+from wayclock.jobs import forecasting, from_csv
 from wayclock.operators import forecast
 from wayclock.operators.features import build_features
 from wayclock.operators.ordered import OrderedGroups
 from wayclock.runtime import scratch_folder, spread
+from wayclock.sources.formats import CLEANED_CSV
+from wayclock.sources.model_store import ModelStore
 from wayclock.sources.snapshot import Snapshot
+from wayclock.sources.unnumbered import write_unnumbered
 
 
 def _inputs(snapshot: Snapshot) -> tuple[OrderedGroups, DataFrame]:
@@ -61,3 +66,14 @@ def responses_to_forecasts(
     snapshot, output = Snapshot(spark, folder), scratch_folder(spark, "all-stages")
     inputs = spread(snapshot.responses), spread(snapshot.raw), snapshot.history, snapshot.artifacts
     return forecasting.run_all_stages(*inputs, output, hour).drop("hour", "real_rows")
+
+
+def serve_route_pages(
+    spark: SparkSession, folder: str, clock: datetime = datetime(2024, 3, 4, 18)
+) -> DataFrame:
+    """Every route's page at the hour of `clock`, from a six-column CSV and a model folder."""
+    snapshot, work = Snapshot(spark, folder), scratch_folder(spark, "pages")
+    cleaned, models = f"{work}/cleaned", f"{work}/models"
+    write_unnumbered(snapshot.history, cleaned, CLEANED_CSV)
+    ModelStore(spark, models).add(snapshot.artifacts.scalers, snapshot.artifacts.models)
+    return from_csv.publish_pages(spark, cleaned, models, f"{work}/pages", clock).drop("shown_mins")

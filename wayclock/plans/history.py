@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayclock.operators import profiles, timeline
+from wayclock.operators.incidents import incidents
 from wayclock.sources.snapshot import Snapshot
 
 
@@ -49,3 +50,8 @@ def approx_travel_time_percentiles(spark: SparkSession, folder: str) -> DataFram
 def approx_active_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many routes were polled on each day and in the week up to it."""
     return profiles.active_routes(Snapshot(spark, folder).history)
+
+
+def congestion_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every traffic jam: three or more readings in a row that were a quarter slower than usual."""
+    return incidents(Snapshot(spark, folder).history)

@@ -79,3 +79,20 @@ SELECT origin, destination, is_weekend, count(*)::INT AS hours_observed,
     first(hour ORDER BY mean, hour) AS best_hour, min(mean) AS best_mins,
     first(hour ORDER BY mean DESC, hour) AS worst_hour, max(mean) AS worst_mins
 FROM hourly GROUP BY ALL"""
+
+SLOW_STRETCHES = f"""
+WITH {_TIMED}, latest AS (
+    SELECT origin, destination, observed_at, arg_max(traffic_duration_mins, seq) AS v
+    FROM timed WHERE traffic_duration_mins > 0 GROUP BY ALL
+), judged AS (
+    SELECT *, median(v) OVER (
+            PARTITION BY origin, destination, hour(observed_at), isodow(observed_at) > 5) typical,
+        date_diff('second', lag(observed_at) OVER w, observed_at) AS gap
+    FROM latest WINDOW w AS (PARTITION BY origin, destination ORDER BY observed_at)
+), numbered AS (
+    SELECT *, count(*) FILTER (v < 1.25 * typical OR gap > 900) OVER w AS breaks
+    FROM judged WINDOW w AS (PARTITION BY origin, destination ORDER BY observed_at))
+SELECT origin, destination, min(observed_at) AS started_at, max(observed_at) AS ended_at,
+    count(*) AS readings, first(observed_at ORDER BY v DESC, observed_at) AS peak_at,
+    max(v) AS peak_mins, avg(v - typical) AS mean_delay_mins
+FROM numbered WHERE v >= 1.25 * typical GROUP BY origin, destination, breaks HAVING count(*) >= 3"""
