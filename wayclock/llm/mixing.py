@@ -1,8 +1,11 @@
 """Mixing sources to target weights, by repeating and thinning their documents.
 
 Sizes are summed per source, and a source's rate is its target over its size. Each document is
-emitted floor(rate) times, and once more if a hash of it falls below the rate's fraction. A source
-thus meets its target in expectation, and no document depends on another or on the partitioning.
+emitted floor(rate) times, and once more if a seeded hash of it falls below the rate's fraction.
+
+That meets a target only in expectation, and a source with few or very uneven documents can miss it
+by far. So several seeds are tried, in one aggregation, and each source takes the one that comes
+closest (Morgan and Rubin, 2012). No result depends on the partitioning.
 """
 
 from collections.abc import Sequence
@@ -23,12 +26,14 @@ class Mix:
     Null is a source like any other. Repeated sources' weights add up, and a source without a
     finite, positive weight gets nothing. The budget is by default the size of all documents. No
     target exceeds `max_repeats` times its source's size; the excess is shared among the others.
+    If `attempts` is 1, only one seed is tried, and documents are drawn independently.
     """
 
     weights: DataFrame
     budget: int | None = None
     max_repeats: int = 3
     seed: int = 0
+    attempts: int = 32
 
 
 def word_count(text: Column | str) -> Column:
@@ -67,39 +72,57 @@ def _document_size(size: Column | None) -> Column:
     return word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
 
 
+def _copies(rate: Column, attempt: Column, mix: Mix) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), attempt, "doc_id"), 11) / 2.0**53
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
+def _closest_attempts(sizes: DataFrame, rates: DataFrame, mix: Mix) -> DataFrame:
+    def miss(attempt: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), F.lit(attempt), mix))
+        return F.abs(taken - F.max("target"))
+
+    misses = F.array(*map(miss, range(mix.attempts))).alias("misses")
+    tried = attach(sizes, rates, ["source"], "doc_id").groupBy("source").agg(misses)
+    return tried.selectExpr("source", "int(array_position(misses, array_min(misses)) - 1) attempt")
+
+
 def source_rates(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFrame:
-    """Each `source` with its `source_size`, `target` and `rate`. An empty source's rate is 0.
+    """Each `source` with its `source_size`, `target`, `rate`, and the `attempt` that it takes.
 
-    `size` measures a document, by default in words. A null or negative size counts as 0.
+    `size` measures a document, by default in words. A null or negative size counts as 0, and a
+    source of size 0 has rate 0.
     """
-    sizes = docs.select("source", _document_size(size).alias("source_size"))
-    weights = mix.weights.selectExpr("source", "double(weight) AS weight")
+    sizes = docs.select("doc_id", "source", _document_size(size).alias("size"))
+    sizes = materialize(sizes, "sizes")
+    weights = mix.weights.selectExpr("source", "0 AS size", "double(weight) AS weight")
     weights = weights.where("weight > 0 AND weight < double('inf')")
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("source_size", "weight"))
-    sources = sizes.unionByName(weights, allowMissingColumns=True).groupBy("source").agg(*totals)
+    sources = weights.union(sizes.selectExpr("source", "size", "0")).groupBy("source")
+    sources = sources.agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
     sources = materialize(sources, "sources")
+
     share = _size_per_weight(sources, mix) * F.col("weight")
     target = F.least(share, mix.max_repeats * F.col("source_size"))
     rate = F.zeroifnull(F.try_divide(target, "source_size"))
-    return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    rates = sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
+    attempts = _closest_attempts(sizes, rates, mix)
+    return materialize(attach(rates, attempts, ["source"], "source"), "rates")
 
 
 def _with_plan(docs: DataFrame, mix: Mix, size: Column | None, name: str) -> DataFrame:
     """Add the struct `name`: the row of `source_rates`, and the document's number of `copies`."""
-    rates = source_rates(docs, mix, size)
-    rates = rates.select("source", F.struct("source_size", "target", "rate").alias(name))
+    rates = source_rates(docs, mix, size).select("source", F.struct("*").alias(name))
+    plan = F.col(name)
+    copies = _copies(plan["rate"], plan["attempt"], mix)
     docs = attach(docs, rates, ["source"], "doc_id")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id"), 11) / 2.0**53
-    rate = F.col(name)["rate"]
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
-    return docs.withColumn(name, F.col(name).withField("copies", copies.cast("int")))
+    return docs.withColumn(name, plan.withField("copies", copies))
 
 
 def plan_mix(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFrame:
-    """Add each document's `size` and `copies`, and its source's row of `source_rates`.
+    """Add each document's `size` and `copies`, and its `source_size`, `target` and `rate`.
 
-    The draw depends on the seed and `doc_id` alone, so reruns agree, and rows that share an id or
-    lack one share their draw. Empty texts have size 0 and are drawn like any others.
+    The draw is a hash of `doc_id`, so reruns agree, and the rows of a source that share an id or
+    lack one share their draw. Null and empty texts have size 0 and are drawn like any others.
     """
     name = free_name(docs, "plan")
     plan = {field: F.col(name)[field] for field in ("source_size", "target", "rate", "copies")}
