@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import lowest_reachable
+from tests.llm.support import lowest_reachable, plan_of
 from tests.support import session_settings, table_of
 from wayclock.llm.components import Forest, find_roots
 from wayclock.llm.joins import attach
@@ -44,3 +44,10 @@ def test_a_hot_key_is_spread_over_tasks_without_adaptive_execution(spark):
         assert dict(joined.groupBy("name").count().collect()) == {"hot": 3000, "one": 1, None: 5999}
     assert joined.columns == ["id", "key", "_key", "name"]
     assert max(count for _, count in per_task) < 1000
+
+
+def test_a_broadcast_lookup_is_not_multiplied_by_salts(spark):
+    rows = spark.range(9000).selectExpr("id", "id % 2 AS key")
+    lookup = table_of(spark, [(1, "odd")], "key bigint, name string")
+    plan = plan_of(attach(rows, lookup, ["key"], "id"))
+    assert "BroadcastHashJoin" in plan and "Generate" not in plan

@@ -51,7 +51,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         if not progress.get["moved"]:
             return links.selectExpr("high AS node", "low AS root")
         parents = parent_steps.advance(links.groupBy("high").agg(F.min("low").alias("parent")))
-        hot = HotKeys.of(links.selectExpr("explode(array(high, low)) AS node"), ["node"])
+        hot = HotKeys(links.selectExpr("explode(array(high, low)) AS node"), ["node"])
         links = attach(links, parents, ["high"], "low", hot=hot)
         links = attach(links, parents.toDF("low", "above_low"), ["low"], "high", hot=hot)
         lifted = links.selectExpr(

@@ -142,7 +142,7 @@ def _task_sized_pairs(
         pairs = materialize(pairs.where("size > 1"), "node-pairs")
         small, large = pairs.where(f"size <= {task_leaves}"), pairs.where(f"size > {task_leaves}")
         leaves = leaves.withColumn("prefix", _prefix(depth))
-        hot = HotKeys.of(leaves, at)
+        hot = HotKeys(leaves, at)
         small = small.select("rotation", F.lit(depth).alias("depth"), "left", "right", sides)
         yield attach(leaves, small, at, "node", "inner", hot).drop("prefix")
         if large.isEmpty():

@@ -1,18 +1,19 @@
 """Equi-joins in which one key may hold a large share of the rows."""
 
 import functools
+import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The sample only decides which keys are salted, never a result.
 SAMPLED_SHARE = 0.02
 LEAST_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
+# Salts are hashed to shuffle partitions, which evens out if each gets several.
+SALTS_PER_PARTITION = 16
 
 
 def free_name(rows: DataFrame, name: str) -> str:
@@ -23,20 +24,38 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's most frequent keys, and over how many salts each is spread."""
+    """A table's most frequent keys. They are looked for once, and only if a join needs them."""
 
-    hashes: tuple[int, ...]
-    salts: int
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        counts = rows.sample(fraction=SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    @functools.cached_property
+    def _salts_by_hash(self) -> dict[int, int]:
+        sample = self._rows.sample(fraction=SAMPLED_SHARE, seed=0)
+        counts = sample.select(F.xxhash64(*self._keys).alias("hash")).rollup("hash").count()
         frequent = counts.where(F.col("count") >= LEAST_SAMPLED_ROWS).orderBy(F.desc("count"))
-        found = dict(frequent.take(MAX_HOT_KEYS))
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(found), min(4 * partitions, max(found.values(), default=1)))
+        found = dict(frequent.take(MAX_HOT_KEYS + 1))
+        total = found.pop(None, 0)
+        partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_row = SALTS_PER_PARTITION * partitions / max(total, 1)
+        return {key: math.ceil(rows * per_row) for key, rows in found.items() if rows * per_row > 1}
+
+    def exist(self) -> bool:
+        return bool(self._salts_by_hash)
+
+    def salts(self, columns: Sequence[str]) -> Column:
+        """Over how many salts the key in `columns` is spread: in proportion to its rows, or 1."""
+        key = f"xxhash64({', '.join(columns)})"
+        hashes = ", ".join(f"{value}L" for value in self._salts_by_hash)
+        entries = ", ".join(f"{value}L, {salts}" for value, salts in self._salts_by_hash.items())
+        return F.expr(f"if({key} IN ({hashes}), map({entries})[{key}], 1)")
+
+
+def _is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def attach(
@@ -49,24 +68,21 @@ def attach(
 ) -> DataFrame:
     """Join `lookup`, which has few rows per key, to `rows`. Null keys match each other.
 
-    The rows of a hot key are salted by a hash of the column `spread_by`, and its lookup rows are
-    copied to each salt. Spark broadcasts `lookup` instead if its size is known to be small. The
-    other columns of `lookup` replace those of the same name. `how` is left, inner, semi or anti.
+    A small `lookup` is broadcast. Otherwise the rows of a hot key are salted by a hash of the
+    column `spread_by`, and its lookup rows are copied to each salt. The other columns of `lookup`
+    replace those of the same name. `how` is left, inner, semi or anti.
     """
-    hot = hot or HotKeys.of(rows, keys)
+    hot = hot or HotKeys(rows, keys)
     names = {key: free_name(rows, key) for key in keys}
     rows = rows.drop(*(column for column in lookup.columns if column not in keys))
     lookup = lookup.withColumnsRenamed(names)
     working = list(names.values())
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
-    if hot.hashes:
-        hashes = ", ".join(f"{value}L" for value in hot.hashes)
-
-        def salts(columns: Sequence[str]):
-            return F.expr(f"if(xxhash64({', '.join(columns)}) IN ({hashes}), {hot.salts}, 1)")
-
+    if _is_broadcastable(lookup):
+        lookup = F.broadcast(lookup)
+    elif hot.exist():
         salt = free_name(rows, "salt")
-        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts(working) - 1)))
-        matches.append(F.pmod(F.hash(spread_by), salts(keys)) == F.col(salt))
+        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.salts(working) - 1)))
+        matches.append(F.pmod(F.hash(spread_by), hot.salts(keys)) == F.col(salt))
         working.append(salt)
     return rows.join(lookup, functools.reduce(operator.and_, matches), how).drop(*working)

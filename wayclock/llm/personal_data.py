@@ -161,7 +161,7 @@ def _risky_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame
         (terms, "term", "entity"),
         (stems, "stem", "entity"),
     ):
-        counted = attach(counted, counts, [key], other, "inner", HotKeys.of(pairs, [key]))
+        counted = attach(counted, counts, [key], other, "inner", HotKeys(pairs, [key]))
 
     total = docs.count()
     information = F.log(total / F.col("n_entity"))
@@ -185,7 +185,7 @@ def _term_spans(texts: DataFrame, risky: DataFrame) -> DataFrame:
     found = texts.select("digest", F.inline(locate(F.col("text"), TERM)))
     found = found.withColumn("term", F.lower("value")).drop("value")
     terms = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)))
-    found = attach(found, risky, ["term"], "start", "inner", HotKeys.of(terms, ["col"]))
+    found = attach(found, risky, ["term"], "start", "inner", HotKeys(terms, ["col"]))
     spans = F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"), "replacement"))
     return found.groupBy("digest").agg(spans.alias("spans"))
 
@@ -206,7 +206,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     term_spans = materialize(term_spans.toDF(digest, terms), "term-spans")
 
     docs = docs.withColumn(digest, _digest("text"))
-    hot = HotKeys.of(docs, [digest])
+    hot = HotKeys(docs, [digest])
     docs = docs.withColumn(entities, find_entities(F.col("text")))
     clean = docs.where(F.size(entities) == 0).withColumn("spans", F.array().cast(SPANS))
     exposed = attach(docs.where(F.size(entities) > 0), term_spans, [digest], "doc_id", hot=hot)
