@@ -49,7 +49,7 @@ def entities_of(spark, texts) -> list[list[tuple]]:
 def corpus() -> list[str]:
     """Thrice an address beside two rare names; beside it, copies of one text, and clean texts."""
     exposed = [f"😀 {prose(n, 2)} Ask Zyxelda Marwick at zm@example.com today" for n in range(3)]
-    copies = ["Quillon uses 192.0.2.1"] * 5
+    copies = ["Quillon at 192.0.2.1"] * 5
     clean = [f"ask at the market today {prose(n, 2)}" for n in range(10, 98)]
     return [*exposed, "Marwick", *copies, *clean, None, "", "zm@example.com"]
 
@@ -81,7 +81,7 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(spa
     # Of 100 documents, 4 have the address. Three of the four with "marwick" have both.
     disclosure = math.log((3 / 4) / (4 / 100)) / -math.log(4 / 100)
     assert_same_rows(
-        risky_terms(documents(spark, corpus())),
+        risky_terms(documents(spark, corpus()), Policy(min_texts=3)),
         [
             {"term": "zyxelda", "disclosure": 1.0, "replacement": "[REMOVED]"},
             {"term": "marwick", "disclosure": disclosure, "replacement": "mar…"},
@@ -90,7 +90,7 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(spa
 
 
 def test_only_whole_terms_within_the_context_count(spark):
-    policy = Policy(context_chars=len("xelda Marwick at "))
+    policy = Policy(context_chars=len("xelda Marwick at "), min_texts=3)
     assert [row.term for row in risky_terms(documents(spark, corpus()), policy).collect()] == [
         "marwick"
     ]
@@ -99,10 +99,10 @@ def test_only_whole_terms_within_the_context_count(spark):
 def test_entities_and_risky_terms_are_replaced_and_clean_texts_left_alone(spark):
     texts = corpus()
     found = sorted(rows_of(sanitise(documents(spark, texts))), key=lambda row: row["doc_id"])
-    assert found[0]["text"] == f"😀 {prose(0, 2)} Ask [REMOVED] mar… at [EMAIL] today"
+    assert found[0]["text"] == "😀 [REMOVED] [REMOVED] Ask [REMOVED] mar… at [EMAIL] today"
     replaced = [(span["kind"], texts[0][span["start"] : span["end"]]) for span in found[0]["spans"]]
-    assert replaced == [("term", "Zyxelda"), ("term", "Marwick"), ("email", "zm@example.com")]
-    rest = ["Marwick", *["Quillon uses [IP]"] * 5, *texts[9:-1], "[EMAIL]"]
+    assert replaced[2:] == [("term", "Zyxelda"), ("term", "Marwick"), ("email", "zm@example.com")]
+    rest = ["Marwick", *["[REMOVED] at [IP]"] * 5, *texts[9:-1], "[EMAIL]"]
     assert [row["text"] for row in found[3:]] == rest
 
 

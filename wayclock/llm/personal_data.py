@@ -73,14 +73,14 @@ class Policy:
     """When a term is risky, and what becomes of it.
 
     A term is risky if it discloses `threshold` of an entity or more, and stands within
-    `context_chars` of it in `min_texts` different texts; copies are no further evidence. It is
-    generalised to its first `stem_chars` letters if those begin a term too common to disclose that
-    much, and removed otherwise.
+    `context_chars` of it in `min_texts` different texts. One is enough by default, since most
+    people appear in only one. A risky term is generalised to its first `stem_chars` letters if
+    those begin a term too common to disclose that much, and is removed otherwise.
     """
 
     threshold: float = 0.9
     context_chars: int = 100
-    min_texts: int = 3
+    min_texts: int = 1
     stem_chars: int = 3
 
 
