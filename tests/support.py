@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.awkward import SCHEMAS
 from wayclock.operators.ordered import MIN_SEGMENT_ROWS_SETTING
 from wayclock.operators.samples import BLOCK_SAMPLES_SETTING
 from wayclock.sources.folders import NewFolder
@@ -53,8 +52,8 @@ def compute_ahead(request, compute) -> dict[str, Future]:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(database.sql(sql))
 
 

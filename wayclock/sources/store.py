@@ -139,20 +139,20 @@ class Store(BatchFolder):
         return self.append(rows)
 
 
-def with_new_seq(rows: DataFrame, stored: DataFrame, *scope: str) -> DataFrame:
-    """The rows whose `seq` is null, or is in no stored row with the same values of `scope`.
+def with_new_key(rows: DataFrame, stored: DataFrame, key: str, *scope: str) -> DataFrame:
+    """The rows whose number `key` is null, or is in no stored row with the same `scope` columns.
 
-    Numbers mostly rise, so stored rows below the lowest new one are not looked at.
+    Keys mostly rise, so stored rows below the lowest new key are not looked at.
     """
-    (lowest,) = rows.agg(F.min("seq")).first()
-    recent = stored.where(F.col("seq") >= F.lit(lowest))
-    return rows.join(recent, [*scope, "seq"], "anti").select(rows.columns)
+    (lowest,) = rows.agg(F.min(key)).first()
+    recent = stored.where(F.col(key) >= F.lit(lowest))
+    return rows.join(recent, [*scope, key], "anti").select(rows.columns)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, *scope: str) -> DataFrame:
     """The rows that `stored` lacks: by `seq`, or for those without one, by value and number."""
     unnumbered = stored.where("seq IS NULL").select(rows.columns)
-    numbered = with_new_seq(rows.where("seq IS NOT NULL"), stored, *scope)
+    numbered = with_new_key(rows.where("seq IS NOT NULL"), stored, "seq", *scope)
     return numbered.union(rows.where("seq IS NULL").exceptAll(unnumbered))
 
 

@@ -11,7 +11,7 @@ from wayclock.operators.scalers import out_of_range, trained_ranges
 from wayclock.runtime import cached, materialize
 from wayclock.schemas import ANSWERS, CATALOG
 from wayclock.sources.formats import Parquet
-from wayclock.sources.store import Store
+from wayclock.sources.store import Store, with_new_key
 from wayclock.streaming.runner import StreamRun
 
 
@@ -41,7 +41,7 @@ def answer_stream(
     log = answer_log(requests.sparkSession, log_folder)
 
     def answer(batch: DataFrame, _label: str) -> None:
-        with cached(log.unseen(parse_requests(batch), "request_id")) as new:
+        with cached(with_new_key(parse_requests(batch), log.read(), "request_id")) as new:
             log.append(look_up_answers(new, forecasts))
 
     return run.start(requests, answer)
