@@ -4,8 +4,6 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -62,12 +60,5 @@ def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
     return {node: min(group) for node, group in groups.items()}
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "benchmark", "conversations"):
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        return pa.table(database.sql(sql))
-
-
 def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()

@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, column_of, documents, lower_ascii, prose, run_sql
-from tests.support import assert_same_rows, assert_same_table, rows_of, table_of
+from tests.llm.support import ODD_TEXTS, column_of, documents, lower_ascii, prose
+from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql, table_of
 from wayclock.llm import queries, queries_sql
 from wayclock.llm.decontamination import (
     Criteria,
