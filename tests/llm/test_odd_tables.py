@@ -65,8 +65,8 @@ OPERATORS = {
     "count_tokens": (count_tokens, "n_tokens n_crossing n_outside section_tokens"),
     "format_conversations": (chat.format_conversations, "n_parts n_messages loss_spans"),
 }
-WITHOUT_PYTHON = {"plan_mix", "sanitise", "judge_urls", "format_conversations"}
-IN_ONE_PASS = {"find_secrets", "mask_secrets", "score_quality", "find_contamination", "count_tokens"}
+WITHOUT_PYTHON = "plan_mix sanitise judge_urls format_conversations".split()
+IN_ONE_PASS = "find_secrets mask_secrets score_quality find_contamination count_tokens".split()
 
 
 @pytest.fixture(scope="module")

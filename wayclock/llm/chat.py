@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wayclock.llm.joins import attach
 from wayclock.llm.spans import excerpts, let, offsets_of, span
 from wayclock.operators.ranking import number_rows, total_before
+from wayclock.runtime import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1000
@@ -44,8 +45,10 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         return turns.withColumns(whole)
     long = total_before(long, ["conv_id"], F.col("count"), "earlier")
     marked = attach(turns, long, ["conv_id"], "turn")
-    # Only identical rows are told apart by this, so that a heap of them is split too.
+    # This tells identical rows apart, so that a heap of them is split too. Writing it out keeps it
+    # the same for a retried task.
     cut = marked.where("count IS NOT NULL").withColumn("twin", F.monotonically_increasing_id())
+    cut = materialize(cut, "long-conversations")
     cut = number_rows(cut, ["conv_id", *_ORDER, "twin"], "place", start=0).selectExpr(
         *turns.columns,
         f"(place - earlier) div {turns_per_part} AS part",
