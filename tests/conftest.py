@@ -15,9 +15,14 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never pay back the optimising compiler or large memory pages.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
+        ),
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Otherwise each stream's copy of the session compiles and starts its Python workers anew.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The tables hold times that this zone skips, so any zone shift shows up.
