@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import lowest_reachable, plan_of
 from tests.support import session_settings, table_of
-from wayclock.llm.components import Forest, find_roots
+from wayclock.llm import joins
+from wayclock.llm.components import Forest, find_roots, keep_first_of_groups
 from wayclock.llm.joins import attach
 
 
@@ -51,3 +52,13 @@ def test_a_broadcast_lookup_is_not_multiplied_by_salts(spark):
     lookup = table_of(spark, [(1, "odd")], "key bigint, name string")
     plan = plan_of(attach(rows, lookup, ["key"], "id"))
     assert "BroadcastHashJoin" in plan and "Generate" not in plan
+
+
+@pytest.mark.parametrize(("filter_words", "most_suspects"), [(2**22, 1100), (1, 10_000)])
+def test_dropping_is_exact_however_full_the_filter(spark, monkeypatch, filter_words, most_suspects):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", filter_words)
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS id", "'a' AS text", "id % 10 > 0 kept")
+    suspects = rows.where(joins.might_be_in(rows.where("NOT kept"), "id"))
+    assert 1000 <= suspects.count() <= most_suspects
+    remaining = keep_first_of_groups(rows, rows, "id", "text")
+    assert remaining.groupBy("kept").count().collect() == [(True, 9000)]

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wayclock.llm.joins import HotKeys, attach
+from wayclock.llm.joins import HotKeys, attach, might_be_in
 from wayclock.runtime import RollingCheckpoint, materialize
 
 
@@ -74,8 +74,13 @@ def keep_first_of_groups(rows: DataFrame, groups: DataFrame, key: str, content:
     """The `rows` whose id, in the column `key`, is `kept` in `groups`.
 
     Rows that share an id, or lack one, stay or go together. Of those that also have the same
-    `content`, one stays.
+    `content`, one stays. Only the rows that a Bloom filter cannot clear are joined, so the bulk of
+    the contents is not shuffled.
     """
-    kept = materialize(groups.where("kept").groupBy(key).count(), "kept")
-    rows = attach(rows, kept.select(key), [key], content, "semi")
-    return rows if kept.where("count > 1").isEmpty() else rows.dropDuplicates([key, content])
+    ids = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(ids.where("NOT kept OR rows > 1"), "affected")
+    is_suspect, dropped = might_be_in(affected, key), affected.where("NOT kept").select(key)
+    cleared = attach(rows.where(is_suspect), dropped, [key], content, "anti", HotKeys(rows, [key]))
+    if not affected.where("kept").isEmpty():
+        cleared = cleared.dropDuplicates([key, content])
+    return rows.where(~is_suspect).union(cleared)
