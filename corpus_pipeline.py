@@ -16,24 +16,36 @@ from wayclock.llm.secret_scan import mask_secrets
 from wayclock.llm.simhash import drop_similar_texts
 from wayclock.runtime import RollingCheckpoint
 
+# A batch of texts is held several times over outside the heap, by the JVM and by Python.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the classifier, learnt from their labels, scores below 0.7."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_model(docs, folder))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the lowest `doc_id` of each group whose SimHash fingerprints link within four bits."""
+    _use_small_batches(spark)
     return drop_similar_texts(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents of which a twentieth or more quotes the benchmark."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask the secrets in each text, and count `n_chars` anew. No document is dropped."""
+    _use_small_batches(spark)
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
