@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wayclock.llm.joins import attach
 from wayclock.llm.spans import let
-from wayclock.operators.ranking import first_rows
 from wayclock.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -81,8 +80,10 @@ class Mining:
     """Which combinations of tokens become rules.
 
     At least `min_confidence` of the labelled URLs with a combination must be blocked, and those
-    must be `min_support` of all labelled URLs and `min_urls` in number. A URL with n frequent
-    tokens has 2^n frequent combinations, so each is mined by its `max_tokens` most telling ones.
+    must be `min_support` of all labelled URLs and `min_urls` in number.
+
+    A URL with n frequent tokens has 2^n combinations, so FP-growth takes its `max_tokens` most
+    telling ones, and a pruned search adds what that leaves out. The rules do not depend on it.
     """
 
     min_support: float = 0.01
@@ -91,26 +92,6 @@ class Mining:
     max_tokens: int = 12
 
 
-def _frequent_combinations(examples: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """The sorted `tokens` that `least` blocked URLs share, and the rarest of them as `token`."""
-    held = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
-    counts = F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
-    frequent = held.groupBy("token").agg(*counts).where(F.col("n_blocked") >= least)
-    frequent = materialize(frequent, "url-tokens")
-    held = attach(held.where("blocked"), frequent, ["token"], "url", "inner")
-    telling = [F.expr("n_urls / n_blocked"), "token"]
-    baskets = first_rows(held, ["url"], telling, mining.max_tokens).groupBy("url")
-    baskets = materialize(baskets.agg(F.collect_list("token").alias("items")), "baskets")
-
-    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # FP-growth rounds its share up to a count. Half a URL less keeps that count at `least`.
-    share = (least - 0.5) / max(baskets.count(), least)
-    mined = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    postings = mined.selectExpr("sort_array(items) AS tokens", "explode(items) AS token")
-    rarest = F.min(F.struct("n_urls", "token"))["token"].alias("token")
-    return postings.join(frequent, "token").groupBy("tokens").agg(rarest)
-
-
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each URL with each rule whose `tokens` it holds. A rule is indexed under its `token`."""
     held = urls.withColumn("token", F.explode("url_tokens"))
@@ -118,8 +99,99 @@ def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return found.where(F.forall("tokens", lambda token: F.array_contains("url_tokens", token)))
 
 
+def _counts() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_urls")
+
+
+class _Miner:
+    """Finds rules in `examples`: distinct URLs with their `url_tokens` and the label `blocked`.
+
+    A *combination* has sorted `tokens`, the rarest of them as `token`, `n_blocked` and `n_urls`.
+    It is frequent if `least` blocked URLs hold it.
+    """
+
+    def __init__(self, examples: DataFrame, mining: Mining):
+        self.examples, self.mining = examples, mining
+        self.n_blocked, self.n_urls = examples.agg(*_counts()).first()
+        self.least = max(mining.min_urls, math.ceil(mining.min_support * self.n_urls), 1)
+        self.is_frequent = F.col("n_blocked") >= self.least
+        self.is_confident = F.col("n_blocked") / F.col("n_urls") >= mining.min_confidence
+        self.held = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
+        tokens = self.held.groupBy("token").agg(*_counts()).where(self.is_frequent)
+        self.tokens = materialize(tokens, "url-tokens")
+
+    def rules(self) -> DataFrame:
+        """The frequent, confident combinations that hold no other such one."""
+        baskets = materialize(self._baskets(self.held.where("blocked")), "baskets")
+        mined = materialize(self._indexed(self._fp_growth(baskets)), "combinations")
+        counted = _matches(self.examples, mined).groupBy("tokens", "token").agg(*_counts())
+        counted = materialize(counted, "counted")
+        if not baskets.where(F.size("url_tokens") > self.mining.max_tokens).isEmpty():
+            counted = self._completed(counted)
+        rules = materialize(self._pruned(counted.where(self.is_confident), counted), "url-rules")
+        as_urls = rules.selectExpr("tokens AS url", "tokens AS url_tokens")
+        redundant = _matches(as_urls, rules).where("tokens != url").selectExpr("url AS tokens")
+        return rules.join(redundant, "tokens", "anti")
+
+    def _baskets(self, held: DataFrame) -> DataFrame:
+        """URLs with only their frequent `url_tokens`, the most telling first."""
+        held = attach(held, self.tokens, ["token"], "url", "inner")
+        ranked = F.sort_array(F.collect_list(F.struct(F.expr("n_urls / n_blocked"), "token")))
+        return held.groupBy("url", "blocked").agg(ranked["token"].alias("url_tokens"))
+
+    def _fp_growth(self, baskets: DataFrame) -> DataFrame:
+        partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # FP-growth rounds its share up to a count. Half a URL less keeps that count at `least`.
+        share = (self.least - 0.5) / max(baskets.count(), self.least)
+        items = baskets.select(F.slice("url_tokens", 1, self.mining.max_tokens).alias("items"))
+        model = FPGrowth(minSupport=share, numPartitions=partitions).fit(items)
+        return model.freqItemsets.selectExpr("sort_array(items) AS tokens")
+
+    def _indexed(self, combinations: DataFrame) -> DataFrame:
+        """Add the rarest of the `tokens`, as `token`."""
+        postings = combinations.withColumn("token", F.explode("tokens"))
+        rarities = self.tokens.selectExpr("token", "n_urls AS with_token")
+        postings = attach(postings, rarities, ["token"], "tokens", "inner")
+        rarest = F.min(F.struct("with_token", "token"))["token"].alias("token")
+        return postings.groupBy(combinations.columns).agg(rarest)
+
+    def _pruned(self, combinations: DataFrame, known: DataFrame) -> DataFrame:
+        """Drop those that, less one token, are confident already or fit no more allowed URLs.
+
+        No smallest rule can hold such a combination.
+        """
+        allowed = F.col("n_urls") - F.col("n_blocked")
+        shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+        children = combinations.select("tokens", allowed.alias("allowed"), shorter.alias("parent"))
+        parents = known.select("tokens", allowed, self.is_confident)
+        parents = parents.toDF("parent", "parent_allowed", "parent_confident")
+        idle = attach(children, parents, ["parent"], "tokens", "inner")
+        idle = idle.where("parent_confident OR parent_allowed = allowed").select("tokens")
+        return combinations.join(idle, "tokens", "anti")
+
+    def _completed(self, known: DataFrame) -> DataFrame:
+        """Add the combinations that a smallest rule may hold, and that FP-growth did not see.
+
+        Each grows out of the one that lacks its last token (Agrawal and Srikant, 1994).
+        """
+        baskets = materialize(self._baskets(self.held), "all-baskets")
+        singles = self.tokens.withColumn("tokens", F.array("token"))
+        known = newest = known.where(F.size("tokens") > 1).unionByName(singles)
+        excludes_some = F.col("n_urls") - F.col("n_blocked") < self.n_urls - self.n_blocked
+        later = F.filter("url_tokens", lambda token: token > F.array_max("tokens"))
+        while not newest.isEmpty():
+            stems = self._pruned(newest.where(~self.is_confident & excludes_some), known)
+            found = _matches(baskets, materialize(stems.select("tokens", "token"), "stems"))
+            longer = found.select("blocked", "tokens", F.explode(later).alias("last"))
+            longer = longer.groupBy(F.array_append("tokens", F.col("last")).alias("tokens"))
+            longer = longer.agg(*_counts()).where(self.is_frequent).join(known, "tokens", "anti")
+            newest = materialize(self._indexed(materialize(longer, "longer")), "counted")
+            known = known.unionByName(newest)
+        return known
+
+
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """From URLs with a `verdict`, the smallest combinations of `tokens` that predict a block.
+    """From URLs with a `verdict`, all the smallest combinations of `tokens` that predict a block.
 
     Each comes with its `support` and `confidence`, counted over all tokens of all labelled URLs,
     and the `token` that it is indexed under. A URL counts once, as blocked if any of its labels
@@ -128,20 +200,9 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     labelled = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     examples = labelled.groupBy("url").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocked"))
     examples = materialize(examples.withColumn("url_tokens", tokens_of("url")), "labelled-urls")
-    total = examples.count()
-    least = max(mining.min_urls, math.ceil(mining.min_support * total), 1)
-
-    candidates = materialize(_frequent_combinations(examples, least, mining), "combinations")
-    counts = F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n_urls")
-    rules = _matches(examples, candidates).groupBy("tokens", "token").agg(*counts)
-    shares = f"n_blocked / {max(total, 1)} AS support", "n_blocked / n_urls AS confidence"
-    rules = rules.selectExpr("tokens", "token", *shares)
-    rules = materialize(rules.where(F.col("confidence") >= mining.min_confidence), "url-rules")
-
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    redundant = rules.select("tokens", shorter.alias("shorter"))
-    redundant = redundant.join(rules.selectExpr("tokens AS shorter"), "shorter", "semi")
-    return materialize(rules.join(redundant, "tokens", "anti"), "block-rules")
+    miner = _Miner(examples, mining)
+    shares = f"n_blocked / {max(miner.n_urls, 1)} AS support", "n_blocked / n_urls AS confidence"
+    return materialize(miner.rules().selectExpr("tokens", "token", *shares), "block-rules")
 
 
 def judge_urls(pages: DataFrame, rule_list: DataFrame, block_rules: DataFrame) -> DataFrame:
