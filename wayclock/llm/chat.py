@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from wayclock.llm.joins import attach
 from wayclock.llm.spans import excerpts, let, offsets_of, span
-from wayclock.operators.ranking import number_rows, total_before
+from wayclock.operators.ranking import total_before
 from wayclock.runtime import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1000
+# A turn counts once more for each so many bytes, which bounds the size of a part as well.
+BYTES_PER_TURN = 8192
 
 _OPENER, _ESCAPED_OPENER, _ESCAPED_NEWLINE = "<|", "<|\\", "<|n"
 _ORDER = ("unnumbered", "turn", "role", "text")
@@ -40,7 +42,10 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     The turns of long conversations are numbered by a range sort, so that no task holds them all.
     """
     whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
-    long = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    size = "bigint(octet_length(role)) + octet_length(text)"
+    weight = f"least(1 + ({size}) div {BYTES_PER_TURN}, {turns_per_part})"
+    long = turns.groupBy("conv_id").agg(F.expr(f"sum({weight}) AS count"))
+    long = long.where(F.col("count") > turns_per_part)
     if long.isEmpty():
         return turns.withColumns(whole)
     long = total_before(long, ["conv_id"], F.col("count"), "earlier")
@@ -49,9 +54,9 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     # the same for a retried task.
     cut = marked.where("count IS NOT NULL").withColumn("twin", F.monotonically_increasing_id())
     cut = materialize(cut, "long-conversations")
-    cut = number_rows(cut, ["conv_id", *_ORDER, "twin"], "place", start=0).selectExpr(
+    cut = total_before(cut, ["conv_id", *_ORDER, "twin"], F.expr(weight), "place").selectExpr(
         *turns.columns,
-        f"(place - earlier) div {turns_per_part} AS part",
+        f"(place - earlier + {weight} - 1) div {turns_per_part} AS part",
         f"(count - 1) div {turns_per_part} + 1 AS n_parts",
     )
     return marked.where("count IS NULL").select(turns.columns).withColumns(whole).unionByName(cut)
@@ -108,7 +113,8 @@ def format_conversations(
 
     Returns `conv_id`, `part`, `n_parts`, `n_messages`, `text`, and `loss_spans`: where the texts
     of `trained_role` lie, without any marker. A conversation of over `turns_per_part` turns comes
-    in several parts, numbered from 0, each of them a well-formed chat.
+    in several parts, numbered from 0, each of them a well-formed chat. A long turn counts as
+    several, by `BYTES_PER_TURN`, but is never cut.
 
     Turns are ordered by `turn`, null last, and then by role and text. A null role or text is
     empty, repeated rows all stay, and rows without a `conv_id` form one conversation.
