@@ -111,6 +111,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a training text, with the spans that the loss covers."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format `turns`, and digest the turns and the trained text that are read back from the result.
 
