@@ -5,6 +5,9 @@ holds the tables `documents`, `labels` and `benchmark`. What becomes of nulls, e
 repeated rows is as each operator says; an empty table stays empty, and further columns are kept.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from wayclock.llm.quality import drop_low_quality
 from wayclock.llm.queries import quality_model, read_table, standard_mix
 from wayclock.llm.secret_scan import mask_secrets
 from wayclock.llm.simhash import drop_similar_texts
-from wayclock.runtime import RollingCheckpoint
+from wayclock.runtime import RollingCheckpoint, build_session, scratch_scope
 
 # A batch of texts is held several times over outside the heap, by the JVM and by Python.
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -69,3 +72,18 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written.advance(stage(spark, docs, folder))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training mix of a corpus folder as a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    with scratch_scope():
+        run(spark, options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
