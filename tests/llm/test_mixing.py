@@ -85,3 +85,9 @@ def test_the_report_matches_plain_resharing(spark, sample_folder):
         assert row["target"] == pytest.approx(targets[row["source"]])
         assert abs(row["copies"] - row["target"] / row["source_size"]) < 1
         assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
+
+
+def test_documents_without_ids_are_not_all_taken_or_left_together(spark):
+    docs = spark.range(1000).selectExpr("bigint(NULL) doc_id", "'web' source", "string(id) text")
+    weights = spark.sql("SELECT 'web' AS source, 1 AS weight")
+    assert 390 <= mix_sources(docs, Mix(weights, budget=400)).count() <= 410

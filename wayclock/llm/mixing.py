@@ -72,14 +72,22 @@ def _document_size(size: Column | None) -> Column:
     return word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
 
 
-def _copies(rate: Column, attempt: Column, mix: Mix) -> Column:
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), attempt, "doc_id"), 11) / 2.0**53
+def _stand_in(docs: DataFrame, size: Column | None) -> Column:
+    """What tells apart the rows that lack an id. It is null for all others."""
+    content = "text" if "text" in docs.columns else _document_size(size)
+    return F.when(F.isnull("doc_id"), F.xxhash64(content))
+
+
+def _copies(rate: Column, attempt: Column, stand_in: Column, mix: Mix) -> Column:
+    hashed = F.xxhash64(F.lit(mix.seed), attempt, "doc_id", stand_in)
+    draw = F.shiftrightunsigned(hashed, 11) / 2.0**53
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
 def _closest_attempts(sizes: DataFrame, rates: DataFrame, mix: Mix) -> DataFrame:
     def miss(attempt: int) -> Column:
-        taken = F.sum(F.col("size") * _copies(F.col("rate"), F.lit(attempt), mix))
+        copies = _copies(F.col("rate"), F.lit(attempt), F.col("stand_in"), mix)
+        taken = F.sum(F.col("size") * copies)
         return F.abs(taken - F.max("target"))
 
     misses = F.array(*map(miss, range(mix.attempts))).alias("misses")
@@ -93,8 +101,8 @@ def source_rates(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataF
     `size` measures a document, by default in words. A null or negative size counts as 0, and a
     source of size 0 has rate 0.
     """
-    sizes = docs.select("doc_id", "source", _document_size(size).alias("size"))
-    sizes = materialize(sizes, "sizes")
+    sizes = docs.select("doc_id", "source", _stand_in(docs, size), _document_size(size))
+    sizes = materialize(sizes.toDF("doc_id", "source", "stand_in", "size"), "sizes")
     weights = mix.weights.selectExpr("source", "0 AS size", "double(weight) AS weight")
     weights = weights.where("weight > 0 AND weight < double('inf')")
     sources = weights.union(sizes.selectExpr("source", "size", "0")).groupBy("source")
@@ -113,7 +121,7 @@ def _with_plan(docs: DataFrame, mix: Mix, size: Column | None, name: str) -> Dat
     """Add the struct `name`: the row of `source_rates`, and the document's number of `copies`."""
     rates = source_rates(docs, mix, size).select("source", F.struct("*").alias(name))
     plan = F.col(name)
-    copies = _copies(plan["rate"], plan["attempt"], mix)
+    copies = _copies(plan["rate"], plan["attempt"], _stand_in(docs, size), mix)
     docs = attach(docs, rates, ["source"], "doc_id")
     return docs.withColumn(name, plan.withField("copies", copies))
 
@@ -121,8 +129,9 @@ def _with_plan(docs: DataFrame, mix: Mix, size: Column | None, name: str) -> Dat
 def plan_mix(docs: DataFrame, mix: Mix, size: Column | None = None) -> DataFrame:
     """Add each document's `size` and `copies`, and its `source_size`, `target` and `rate`.
 
-    The draw is a hash of `doc_id`, so reruns agree, and the rows of a source that share an id or
-    lack one share their draw. Null and empty texts have size 0 and are drawn like any others.
+    The draw is a hash of `doc_id`, so reruns agree, and the rows of a source that share an id
+    share their draw. A row without an id is drawn by its `text`, or by its size if `docs` has no
+    such column. Null and empty texts have size 0 and are drawn like any others.
     """
     name = free_name(docs, "plan")
     plan = {field: F.col(name)[field] for field in ("source_size", "target", "rate", "copies")}
