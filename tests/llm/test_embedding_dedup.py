@@ -52,6 +52,13 @@ def test_copies_of_one_very_long_vector_link_without_widening_the_search(spark):
     assert found == [(0, 1, 0), (1, 1, 1), (2, 1, 1), (3, 1, 0)]
 
 
+def test_vectors_that_share_an_id_or_lack_one_are_judged_one_by_one(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [0.0, 1.0])]
+    rows += [(None, [0.0, 2.0]), (None, [-1.0, 0.0]), (None, [-1.0, 0.0])]
+    kept = map(tuple, drop_similar_vectors(table_of(spark, rows, EMBEDDINGS)).collect())
+    assert sorted(kept, key=repr) == [rows[0], rows[2], rows[4]]
+
+
 def test_unrelated_vectors_are_ruled_out_by_their_leading_dimensions():
     vectors = pa.array(np.random.default_rng(0).normal(size=(100, 64)).tolist())
     comparison = _Comparison(vectors, _Search(np.eye(64), (36, 50), 0.9))

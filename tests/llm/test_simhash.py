@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -77,6 +78,15 @@ def test_the_lowest_id_of_each_group_stays(spark):
     ]
 
 
+def test_rows_that_share_an_id_or_lack_one_are_judged_one_by_one(spark):
+    first, second, third, fourth = (prose(n, 50) for n in range(4))
+    rows = [(1, first), (2, first.upper()), (2, second), (2, second.upper())]
+    rows += [(None, first), (None, third), (None, third.upper()), (None, fourth), (None, fourth)]
+    kept = drop_similar_texts(table_of(spark, rows, DOCUMENTS)).collect()
+    expected = [(first, 1), (second, 2), (third, None), (fourth, None)]
+    assert Counter((text.lower(), doc_id) for doc_id, text in kept) == Counter(expected)
+
+
 def test_the_report_matches_brute_force(spark, sample_folder):
     docs = sample_rows(sample_folder, "documents")
     ids = np.array([doc["doc_id"] for doc in docs])

@@ -1,10 +1,13 @@
 """Groups of near duplicates: the connected components of the links between them."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wayclock.llm.joins import HotKeys, attach, might_be_in
+from wayclock.llm.bloom import might_be_in
+from wayclock.llm.joins import HotKeys, attach, free_name
 from wayclock.runtime import RollingCheckpoint, materialize
 
 
@@ -70,17 +73,25 @@ def name_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return attach(rooted, names, ["root"], "node").drop("root", "first_id")
 
 
-def keep_first_of_groups(rows: DataFrame, groups: DataFrame, key: str, content: str) -> DataFrame:
-    """The `rows` whose id, in the column `key`, is `kept` in `groups`.
+def keep_first_of_groups(
+    rows: DataFrame, group: Callable[[DataFrame], DataFrame], key: str, content: str
+) -> DataFrame:
+    """The `rows` that `group` marks as `kept`, given their ids in `key` and their `content`.
 
-    Rows that share an id, or lack one, stay or go together. Of those that also have the same
-    `content`, one stays. Only the rows that a Bloom filter cannot clear are joined, so the bulk of
-    the contents is not shuffled.
+    The ids that `group` sees sort null last and end in a hash of the content, which tells apart
+    the rows that share an id or lack one. A repeated row stays once. Only the rows that a Bloom
+    filter cannot clear are joined, so the bulk of the contents is not shuffled.
     """
-    ids = groups.groupBy(key).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    name = free_name(rows, "identity")
+    identity = F.struct(F.isnull(key).alias("missing"), key, F.xxhash64(content).alias("hash"))
+    groups = group(rows.withColumn(key, identity)).groupBy(F.col(key).alias(name))
+    ids = groups.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(ids.where("NOT kept OR rows > 1"), "affected")
-    is_suspect, dropped = might_be_in(affected, key), affected.where("NOT kept").select(key)
-    cleared = attach(rows.where(is_suspect), dropped, [key], content, "anti", HotKeys(rows, [key]))
-    if not affected.where("kept").isEmpty():
-        cleared = cleared.dropDuplicates([key, content])
+
+    is_suspect = might_be_in(affected.select(f"{name}.{key}"), key)
+    suspects = rows.where(is_suspect).withColumn(name, identity)
+    # Merging repeated rows first leaves no hot key for the join.
+    if not affected.where("rows > 1").isEmpty():
+        suspects = suspects.dropDuplicates([name, content])
+    cleared = suspects.join(affected.where("NOT kept"), name, "anti").drop(name)
     return rows.where(~is_suspect).union(cleared)

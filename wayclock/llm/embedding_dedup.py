@@ -10,6 +10,7 @@ Identical vectors are merged beforehand, and a task returns counts and a spannin
 pairs. How many tiles meet depends on the data: if no axis stands out, nearly all do.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -216,9 +217,9 @@ def group_similar_vectors(
 
 
 def drop_similar_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The row with the lowest `vec_id` of each group, with its columns unchanged.
+    """One row of each group, that with the lowest `vec_id`, with its columns unchanged.
 
-    Rows that share an id, or lack one, stay or go together. A repeated row stays once.
+    A null id counts as the highest, and a hash of the vector breaks ties.
     """
-    groups = group_similar_vectors(embeddings, threshold)
-    return keep_first_of_groups(embeddings, groups, "vec_id", "embedding")
+    group = functools.partial(group_similar_vectors, threshold=threshold)
+    return keep_first_of_groups(embeddings, group, "vec_id", "embedding")

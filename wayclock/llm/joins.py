@@ -5,8 +5,6 @@ import math
 import operator
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +15,6 @@ MAX_HOT_KEYS = 1000
 # Salts are hashed to shuffle partitions, which evens out if each gets several.
 SALTS_PER_PARTITION = 16
 
-# A Bloom filter has 32 MiB at most. Below that, about one other key in 200 passes it.
-MAX_FILTER_WORDS = 2**22
-_KEYS_PER_WORD = _BITS_PER_KEY = 4
-
 
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that `rows` does not use."""
@@ -92,22 +86,3 @@ def attach(
         matches.append(F.pmod(F.hash(spread_by), hot.salts(keys)) == F.col(salt))
         working.append(salt)
     return rows.join(lookup, functools.reduce(operator.and_, matches), how).drop(*working)
-
-
-def might_be_in(table: DataFrame, key: str) -> Column:
-    """A Bloom filter on `key`: true for all its values in `table`, null too, and for a few others.
-
-    Its size is bounded, so for a very large table it is true more often, but never wrongly false.
-    """
-    size = min(table.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
-    place = F.pmod(F.xxhash64(key), size)
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {n}))" for n in range(_BITS_PER_KEY)))
-    filled = table.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-
-    @F.arrow_udf("bigint")
-    def filter_word(places: pa.Array) -> pa.Array:
-        return pa.array(words[places.to_numpy()])
-
-    return filter_word(place).bitwiseAND(bits) == bits

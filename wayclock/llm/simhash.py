@@ -5,6 +5,7 @@ group of copies counts as one row however large it is. `hamming_join` links the
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +80,9 @@ def group_similar_texts(
 def drop_similar_texts(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the lowest `doc_id` of each group, with its columns unchanged.
+    """One document of each group, that with the lowest `doc_id`, with its columns unchanged.
 
-    Rows that share an id, or lack one, stay or go together. A repeated row stays once.
+    A null id counts as the highest, and a hash of the text breaks ties.
     """
-    groups = group_similar_texts(docs, shingle_words, max_distance)
-    return keep_first_of_groups(docs, groups, "doc_id", "text")
+    group = partial(group_similar_texts, shingle_words=shingle_words, max_distance=max_distance)
+    return keep_first_of_groups(docs, group, "doc_id", "text")
