@@ -28,6 +28,8 @@ from wayclock.runtime import materialize
 
 THRESHOLD = 0.9
 TILE_VALUES = 2**21
+# Further dimensions are not rotated. They count towards every suffix norm, so results stay exact.
+MAX_AXES = 4096
 _BLOCK_ROWS = 512
 # Bounds are computed in single precision. This margin covers their rounding many times over.
 _SLACK = 1e-3
@@ -38,11 +40,9 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors padded with zeros, each scaled by a power of two so that squares cannot overflow."""
-    matrix = np.zeros((len(vectors), width))
-    filled = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy()
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length, each scaled by a power of two so that squares cannot overflow."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1], out=matrix)
 
 
@@ -50,6 +50,15 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _heads(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """The unit vectors of any lengths, cut or padded with zeros to `width` dimensions."""
+    heads, lengths = np.zeros((len(vectors), width)), vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = lengths == length
+        heads[alike, :length] = _unit_rows(_matrix(vectors.filter(alike)))[:, :width]
+    return heads
+
+
 @dataclass(frozen=True)
 class _Search:
     """The principal `axes`, as columns, and the numbers of them after which bounds are checked."""
@@ -64,13 +73,18 @@ class _Search:
         return math.sqrt(2 - 2 * self.threshold) + _SLACK
 
 
-def _fit_search(vectors: DataFrame, width: int, threshold: float) -> _Search:
-    """Find the axes from the second moments of all vectors. Centring would change cosines."""
+def _fit_search(vectors: DataFrame, threshold: float) -> _Search:
+    """Find the axes from the second moments of all vectors. Centring would change cosines.
+
+    There are as many as the commonest length, so that a few very long vectors cost little.
+    """
+    (width,) = vectors.agg(F.mode("length", deterministic=True)).first()
+    width = min(width or 1, MAX_AXES)
 
     def partial_moments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = np.zeros((width, width))
         for part in parts:
-            units = _unit_rows(_matrix(part["embedding"], width))
+            units = _heads(part["embedding"], width)
             moments += units.T @ units
         yield pa.record_batch({"axis": np.arange(width), "sums": list(moments)})
 
@@ -87,13 +101,13 @@ def _fit_search(vectors: DataFrame, width: int, threshold: float) -> _Search:
 
 
 class _Comparison:
-    """The vectors of two tiles, in their order along the first axis."""
+    """The equally long vectors of two tiles, in their order along the first axis."""
 
     def __init__(self, vectors: pa.ListArray, search: _Search):
-        self.search, self.lengths = search, vectors.value_lengths().to_numpy()
-        self.exact = _matrix(vectors, len(search.axes))
+        self.search, self.exact = search, _matrix(vectors)
         self.squares = np.einsum("ij,ij->i", self.exact, self.exact)
-        self.rotated = (_unit_rows(self.exact) @ search.axes).astype(np.float32)
+        head, tail = np.hsplit(_unit_rows(self.exact), [len(search.axes)])
+        self.rotated = np.hstack([head @ search.axes[: head.shape[1]], tail], dtype=np.float32)
         self.suffix = {n: np.linalg.norm(self.rotated[:, n:], axis=1) for n in search.stops}
 
     def links(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +130,7 @@ class _Comparison:
             partial = partial[open_rows][:, open_columns]
         norms = np.sqrt(np.outer(self.squares[rows], self.squares[columns]))
         linked = self.exact[rows] @ self.exact[columns].T / norms >= self.search.threshold
-        linked &= (rows[:, None] < columns) & (self.lengths[rows, None] == self.lengths[columns])
-        row, column = np.nonzero(linked)
+        row, column = np.nonzero(linked & (rows[:, None] < columns))
         return rows[row], columns[column]
 
 
@@ -142,39 +155,43 @@ def _compare_tiles(tiles: pa.Table, search: _Search) -> pa.Table:
 
 
 def _along_first_axis(vectors: DataFrame, search: _Search) -> DataFrame:
-    """Add each vector's `position` on the first axis, and its rank there as `node`."""
+    """Add each vector's `position` on the first axis, and its rank as `node`, shortest first."""
     width, axis = len(search.axes), search.axes[:, 0]
 
     @F.arrow_udf("double")
     def project(embeddings: pa.Array) -> pa.Array:
-        return pa.array(_unit_rows(_matrix(embeddings, width)) @ axis)
+        return pa.array(_heads(embeddings, width) @ axis)
 
     # Written out, because rounding depends on the batch and a retried task must sort alike.
     placed = materialize(vectors.withColumn("position", project("embedding")), "positions")
-    return number_rows(placed, ["position", "digest"], "node", start=0)
+    return number_rows(placed, ["length", "position", "digest"], "node", start=0)
 
 
 def _tile_pairs(tiled: DataFrame, reach: float) -> DataFrame:
-    """The pairs (`left`, `right`) of tiles within `reach` on the first axis, by a band join."""
-    extents = tiled.groupBy("tile").agg(F.min("position"), F.max("position") + reach)
-    bands = F.explode(F.sequence(F.floor(F.col("low") / reach), F.floor(F.col("high") / reach)))
-    left = extents.toDF("left", "low", "high").select("left", "high", bands.alias("band"))
-    right = extents.toDF("right", "low", "high").drop("high")
-    right = right.withColumn("band", F.floor(F.col("low") / reach))
-    return left.join(right, "band").where("left <= right AND low <= high").select("left", "right")
+    """Per `length`, the tiles (`left`, `right`) within `reach` on the first axis: a band join."""
+    extents = tiled.groupBy("length", "tile").agg(F.min("position"), F.max("position") + reach)
+    left, right = (extents.toDF("length", side, "low", "high") for side in ("left", "right"))
+    first_band, last_band = (F.floor(F.col(edge) / reach) for edge in ("low", "high"))
+    left = left.withColumn("band", F.explode(F.sequence(first_band, last_band))).drop("low")
+    pairs = left.join(right.withColumn("band", first_band).drop("high"), ["length", "band"])
+    return pairs.where("left <= right AND low <= high").select("length", "left", "right")
 
 
-def _link_vectors(distinct: DataFrame, width: int, threshold: float, tile_values: int) -> DataFrame:
+def _link_vectors(distinct: DataFrame, threshold: float, tile_values: int) -> DataFrame:
     """The `digest`, `n_links` and `component_id` of each distinct vector."""
-    search = _fit_search(distinct, width, threshold)
+    search = _fit_search(distinct, threshold)
     # Tiles are as large as memory allows, but enough of them meet to fill all partitions.
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile_rows = min(tile_values // width, distinct.count() // (math.isqrt(2 * partitions) + 1)) + 1
-    tiled = _along_first_axis(distinct, search).withColumn("tile", F.expr(f"node div {tile_rows}"))
+    filling = distinct.count() // (math.isqrt(2 * partitions) + 1)
+    fitting = f"{tile_values} div greatest(length, {len(search.axes)})"
+    tile = F.expr(f"node div (least({fitting}, {filling}) + 1)")
+    tiled = _along_first_axis(distinct, search).withColumn("tile", tile)
     sides = F.explode(F.array_distinct(F.array("left", "right")))
     pairs = materialize(_tile_pairs(tiled, search.reach).withColumn("tile", sides), "tile-pairs")
-    meetings = tiled.select("tile", "node", "copies", "embedding").join(pairs, "tile")
-    meetings = meetings.repartition(partitions, "left", "right").groupBy("left", "right")
+    members = tiled.select("length", "tile", "node", "copies", "embedding")
+    meeting = ["length", "left", "right"]
+    meetings = members.join(pairs, ["length", "tile"])
+    meetings = meetings.repartition(partitions, *meeting).groupBy(*meeting)
     links = meetings.applyInArrow(
         lambda tiles: _compare_tiles(tiles, search), "node bigint, other bigint, n_links bigint"
     )
@@ -204,13 +221,9 @@ def group_similar_vectors(
     rows = embeddings.select("vec_id", "embedding", digest.alias("digest"))
     totals = F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     distinct = rows.where(_is_usable(vector)).groupBy("digest", "embedding").agg(*totals)
-    distinct = materialize(distinct, "vectors")
-    # A stray vector of excessive length has no partner, and must not widen the search.
-    lengths = distinct.groupBy(F.size(vector).alias("length")).count().where("count > 1")
-    width = lengths.agg(F.max("length")).first()[0] or 1
-    nodes = _link_vectors(distinct.where(F.size(vector) <= width), width, threshold, tile_values)
-    strays = distinct.where(F.size(vector) > width).selectExpr("digest", "copies - 1", "first_id")
-    grouped = attach(rows.drop("embedding"), nodes.union(strays), ["digest"], "vec_id").selectExpr(
+    distinct = materialize(distinct.withColumn("length", F.size(vector)), "vectors")
+    nodes = _link_vectors(distinct, threshold, tile_values)
+    grouped = attach(rows.drop("embedding"), nodes, ["digest"], "vec_id").selectExpr(
         "vec_id", "zeroifnull(n_links) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )
     return grouped.withColumn("kept", F.expr("vec_id <=> component_id"))
