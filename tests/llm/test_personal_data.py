@@ -1,12 +1,15 @@
 import hashlib
+import itertools
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, column_of, documents, prose, sample_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 from wayclock.llm import queries
 from wayclock.llm.personal_data import Policy, find_entities, risky_terms, sanitise
 
@@ -89,11 +92,43 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(spa
     )
 
 
-def test_only_whole_terms_within_the_context_count(spark):
-    policy = Policy(context_chars=len("xelda Marwick at "), min_texts=3)
-    assert [row.term for row in risky_terms(documents(spark, corpus()), policy).collect()] == [
-        "marwick"
+def test_a_name_far_from_its_address_is_replaced(spark):
+    body = "see you at the market today " * 50
+    letters = [f"Zyxelda {body}zm@example.com", f"{body}Quillon 192.0.2.1"]
+    letters += [f"Quillon {body * n}192.0.2.1" for n in range(1, 10)]
+    found = column_of(sanitise(documents(spark, [*letters, *[body] * 89])), "text")
+    assert found[:2] == [f"[REMOVED] {body}[EMAIL]", f"{body}[REMOVED] [IP]"]
+    assert found[2:] == [*(f"[REMOVED] {body * n}[IP]" for n in range(1, 10)), *[body] * 89]
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(threshold=0.6, min_texts=2)])
+def test_risky_terms_match_a_count_of_all_pairs(spark, policy):
+    pick = random.Random(0)
+    words, addresses = prose(0, 400).split(), [f"192.0.2.{n}" for n in range(200)]
+    weights = [1 / rank for rank in range(1, 401)]
+    docs = [
+        (pick.sample(addresses, pick.randrange(4)), pick.choices(words, weights, k=12))
+        for _ in range(300)
     ]
+    # Copies, and a directory whose entities take several blocks.
+    docs += [*docs[:20], (addresses, words[200:])]
+    n_entity = Counter(entity for held, _ in docs for entity in held)
+    n_term = Counter(term for _, terms in docs for term in set(terms))
+    texts, shared = [", ".join(terms + held) for held, terms in docs], defaultdict(list)
+    for text, (held, terms) in zip(texts, docs):
+        for pair in itertools.product(held, set(terms)):
+            shared[pair].append(text)
+    expected = {}
+    for (entity, term), both in shared.items():
+        prior = n_entity[entity] / len(docs)
+        disclosure = math.log(len(both) / n_term[term] / prior) / -math.log(prior)
+        if disclosure >= policy.threshold and len(set(both)) >= policy.min_texts:
+            expected[term] = max(disclosure, expected.get(term, 0))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = risky_terms(documents(spark, texts), policy).collect()
+    assert 0 < len(expected) < len(n_term)
+    assert {row.term: row.disclosure for row in found} == pytest.approx(expected)
 
 
 def test_entities_and_risky_terms_are_replaced_and_clean_texts_left_alone(spark):

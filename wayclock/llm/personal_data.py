@@ -6,8 +6,9 @@ following Sánchez and Batet (2016), the corpus is asked how much a term t revea
 
     disclosure = PMI(c, t) / IC(c) = log(P(c | t) / P(c)) / -log P(c)
 
-This is 1 if every document with the term has it near the entity, and 0 if the two are independent.
-Probabilities are shares of all documents. A *term* is a run of letters, in lower case.
+This is 1 if every document with the term also has the entity, and 0 if the two are independent.
+Probabilities are shares of all documents, however far apart the two stand in one. A *term* is a run
+of letters, in lower case.
 """
 
 from collections.abc import Callable
@@ -18,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayclock.llm.joins import HotKeys, attach, free_name
-from wayclock.llm.spans import excerpts, let, locate, replace_spans, span
+from wayclock.llm.spans import let, locate, replace_spans, span
 from wayclock.runtime import materialize
 
 TERM = r"[\p{L}\p{M}]++"
 SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
+# A text's entities meet its terms in blocks of about so many, so that no task makes all its pairs.
+ENTITIES_PER_BLOCK = 64
 
 
 def _digits(value: Column) -> Column:
@@ -72,14 +75,13 @@ KINDS = (
 class Policy:
     """When a term is risky, and what becomes of it.
 
-    A term is risky if it discloses `threshold` of an entity or more, and stands within
-    `context_chars` of it in `min_texts` different texts. One is enough by default, since most
-    people appear in only one. A risky term is generalised to its first `stem_chars` letters if
-    those begin a term too common to disclose that much, and is removed otherwise.
+    A term is risky if it discloses `threshold` of an entity or more, and occurs with it in
+    `min_texts` different texts. One is enough by default, since most people appear in only one.
+    A risky term is generalised to its first `stem_chars` letters if those begin a term too common
+    to disclose that much, and is removed otherwise.
     """
 
     threshold: float = 0.9
-    context_chars: int = 100
     min_texts: int = 1
     stem_chars: int = 3
 
@@ -115,55 +117,68 @@ def _protected_texts(docs: DataFrame) -> DataFrame:
     texts = docs.where(F.size(find_entities(text)) > 0).groupBy("text").count()
     texts = texts.withColumn("entities", find_entities(text))
 
-    def mention(found: Column) -> Column:
+    def entity(found: Column) -> Column:
         is_number = found["kind"].isin("card", "phone")
         value = F.when(is_number, F.array_join(_digits(found["value"]), ""))
-        entity = F.xxhash64(found["kind"], F.coalesce(value, F.lower(found["value"])))
-        return span(found["start"], found["end"]).withField("entity", entity)
+        return F.xxhash64(found["kind"], F.coalesce(value, F.lower(found["value"])))
 
     blanked = replace_spans(text, F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
     return texts.select(
         _digest(text).alias("digest"),
         F.col("count").alias("copies"),
         blanked.alias("text"),
-        F.transform("entities", mention).alias("mentions"),
+        F.array_distinct(F.transform("entities", entity)).alias("entities"),
     )
 
 
-def _contexts(texts: DataFrame, chars: int) -> DataFrame:
-    """For each text and `entity`, each `term` that lies wholly within `chars` of a mention."""
-    # Padding puts one more character at each side of a context, which shows if a term is cut there.
-    padding = F.lit(" " * (chars + 1))
-    texts = texts.withColumn("text", F.concat(padding, "text", padding))
-    around = F.transform("mentions", lambda at: span(at["start"], at["end"] + 2 * (chars + 1)))
-    nearby = F.arrays_zip(F.col("mentions.entity"), excerpts(F.col("text"), around))
-    contexts = texts.select("digest", "copies", F.inline(nearby).alias("entity", "context"))
-    uncut = F.regexp_replace("context", rf"\A{TERM}|(?<![\p{{L}}\p{{M}}]){TERM}\z", "")
-    term = F.explode(_distinct_terms(uncut)).alias("term")
-    return contexts.select("digest", "copies", "entity", term).distinct()
+def _held_entities(texts: DataFrame) -> DataFrame:
+    """Each text's `digest` and `copies`, with each `entity` in it and its documents, `n_entity`.
+
+    Entities that occur in the very same texts are disclosed alike, so one stands for them all.
+    """
+    held = texts.select("digest", "copies", F.explode("entities").alias("entity"))
+    text_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("n_entity"), text_set.alias("set"))
+    entities = entities.groupBy("set", "n_entity").agg(F.min("entity").alias("entity")).drop("set")
+    return materialize(attach(held, entities, ["entity"], "digest", "inner"), "held-entities")
+
+
+def _co_occurrences(texts: DataFrame, terms: DataFrame, total: int, threshold: float) -> DataFrame:
+    """The documents, `n_both`, and different texts, `n_texts`, that hold an `entity` and a `term`.
+
+    As `n_both` is at most `n_entity`, a term in over `n_entity * (total / n_entity) ** (1 -
+    threshold)` documents cannot reach the threshold, and such pairs are never made.
+    """
+    n_entity = F.col("n_entity")
+    limit = F.ceil(n_entity * F.pow(total / n_entity, 1 - threshold)).alias("limit")
+    held = _held_entities(texts).where(n_entity < total).select("*", limit)
+    n_blocks = F.ceil(F.count("*") / ENTITIES_PER_BLOCK).alias("n_blocks")
+    per_text = held.groupBy("digest").agg(F.max("limit").alias("text_limit"), n_blocks)
+
+    term = F.explode(_distinct_terms(F.col("text"))).alias("term")
+    found = texts.join(per_text, "digest").select(*per_text.columns, term)
+    found = attach(found, terms, ["term"], "digest", "inner", HotKeys(texts.select(term), ["term"]))
+    found = found.where("n_term <= text_limit").selectExpr(
+        "digest", "term", "n_term", "explode(sequence(0L, n_blocks - 1)) AS block"
+    )
+    held = held.join(per_text, "digest").withColumn("block", F.pmod("entity", "n_blocks"))
+    # A broadcast would leave all blocks of a text in one task.
+    pairs = found.join(held.hint("merge"), ["digest", "block"]).where("n_term <= limit")
+    pairs = pairs.groupBy("entity", "n_entity", "term", "n_term")
+    return pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
 
 
 def _risky_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
     """Each risky `term`, with its highest `disclosure` and its `replacement`."""
-    pairs = _contexts(texts, policy.context_chars).groupBy("entity", "term")
-    pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    pairs = materialize(pairs.where(F.col("n_texts") >= policy.min_texts), "co-occurrences")
-    mentioned = texts.selectExpr("copies", "explode(array_distinct(mentions.entity)) AS entity")
-    entities = mentioned.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
+    total = docs.count()
     terms = docs.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
     terms = materialize(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
     stem = F.left("term", F.lit(policy.stem_chars)).alias("stem")
     stems = terms.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
+    pairs = _co_occurrences(texts, terms, total, policy.threshold)
+    pairs = materialize(pairs.where(F.col("n_texts") >= policy.min_texts), "co-occurrences")
+    counted = attach(pairs.select("*", stem), stems, ["stem"], "entity", "inner")
 
-    counted = pairs = pairs.select("*", stem)
-    for counts, key, other in (
-        (entities, "entity", "term"),
-        (terms, "term", "entity"),
-        (stems, "stem", "entity"),
-    ):
-        counted = attach(counted, counts, [key], other, "inner", HotKeys(pairs, [key]))
-
-    total = docs.count()
     information = F.log(total / F.col("n_entity"))
     given_term = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
     disclosure = 1 + F.try_divide(F.log(given_term), information)
