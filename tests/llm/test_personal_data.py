@@ -137,10 +137,22 @@ def test_entities_and_risky_terms_are_replaced_and_clean_texts_left_alone(spark)
     assert found[0]["text"] == "😀 [REMOVED] [REMOVED] Ask [REMOVED] mar… at [EMAIL] today"
     replaced = [(span["kind"], texts[0][span["start"] : span["end"]]) for span in found[0]["spans"]]
     assert replaced[2:] == [("term", "Zyxelda"), ("term", "Marwick"), ("email", "zm@example.com")]
-    rest = ["Marwick", *["[REMOVED] at [IP]"] * 5, *texts[9:-1], "[EMAIL]"]
+    rest = ["mar…", *["[REMOVED] at [IP]"] * 5, *texts[9:-1], "[EMAIL]"]
     assert [row["text"] for row in found[3:]] == rest
 
 
+def test_a_name_that_several_texts_tie_to_an_entity_is_replaced_without_it(spark):
+    exposed = [f"{verb} Zyxelda at zm@example.com" for verb in ("ask", "see", "meet")]
+    exposed += ["Quillon at 192.0.2.1"] * 5
+    alone = ["😀 ask ZYXELDA", "😀 ask ZYXELDA", "ask Quillon"]
+    docs = documents(spark, [*alone, *exposed, *["ask see meet at"] * 989])
+    found = sorted(rows_of(sanitise(docs)), key=lambda row: row["doc_id"])
+    name = {"start": 6, "end": 13, "kind": "term", "replacement": "[REMOVED]"}
+    expected = [*[("😀 ask [REMOVED]", [name])] * 2, ("ask Quillon", [])]
+    assert [(row["text"], row["spans"]) for row in found[:3]] == expected
+    assert [(row["text"], row["spans"]) for row in found[11:]] == [("ask see meet at", [])] * 989
+
+
 def test_the_report_matches_the_plain_patterns(spark, sample_folder):
     expected = []
     for doc in sample_rows(sample_folder, "documents"):

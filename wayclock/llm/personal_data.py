@@ -26,6 +26,8 @@ TERM = r"[\p{L}\p{M}]++"
 SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 # A text's entities meet its terms in blocks of about so many, so that no task makes all its pairs.
 ENTITIES_PER_BLOCK = 64
+# The most 64-bit words of a broadcast Bloom filter. A full one clears fewer rows, but loses none.
+FILTER_WORDS = 2**20
 
 
 def _digits(value: Column) -> Column:
@@ -79,11 +81,15 @@ class Policy:
     `min_texts` different texts. One is enough by default, since most people appear in only one.
     A risky term is generalised to its first `stem_chars` letters if those begin a term too common
     to disclose that much, and is removed otherwise.
+
+    In a text without an entity, a term is replaced only if it discloses an entity that it occurs
+    with in `min_texts_alone` different texts: any rare word may meet one once by chance.
     """
 
     threshold: float = 0.9
     min_texts: int = 1
     stem_chars: int = 3
+    min_texts_alone: int = 2
 
 
 def find_entities(text: Column) -> Column:
@@ -169,7 +175,7 @@ def _co_occurrences(texts: DataFrame, terms: DataFrame, total: int, threshold: f
 
 
 def _risky_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each risky `term`, with its highest `disclosure` and its `replacement`."""
+    """Each risky `term`, with its highest `disclosure` and `n_texts`, and its `replacement`."""
     total = docs.count()
     terms = docs.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
     terms = materialize(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
@@ -185,14 +191,47 @@ def _risky_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame
     # A stem discloses its own information at most, and is as common as any term that it begins.
     stem_is_safe = F.log(total / F.col("n_stem")) < policy.threshold * information
     risky = counted.where(disclosure >= policy.threshold).groupBy("term", "stem")
-    risky = risky.agg(F.max(disclosure).alias("disclosure"), F.every(stem_is_safe).alias("safe"))
+    risky = risky.agg(
+        F.max(disclosure).alias("disclosure"),
+        F.max("n_texts").alias("n_texts"),
+        F.every(stem_is_safe).alias("safe"),
+    )
     replacement = "if(safe AND stem != term, concat(stem, '…'), '[REMOVED]') AS replacement"
-    return materialize(risky.selectExpr("term", "disclosure", replacement), "risky-terms")
+    return materialize(
+        risky.selectExpr("term", "disclosure", "n_texts", replacement), "risky-terms"
+    )
 
 
 def risky_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For review: each `term` that `sanitise` replaces, its `disclosure` and its `replacement`."""
-    return _risky_terms(docs, materialize(_protected_texts(docs), "protected-texts"), policy)
+    texts = materialize(_protected_texts(docs), "protected-texts")
+    return _risky_terms(docs, texts, policy).drop("n_texts")
+
+
+def _screen(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add `name`: true if a row's `key` is in `table`, and for a few others. No row is shuffled.
+
+    The Bloom filter is joined as a table of words, so that executors need no Python to read it.
+    """
+    place, word = (free_name(rows, column) for column in ("place", "word"))
+    slot = F.pmod(F.xxhash64(key), FILTER_WORDS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {n}))" for n in range(4)))
+    words = table.groupBy(slot.alias(place)).agg(F.bit_or(bits).alias(word))
+    rows = rows.join(F.broadcast(words), slot == F.col(place), "left")
+    passes = F.col(word).isNotNull() & (F.col(word).bitwiseAND(bits) == bits)
+    return rows.withColumn(name, passes).drop(place, word)
+
+
+def _entity_free_texts(docs: DataFrame, risky: DataFrame) -> DataFrame:
+    """Each distinct `text` that has no entity and may hold a term of `risky`, and its `digest`."""
+    text = F.col("text")
+    texts = docs.select(_digest(text).alias("digest"), text)
+    found = texts.select("digest", F.explode(F.regexp_extract_all(text, F.lit(TERM), 0)))
+    found = found.select("digest", F.lower("col").alias("term"))
+    found = materialize(_screen(found, risky, "term", "passes").where("passes"), "suspect-terms")
+    found = attach(found, risky.select("term"), ["term"], "digest", "semi")
+    texts = _screen(texts, found, "digest", "passes").where("passes").drop("passes")
+    return materialize(texts.distinct(), "suspect-texts").where(F.size(find_entities(text)) == 0)
 
 
 def _term_spans(texts: DataFrame, risky: DataFrame) -> DataFrame:
@@ -211,27 +250,31 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a `start` and `end` in the text as it was, a `kind` of `KINDS` or `term`, and a
     `replacement`. Spans are sorted by start, and entities of different kinds may overlap.
 
-    A text without an entity is left as it is, null and empty ones too, and is never shuffled.
+    A text with nothing to replace is left as it is, null and empty ones too, and is shuffled only
+    if a Bloom filter cannot clear it. `Policy` says which terms go from texts without an entity.
     Repeated rows all count as documents, and each gets its own result. An entity that every
     document holds carries no information, so no term discloses it.
     """
     texts = materialize(_protected_texts(docs), "protected-texts")
-    term_spans = _term_spans(texts, _risky_terms(docs, texts, policy))
-    digest, entities, terms = (free_name(docs, name) for name in ("digest", "entities", "terms"))
+    risky = _risky_terms(docs, texts, policy)
+    telling = materialize(risky.where(F.col("n_texts") >= policy.min_texts_alone), "telling-terms")
+    alone = _term_spans(_entity_free_texts(docs, telling), telling)
+    digest, listed, terms = (free_name(docs, name) for name in ("digest", "listed", "terms"))
+    term_spans = _term_spans(texts, risky).union(alone)
     term_spans = materialize(term_spans.toDF(digest, terms), "term-spans")
 
     docs = docs.withColumn(digest, _digest("text"))
     hot = HotKeys(docs, [digest])
-    docs = docs.withColumn(entities, find_entities(F.col("text")))
-    clean = docs.where(F.size(entities) == 0).withColumn("spans", F.array().cast(SPANS))
-    exposed = attach(docs.where(F.size(entities) > 0), term_spans, [digest], "doc_id", hot=hot)
+    docs = _screen(docs, term_spans, digest, listed)
+    exposed = attach(docs.where(listed), term_spans, [digest], "doc_id", hot=hot)
+    docs = docs.where(~F.col(listed)).withColumn(terms, F.array().cast(SPANS)).union(exposed)
 
     def masked(found: Column) -> Column:
         mask = F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]"))
         place = span(found["start"], found["end"])
         return place.withField("kind", found["kind"]).withField("replacement", mask)
 
-    spans = F.concat(F.transform(entities, masked), F.ifnull(terms, F.array()))
-    exposed = exposed.withColumn("spans", F.array_sort(spans, lambda a, b: a["start"] - b["start"]))
+    spans = F.concat(F.transform(find_entities(F.col("text")), masked), F.ifnull(terms, F.array()))
+    docs = docs.withColumn("spans", F.array_sort(spans, lambda a, b: a["start"] - b["start"]))
     text = replace_spans(F.col("text"), F.col("spans"), lambda found, _: found["replacement"])
-    return clean.union(exposed.withColumn("text", text).drop(terms)).drop(digest, entities)
+    return docs.withColumn("text", text).drop(digest, listed, terms)
