@@ -26,6 +26,7 @@ BYTES_PER_TURN = 8192
 
 _OPENER, _ESCAPED_OPENER, _ESCAPED_NEWLINE = "<|", "<|\\", "<|n"
 _ORDER = ("unnumbered", "turn", "role", "text")
+_NEIGHBOURS = ("role_before", "role_after")
 
 
 def _escape(text: Column) -> Column:
@@ -36,12 +37,23 @@ def _unescape(text: Column) -> Column:
     return F.replace(text, F.lit(_ESCAPED_OPENER), F.lit(_OPENER))
 
 
+def _with_neighbours(turns: DataFrame) -> DataFrame:
+    """Add the roles of the turns that adjoin each turn's part: `role_before` and `role_after`."""
+    part, place = ["conv_id", "part"], F.struct("unnumbered", "turn", "role")
+    ends = turns.groupBy(*part).agg(F.min(place).alias("head"), F.max(place).alias("tail"))
+    passed_on = "stack(2, part + 1, tail.role, NULL, part - 1, NULL, head.role)"
+    roles = ends.selectExpr("conv_id", f"{passed_on} AS (part, role_before, role_after)")
+    roles = roles.groupBy(*part).agg(*(F.max(name).alias(name) for name in _NEIGHBOURS))
+    return attach(turns, materialize(roles, "neighbouring-roles"), part, "turn")
+
+
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each turn's `part` and its conversation's `n_parts`.
+    """Add each turn's `part`, the roles that adjoin that part, and its conversation's `n_parts`.
 
     The turns of long conversations are numbered by a range sort, so that no task holds them all.
     """
     whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    whole |= dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string"))
     size = "bigint(octet_length(role)) + octet_length(text)"
     weight = f"least(1 + ({size}) div {BYTES_PER_TURN}, {turns_per_part})"
     long = turns.groupBy("conv_id").agg(F.expr(f"sum({weight}) AS count"))
@@ -59,6 +71,7 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         f"(place - earlier + {weight} - 1) div {turns_per_part} AS part",
         f"(count - 1) div {turns_per_part} + 1 AS n_parts",
     )
+    cut = _with_neighbours(cut)
     return marked.where("count IS NULL").select(turns.columns).withColumns(whole).unionByName(cut)
 
 
@@ -77,16 +90,20 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
-    """For each turn of a message, the markers before and after it and its escaped text."""
+def _pieces(message: Column, trained_role: str, opens: Column, closes: Column) -> Column:
+    """For each turn of a message, the markers before and after it and its escaped text.
+
+    A message that runs through several parts `opens` only in the first and `closes` in the last.
+    """
     role = F.replace(_escape(message["role"]), F.lit("\n"), F.lit(_ESCAPED_NEWLINE))
     header = F.concat(F.lit(START), role, F.lit("\n"))
 
     def piece(text: Column, index: Column) -> Column:
+        is_last = index == F.size(message["texts"]) - 1
         return F.struct(
-            F.when(index == 0, header).otherwise(SEPARATOR).alias("before"),
+            F.when(opens & (index == 0), header).otherwise(SEPARATOR).alias("before"),
             _escape(text).alias("text"),
-            F.when(index == F.size(message["texts"]) - 1, END).otherwise("").alias("after"),
+            F.when(closes & is_last, END).otherwise("").alias("after"),
             (message["role"] == trained_role).alias("trained"),
         )
 
@@ -111,10 +128,13 @@ def format_conversations(
 ) -> DataFrame:
     """Format `turns` (`conv_id`, `turn`, `role`, `text`). Other columns are ignored.
 
-    Returns `conv_id`, `part`, `n_parts`, `n_messages`, `text`, and `loss_spans`: where the texts
-    of `trained_role` lie, without any marker. A conversation of over `turns_per_part` turns comes
-    in several parts, numbered from 0, each of them a well-formed chat. A long turn counts as
-    several, by `BYTES_PER_TURN`, but is never cut.
+    Returns `conv_id`, `part`, `n_parts`, `n_messages`, `text`, `loss_spans` and `continued_role`.
+    The spans say where the texts of `trained_role` lie, without any marker. A conversation of over
+    `turns_per_part` turns comes in several parts, numbered from 0, whose texts join to the uncut
+    text. A long turn counts as several, by `BYTES_PER_TURN`, but is never cut.
+
+    A message counts in the part where it starts. A part that starts within a message has that
+    message's role as its `continued_role`, which is null otherwise.
 
     Turns are ordered by `turn`, null last, and then by role and text. A null role or text is
     empty, repeated rows all stay, and rows without a `conv_id` form one conversation.
@@ -128,26 +148,47 @@ def format_conversations(
     )
     part = ["conv_id", "part", "n_parts"]
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
-    parts = _with_parts(turns, turns_per_part).groupBy(*part)
+    parts = _with_parts(turns, turns_per_part).groupBy(*part, *_NEIGHBOURS)
     parts = parts.agg(_merge_roles(in_order).alias("messages"))
-    pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, trained_role)))
-    parts = parts.select(*part, F.size("messages").alias("n_messages"), pieces.alias("pieces"))
-    text = F.array_join(F.transform("pieces", _written), "")
-    spans = _loss_spans(F.col("pieces"))
-    return parts.select(*part, "n_messages", text.alias("text"), spans.alias("loss_spans"))
+    count, roles = F.size("messages"), F.col("messages.role")
+    continued = F.col("role_before").eqNullSafe(F.element_at(roles, 1))
+    goes_on = F.col("role_after").eqNullSafe(F.element_at(roles, -1))
+
+    def pieces_of(message: Column, index: Column) -> Column:
+        opens, closes = (index > 0) | ~continued, (index < count - 1) | ~goes_on
+        return _pieces(message, trained_role, opens, closes)
+
+    parts = parts.select(
+        *part,
+        (count - continued.cast("int")).alias("n_messages"),
+        F.flatten(F.transform("messages", pieces_of)).alias("pieces"),
+        F.when(continued, F.col("role_before")).alias("continued_role"),
+    )
+    text = F.array_join(F.transform("pieces", _written), "").alias("text")
+    spans = _loss_spans(F.col("pieces")).alias("loss_spans")
+    return parts.select(*part, "n_messages", text, spans, "continued_role")
 
 
-def parse_turns(text: Column) -> Column:
-    """The `role` and `text` of each turn of a formatted chat."""
+def parse_turns(text: Column, continued_role: Column | None = None) -> Column:
+    """The `role` and `text` of each turn of a formatted chat, or of one of its parts.
 
-    def turns_of(message: Column) -> Column:
-        def with_halves(halves: Column) -> Column:
-            role = F.substr(halves[0], F.lit(len(START) + 1))
-            role = _unescape(F.replace(role, F.lit(_ESCAPED_NEWLINE), F.lit("\n"))).alias("role")
-            texts = F.split(halves[1], re.escape(SEPARATOR))
-            return F.transform(texts, lambda body: F.struct(role, _unescape(body).alias("text")))
+    Turns before a part's first header have the `continued_role`, or null if none is given.
+    """
+
+    def turns_with(role: Column, bodies: Column) -> Column:
+        role, texts = role.alias("role"), F.split(bodies, re.escape(SEPARATOR))
+        return F.transform(texts, lambda body: F.struct(role, _unescape(body).alias("text")))
 
-        return let(F.split(message, "\n", 2), with_halves)
+    def with_halves(halves: Column) -> Column:
+        role = F.substr(halves[0], F.lit(len(START) + 1))
+        role = _unescape(F.replace(role, F.lit(_ESCAPED_NEWLINE), F.lit("\n")))
+        return turns_with(role, halves[1])
+
+    def turns_of(message: Column) -> Column:
+        rest = F.substr(message, F.lit(len(SEPARATOR) + 1))
+        continued = turns_with(F.lit(continued_role).cast("string"), rest)
+        opened = let(F.split(message, "\n", 2), with_halves)
+        return F.when(message.startswith(SEPARATOR), continued).otherwise(opened)
 
     return F.flatten(F.transform(F.array_remove(F.split(text, re.escape(END)), ""), turns_of))
 

@@ -123,7 +123,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     for it. All other conversations are digested before that shuffle.
     """
     text = F.col("text")
-    parts = chat.format_conversations(turns).withColumn("parsed", chat.parse_turns(text))
+    parsed = chat.parse_turns(text, F.col("continued_role"))
+    parts = chat.format_conversations(turns).withColumn("parsed", parsed)
     lines = F.transform("parsed", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     trained = chat.masked_texts(text, F.col("loss_spans"))
     parts = parts.withColumns({"turns": F.array_join(lines, ""), "loss": F.array_join(trained, "")})
