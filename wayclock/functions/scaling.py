@@ -18,10 +18,19 @@ def feature_vector() -> Column:
     return F.array(*FEATURES)
 
 
+def _scaled(prefix: str) -> str:
+    scaled = (f"({prefix}{name} - mins[{i}]) / {_span(i)}" for i, name in enumerate(FEATURES))
+    return f"array({', '.join(scaled)})"
+
+
 def scaled_vector() -> Column:
     """A feature row's eight scaled features."""
-    scaled = (f"({name} - mins[{index}]) / {_span(index)}" for index, name in enumerate(FEATURES))
-    return F.expr(f"array({', '.join(scaled)})")
+    return F.expr(_scaled(""))
+
+
+def scaled_rows(rows: str) -> Column:
+    """An array of feature rows as their `observed_at` and their `scaled` vector."""
+    return F.expr(f"transform({rows}, r -> struct(r.observed_at, {_scaled('r.')} AS scaled))")
 
 
 def unscale_target(scaled: Column) -> Column:

@@ -11,9 +11,10 @@ feature row of the run once. A long route is simply many blocks, which spread ov
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayclock.functions.scaling import scaled_vector
+from wayclock.functions.scaling import scaled_rows
+from wayclock.operators.artifacts import NO_BROADCAST
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.schemas import ROUTE
+from wayclock.schemas import FEATURES, ROUTE
 
 INPUT_ROWS = 30
 HORIZON_ROWS = 3
@@ -51,7 +52,7 @@ def row_blocks(
         .groupBy(*ROUTE, F.expr(f"block * {size} AS first_idx"))
         .agg(F.min("segment").alias("segment"), packed.alias("rows"))
     )
-    return OrderedGroups(blocks, ROUTE, ["first_idx"], features.cuts)
+    return OrderedGroups(blocks, ROUTE, ["first_idx"], features.cuts, features.tasks)
 
 
 def sample_blocks(
@@ -98,9 +99,9 @@ def unpack_samples(blocks: DataFrame, *keep: str, **per_sample: Column) -> DataF
 
 def sequences(features: OrderedGroups, scalers: DataFrame, keep_last: bool = False) -> DataFrame:
     """Every sample written out: its scaled 30 x 8 input `x` and its scaled label `y`."""
-    bounded = features.join(scalers.select(*ROUTE, "mins", "maxs"))
-    scaled = scaled_vector().alias("scaled")
-    blocks = sample_blocks(bounded, "observed_at", scaled, keep_last=keep_last).rows
+    blocks = sample_blocks(features, "observed_at", *FEATURES, keep_last=keep_last)
+    blocks = blocks.join(scalers.select(*ROUTE, "mins", "maxs"), hint=NO_BROADCAST).rows
+    blocks = blocks.withColumn("rows", scaled_rows("rows")).drop("mins", "maxs")
     # Small blocks keep the 30 copies of each row from piling up in one array.
     blocks = split_blocks(blocks, 64).withColumn("vectors", F.col("rows.scaled"))
     inputs = F.expr(f"transform(sequence(1, samples), i -> slice(vectors, i, {INPUT_ROWS}))")

@@ -1,6 +1,7 @@
 """The Spark session, and scratch space for intermediate tables."""
 
 import functools
+import math
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Session setting for the rows of a large table that one task sorts, and its default.
+TASK_ROWS_SETTING = "spark.wayclock.taskRows"
+TASK_ROWS = 250_000
+# A table that fills no more tasks than this is left to Spark's own partitioning.
+FEW_TASKS = 2
+
 # The scratch folders made so far in the innermost `scratch_scope`, if there is one.
 _scoped_folders: ContextVar[list[NewFolder]] = ContextVar("scoped_folders")
 
@@ -35,6 +42,21 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, size: float, per_task: int | None = None) -> int | None:
+    """The tasks that a table of `size` needs, by default counted in rows. None if it is small."""
+    per_task = per_task or int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    needed, slots = math.ceil(size / per_task), task_slots(spark)
+    return math.ceil(needed / slots) * slots if needed > FEW_TASKS else None
+
+
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle `rows` by `keys` into a `task_count` of partitions, for windows and joins to use.
+
+    Spark sizes partitions by compressed bytes, which understate sorted rows many times over.
+    """
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
