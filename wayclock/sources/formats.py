@@ -25,6 +25,9 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": True, "nullValue": "\uffff\ufffe"}
 
+# A Parquet row group is read by one task, however well it compresses.
+ROW_GROUP_ROWS = 250_000
+
 # A row of weights is over half a megabyte. Readers decode a row group at once, so those stay small.
 WEIGHTS_OPTIONS = {
     "parquet.block.size": 16 * 2**20,
@@ -44,7 +47,8 @@ CLEANED_FIELDS = (
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**WEIGHTS_OPTIONS) if "weights" in rows.columns else rows.write
+    writer = rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+    return writer.options(**WEIGHTS_OPTIONS) if "weights" in rows.columns else writer
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from wayclock.operators.features import time_order, to_feature_rows
 from wayclock.operators.incremental import route_tails, routes_reaching_back
 from wayclock.operators.ordered import OrderedGroups
 from wayclock.operators.routes import distinct_routes
-from wayclock.runtime import cached
+from wayclock.runtime import cached, dealt, materialize, task_count
 from wayclock.schemas import HISTORY, LAGS, ROUTE
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import StateStore, Store
@@ -29,20 +29,30 @@ class RouteTails:
         """Take in the `new` readings, once per `label`, and return their routes' feature rows."""
         if not self.in_use.find(label):
             self._merge(new, label)
-        rows = self.in_use.rows_of(distinct_routes(new))
+        rows = self._touched(new, label)
         # A route has few readings in use, so none needs to be cut.
         window = Window.partitionBy(*ROUTE).orderBy(*time_order(rows))
         lags = (F.lag("traffic_duration_mins", n + 1).over(window) for n in range(len(LAGS)))
         lagged = rows.withColumns(dict(zip(LAGS, lags)))
         return OrderedGroups.whole(to_feature_rows(lagged), ROUTE, time_order(rows))
 
+    def _touched(self, new: DataFrame, label: str) -> DataFrame:
+        """The readings in use of the routes of `new`. Unless it was folded, its batch has them."""
+        latest = self.in_use.batches()[-1:]
+        if not label or not latest or latest[0].label != label or latest[0].replaces:
+            return self.in_use.rows_of(distinct_routes(new))
+        rows = self.in_use.read_batches(latest).drop("batch_no")
+        return dealt(rows, task_count(new.sparkSession, latest[0].rows), *ROUTE)
+
     def _known(self, new: DataFrame, label: str) -> DataFrame:
         """The earlier readings that the `new` ones have to be merged with."""
-        known = self.in_use.rows_of(distinct_routes(new))
+        known = materialize(self.in_use.rows_of(distinct_routes(new)), "known")
         # A stopped attempt at this batch may have set some of its own readings aside already.
         earlier = [batch for batch in self.set_aside.batches() if batch.label != label]
-        late = routes_reaching_back(known, new)
-        if not earlier or late.isEmpty():
+        if not earlier:
+            return known
+        late = materialize(routes_reaching_back(known, new), "late")
+        if late.isEmpty():
             return known
         fetched = self.set_aside.read_batches(earlier).join(late, ROUTE, "left_semi")
         fetched = fetched.withColumn("set_aside", F.lit(True)).drop("batch_no")
