@@ -1,5 +1,7 @@
 """Scoring blocks of feature rows inside a task."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,3 +27,17 @@ def test_masks_of_constant_and_varying_features_keep_their_places(spark):
     inputs = [copy[first : first + 30] for copy in copies for first in (0, 1)]
     expected = [network_output(np.float64(WEIGHTS), 2, x) for x in inputs]
     np.testing.assert_allclose(block.select(masked).first()[0], expected, rtol=1e-10)
+
+
+def test_scoring_keeps_no_copy_of_a_batch():
+    series = np.random.default_rng(1).random(4096 * 8)
+    block = {"hidden_size": 2, "input_rows": None, "weights": WEIGHTS, "series": series}
+    block |= {"mins": np.zeros(8), "maxs": np.ones(8), "ends": np.arange(29, 4096, 256)}
+    blocks = [dict(block) for _ in range(800)]
+    tracemalloc.start()
+    try:
+        scoring._predict(blocks)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(blocks) * series.nbytes / 4

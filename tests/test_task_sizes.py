@@ -13,6 +13,8 @@ from tests.support import (
     small_pieces,
     table_of,
 )
+from wayclock.operators.backtest import backtest
+from wayclock.operators.features import build_features
 from wayclock.plans import features
 from wayclock.runtime import TASK_ROWS_SETTING, task_count
 from wayclock.schemas import HISTORY
@@ -57,3 +59,9 @@ def test_a_batch_is_refreshed_from_its_own_tails_alone(spark, tmp_path):
     recent = tails.advance(table_of(spark, rows[10:], HISTORY), "second").rows
     assert sorted(row["seq"] for row in rows_of(recent)) == list(range(3, 20))
     assert {"-second/" in name for name in recent.inputFiles()} == {True}
+
+
+def test_backtests_run_in_tasks_of_bounded_size(spark, snapshot, assert_spread):
+    forecasters = snapshot.artifacts.forecasters()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        assert_spread(lambda: backtest(build_features(snapshot.history), forecasters))

@@ -140,7 +140,6 @@ def _predict(blocks: list[dict]) -> list[np.ndarray]:
             results.append(np.empty(0))
             continue
         results.append(np.empty(len(block["ends"])))
-        block["scaled"] = scaled_series(block)
         size = lstm.unmasked_pass_samples(block["hidden_size"])
         for first in range(0, len(block["ends"]), size):
             ends, minutes = block["ends"][first : first + size], results[-1][first : first + size]
@@ -156,9 +155,16 @@ def _predict(blocks: list[dict]) -> list[np.ndarray]:
     return results
 
 
+def _inputs(block: dict, ends: np.ndarray, length: int) -> np.ndarray:
+    """Only the rows of one pass are scaled, so that no second copy of a batch builds up."""
+    first = max(ends.min() + 1 - length, 0)
+    scaled = scaled_series({**block, "series": _rows(block)[first : ends.max() + 1]})
+    return lstm.windows(scaled, ends - first, length)
+
+
 def _fill_in(pieces: tuple[tuple, ...], network: lstm.Network, length: int, width: int) -> None:
     weights = np.stack([block["weights"] for block, _, _ in pieces], dtype=np.float64)
-    x = [lstm.windows(block["scaled"], np.resize(ends, width), length) for block, ends, _ in pieces]
+    x = [_inputs(block, np.resize(ends, width), length) for block, ends, _ in pieces]
     outputs = network.load(weights).forward(np.dstack(x)).reshape(-1, width)
     for (block, ends, minutes), scaled in zip(pieces, outputs):
         minutes[:] = scaled[: len(ends)] * _spans(block)[0] + block["mins"][0]
