@@ -13,6 +13,7 @@ from tests.support import (
     small_pieces,
     table_of,
 )
+from wayclock.operators import forecast
 from wayclock.operators.backtest import backtest
 from wayclock.operators.features import build_features
 from wayclock.plans import features
@@ -65,3 +66,18 @@ def test_backtests_run_in_tasks_of_bounded_size(spark, snapshot, assert_spread):
     forecasters = snapshot.artifacts.forecasters()
     with session_settings(spark, {"spark.sql.shuffle.partitions": 200}):
         assert_spread(lambda: backtest(build_features(snapshot.history), forecasters))
+
+
+def test_past_hourly_forecasts_are_made_in_tasks_of_bounded_size(spark, snapshot, capsys):
+    def versions():
+        inputs = build_features(snapshot.history), snapshot.artifacts.forecasters()
+        per_hour = forecast._hourly_versions(*inputs)
+        return per_hour.selectExpr(*forecast.ROUTE_HOUR, "inline(versions)")
+
+    expected = rows_of(versions())
+    with small_tasks(spark):
+        table = versions()
+        table.explain()
+        assert_same_rows(table, expected)
+    before_scoring = capsys.readouterr().out.split("ArrowEvalPython")[1].splitlines()
+    assert "REPARTITION_BY_NUM" in next(line for line in before_scoring if "Exchange" in line)

@@ -17,7 +17,7 @@ from wayclock.operators.backtest import backtest, error_margins
 from wayclock.operators.features import last_rows
 from wayclock.operators.matching import join_as_of, join_nearest
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.operators.ranking import first_rows
+from wayclock.operators.ranking import first_in_groups, first_rows
 from wayclock.operators.samples import (
     INPUT_ROWS,
     MIN_FEATURE_ROWS,
@@ -214,7 +214,7 @@ def _hourly_versions(features: OrderedGroups, forecasters: DataFrame) -> DataFra
         struct(input.hour AS hour, since AS since,
             (n + 1) * {length} - size(input.times) + row AS end))))"""
     return (
-        first_rows(features.rows, ROUTE_HOUR, features.order, INPUT_ROWS)
+        first_in_groups(features, ROUTE_HOUR, features.order, INPUT_ROWS)
         .groupBy(*ROUTE_HOUR)
         .agg(
             taken["observed_at"].alias("times"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.runtime import materialize
+from wayclock.runtime import dealt, materialize
 
 
 def first_rows(
@@ -26,6 +26,16 @@ def first_rows(
     return first.withColumnRenamed("_place", place) if place else first.drop("_place")
 
 
+def first_in_groups(
+    groups: OrderedGroups, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """`first_rows` by `keys` that include the groups' own, in the groups' number of tasks."""
+    rows = groups.rows
+    if groups.tasks and groups.cuts is not None:
+        rows = first_rows(rows, [*keys, "segment"], order, count)
+    return first_rows(dealt(rows, groups.tasks, *groups.keys), keys, order, count)
+
+
 def total_before(
     rows: DataFrame, order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
