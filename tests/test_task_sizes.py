@@ -13,7 +13,7 @@ from tests.support import (
     small_pieces,
     table_of,
 )
-from wayclock.operators import forecast
+from wayclock.operators import forecast, incremental
 from wayclock.operators.backtest import backtest
 from wayclock.operators.features import build_features
 from wayclock.plans import features
@@ -81,3 +81,13 @@ def test_past_hourly_forecasts_are_made_in_tasks_of_bounded_size(spark, snapshot
         assert_same_rows(table, expected)
     before_scoring = capsys.readouterr().out.split("ArrowEvalPython")[1].splitlines()
     assert "REPARTITION_BY_NUM" in next(line for line in before_scoring if "Exchange" in line)
+
+
+def test_the_filter_for_late_readings_is_short_and_loses_none(spark):
+    bounds = [(bucket, f"2024-01-{2 + bucket * 7 % 27:02} 10:00:00") for bucket in range(63)]
+    condition = incremental.recent_filter(bounds)
+    assert condition.count("observed_at") == incremental.MAX_FILTER_TERMS
+    needless = [(63, "2024-02-01 10:00:00"), (5, "2024-01-01 10:00:00")]
+    rows = table_of(spark, bounds + needless, "bucket int, time string")
+    kept = rows.selectExpr("*", "time::timestamp_ntz AS observed_at").where(condition)
+    assert sorted(kept.select("bucket", "time").collect()) == bounds

@@ -6,6 +6,10 @@ route whose new readings are in order needs only its last stored row, and a rout
 only the rows from the earliest of those on.
 """
 
+import math
+from itertools import batched
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from wayclock.runtime import materialize
 from wayclock.schemas import LAGS, ROUTE
 
 ROUTE_BUCKETS = 64
+# With a term for every bucket, a scan's filter takes many times as long as the reading itself.
+MAX_FILTER_TERMS = 4
 
 
 def route_bucket() -> Column:
@@ -28,6 +34,16 @@ def route_ends(lagged: DataFrame, version: str) -> DataFrame:
     return first_rows(lagged, ROUTE, [F.desc(key) for key in (*time_order(lagged), version)], 1)
 
 
+def recent_filter(bounds: list[tuple[int, str]]) -> str:
+    """A short SQL condition that holds at least for each given bucket from its given time on."""
+    groups = batched(sorted(bounds, key=itemgetter(1)), math.ceil(len(bounds) / MAX_FILTER_TERMS))
+    return " OR ".join(
+        f"bucket IN ({', '.join(str(bucket) for bucket, _ in group)}) "
+        f"AND observed_at >= TIMESTAMP_NTZ '{group[0][1]}'"
+        for group in groups
+    )
+
+
 def affected_suffixes(stored: DataFrame, ends: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of `stored`, or else of `ends`, that the `new` readings can change or depend on."""
     touched = new.groupBy(*ROUTE).agg(F.min("observed_at").alias("since")).join(ends, ROUTE)
@@ -37,8 +53,7 @@ def affected_suffixes(stored: DataFrame, ends: DataFrame, new: DataFrame) -> Dat
     if not bounds:
         return in_order
     # As literals, the bounds let the scan skip the other buckets and all that is older.
-    wanted = (f"bucket = {n} AND observed_at >= TIMESTAMP_NTZ '{since}'" for n, since in bounds)
-    recent = stored.where(" OR ".join(wanted))
+    recent = stored.where(recent_filter(bounds))
     recent = OrderedGroups.of(recent, ROUTE, time_order(stored)).join(late).rows
     return in_order.union(recent.where("observed_at >= since").select(stored.columns))
 

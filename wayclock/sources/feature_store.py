@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayclock.operators.features import readings, to_feature_rows, with_lags
 from wayclock.operators.incremental import affected_suffixes, relag, route_bucket, route_ends
-from wayclock.runtime import cached, materialize, scratch_scope
+from wayclock.runtime import cached, dealt, materialize, scratch_scope, task_count
 from wayclock.schemas import HISTORY, LAGGED, columns_of
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import Batch, BatchFolder, last_written
@@ -29,7 +29,10 @@ class FeatureStore(BatchFolder):
     """
 
     def _current_readings(self) -> DataFrame:
-        return last_written(self.scan(_LAGGED, self.live_batches(), "readings"), _IDENTITY)
+        batches = self.live_batches()
+        tasks = task_count(self.spark, sum(batch.rows for batch in batches))
+        versions = dealt(self.scan(_LAGGED, batches, "readings"), tasks, *_IDENTITY)
+        return last_written(versions, _IDENTITY)
 
     def read(self) -> DataFrame:
         """The current feature rows. They equal those built from the whole history at once."""
