@@ -91,3 +91,8 @@ def test_the_filter_for_late_readings_is_short_and_loses_none(spark):
     rows = table_of(spark, bounds + needless, "bucket int, time string")
     kept = rows.selectExpr("*", "time::timestamp_ntz AS observed_at").where(condition)
     assert sorted(kept.select("bucket", "time").collect()) == bounds
+
+
+def test_hourly_forecasts_are_made_in_tasks_of_bounded_size(snapshot, assert_spread):
+    forecasters = snapshot.artifacts.forecasters()
+    assert_spread(lambda: forecast.hourly_forecasts(build_features(snapshot.history), forecasters))

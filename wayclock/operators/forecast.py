@@ -17,7 +17,7 @@ from wayclock.operators.backtest import backtest, error_margins
 from wayclock.operators.features import last_rows
 from wayclock.operators.matching import join_as_of, join_nearest
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.operators.ranking import first_in_groups, first_rows
+from wayclock.operators.ranking import first_in_groups
 from wayclock.operators.samples import (
     INPUT_ROWS,
     MIN_FEATURE_ROWS,
@@ -38,7 +38,7 @@ NO_INPUT = {"real_rows": 0, "status": "not_enough_data"}
 def _hourly_inputs(features: OrderedGroups, vector: Column, padding: float) -> DataFrame:
     taken = F.sort_array(F.collect_list(F.struct(*features.order, vector.alias("vector"))))
     return (
-        first_rows(features.rows, ROUTE_HOUR, features.order, INPUT_ROWS)
+        first_in_groups(features, ROUTE_HOUR, features.order, INPUT_ROWS)
         .groupBy(*ROUTE_HOUR)
         .agg(
             F.expr("int(count(*)) AS real_rows"),
