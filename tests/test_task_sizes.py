@@ -19,6 +19,7 @@ from wayclock.operators.features import build_features
 from wayclock.plans import features
 from wayclock.runtime import TASK_ROWS_SETTING, task_count
 from wayclock.schemas import HISTORY
+from wayclock.sources import feature_store
 from wayclock.sources.formats import ROW_GROUP_ROWS, Parquet
 from wayclock.streaming.tails import RouteTails
 
@@ -96,3 +97,20 @@ def test_the_filter_for_late_readings_is_short_and_loses_none(spark):
 def test_hourly_forecasts_are_made_in_tasks_of_bounded_size(snapshot, assert_spread):
     forecasters = snapshot.artifacts.forecasters()
     assert_spread(lambda: forecast.hourly_forecasts(build_features(snapshot.history), forecasters))
+
+
+def test_a_merge_looks_for_route_ends_among_few_readings(spark, tmp_path, monkeypatch):
+    rows = [row for n in range(4) for row in polled(("Made up", str(n)), range(100), 100 * n)]
+    history, candidates = table_of(spark, rows, HISTORY), []
+
+    def counting(lagged, version):
+        candidates.append(lagged.count())
+        return incremental.route_ends(lagged, version)
+
+    monkeypatch.setattr(feature_store, "route_ends", counting)
+    store = feature_store.FeatureStore(spark, tmp_path)
+    with small_tasks(spark):
+        store.merge(history.where("seq % 100 < 70 AND seq != 50"), "history")
+        store.merge(history.where("seq % 100 >= 70 OR seq = 50"), "history")
+        assert_same_rows(store.read().drop("source"), build_features(history).rows.drop("segment"))
+    assert max(candidates) < len(rows) / 10

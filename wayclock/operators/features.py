@@ -36,10 +36,15 @@ def smoothed() -> Column:
     return F.expr("(traffic_duration_mins + lag_1 + lag_2) / 3")
 
 
-def with_lags(rows: DataFrame, order: list[str] | None = None) -> OrderedGroups:
-    """Group rows by route, in time order, and add the minutes of the three rows before each."""
+def with_lags(
+    rows: DataFrame, order: list[str] | None = None, **further: tuple[str, int]
+) -> OrderedGroups:
+    """Group rows by route, in time order, and add the minutes of the three rows before each.
+
+    `further` lags are given as a column and an offset.
+    """
     lags = {name: ("traffic_duration_mins", n) for n, name in enumerate(LAGS, start=1)}
-    return OrderedGroups.of(rows, ROUTE, order or time_order(rows), lags)
+    return OrderedGroups.of(rows, ROUTE, order or time_order(rows), lags | further)
 
 
 def lagged_observations(history: DataFrame) -> DataFrame:

@@ -29,6 +29,12 @@ def route_bucket() -> Column:
     return F.pmod(F.xxhash64(*ROUTE), ROUTE_BUCKETS).cast("int")
 
 
+def lagged_readings(rows: DataFrame) -> DataFrame:
+    """Readings with their lags. The few that `may_end` their route include its last one."""
+    lagged = with_lags(rows, next_at=("observed_at", -1)).rows
+    return lagged.selectExpr("* EXCEPT (next_at)", "ifnull(next_at = observed_at, true) AS may_end")
+
+
 def route_ends(lagged: DataFrame, version: str) -> DataFrame:
     """The highest `version` of each route's last reading."""
     return first_rows(lagged, ROUTE, [F.desc(key) for key in (*time_order(lagged), version)], 1)
@@ -74,9 +80,9 @@ def relag(suffixes: DataFrame, new: DataFrame) -> DataFrame:
     merged = known.unionByName(new, allowMissingColumns=True)
     merged = materialize(merged.unionByName(earlier, allowMissingColumns=True), "merged")
     return (
-        with_lags(merged)
-        .rows.where(F.isnotnull("observed_at") & ~F.struct(*LAGS).eqNullSafe(F.col("before")))
-        .selectExpr(*new.columns, *LAGS, "before.lag_3 IS NOT NULL AS had_lags")
+        lagged_readings(merged)
+        .where(F.isnotnull("observed_at") & ~F.struct(*LAGS).eqNullSafe(F.col("before")))
+        .selectExpr(*new.columns, *LAGS, "before.lag_3 IS NOT NULL AS had_lags", "may_end")
     )
 
 

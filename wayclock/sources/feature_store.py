@@ -3,15 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayclock.operators.features import readings, to_feature_rows, with_lags
-from wayclock.operators.incremental import affected_suffixes, relag, route_bucket, route_ends
+from wayclock.operators.features import readings, to_feature_rows
+from wayclock.operators.incremental import (
+    affected_suffixes,
+    lagged_readings,
+    relag,
+    route_bucket,
+    route_ends,
+)
 from wayclock.runtime import cached, dealt, materialize, scratch_scope, task_count
 from wayclock.schemas import HISTORY, LAGGED, columns_of
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import Batch, BatchFolder, last_written
 
 _IDENTITY = ["source", "seq"]
-_LAGGED = Parquet(f"source string, {LAGGED}, had_lags boolean, bucket int")
+_LAGGED = Parquet(f"source string, {LAGGED}, had_lags boolean, bucket int, may_end boolean")
+_BOOKKEEPING = ["batch_no", "had_lags", "bucket", "may_end"]
 
 # The numbers of live batches below which the store is never compacted, and beyond which always.
 MIN_BATCHES, MAX_BATCHES = 16, 1000
@@ -36,7 +43,7 @@ class FeatureStore(BatchFolder):
 
     def read(self) -> DataFrame:
         """The current feature rows. They equal those built from the whole history at once."""
-        return to_feature_rows(self._current_readings()).drop("batch_no", "had_lags", "bucket")
+        return to_feature_rows(self._current_readings()).drop(*_BOOKKEEPING)
 
     def compact(self) -> None:
         """Rewrite the many small batches of a long-running stream as one."""
@@ -65,17 +72,16 @@ class FeatureStore(BatchFolder):
             changed = changed.withColumn("bucket", route_bucket()).sortWithinPartitions(*_layout())
             batch.write(changed, _LAGGED, "readings")
             if batch.rows:
-                written = _LAGGED.read(self.spark.read, f"{batch.path}/readings")
+                written = _LAGGED.read(self.spark.read, f"{batch.path}/readings").where("may_end")
                 candidates = ends.unionByName(written.withColumn("batch_no", F.lit(batch.number)))
                 _LAGGED.write(route_ends(candidates, "batch_no"), f"{batch.path}/ends")
         written = self.scan(_LAGGED, [batch] if batch.rows else [], "readings")
-        return to_feature_rows(written).selectExpr(
-            "* EXCEPT (batch_no, had_lags, bucket)", "if(had_lags, 'update', 'insert') AS change"
-        )
+        change = F.expr("if(had_lags, 'update', 'insert')")
+        return to_feature_rows(written).withColumn("change", change).drop(*_BOOKKEEPING)
 
     def _changed_readings(self, new: DataFrame, earlier: list[Batch], ends: DataFrame) -> DataFrame:
         if not earlier:
-            return with_lags(new).rows.withColumn("had_lags", F.lit(False))
+            return lagged_readings(new).withColumn("had_lags", F.lit(False))
         with cached(new):
             suffixes = affected_suffixes(self.scan(_LAGGED, earlier, "readings"), ends, new)
             suffixes = materialize(last_written(suffixes, _IDENTITY), "suffixes")
