@@ -21,6 +21,7 @@ from wayclock.runtime import TASK_ROWS_SETTING, task_count
 from wayclock.schemas import HISTORY
 from wayclock.sources import feature_store
 from wayclock.sources.formats import ROW_GROUP_ROWS, Parquet
+from wayclock.sources.store import StateStore
 from wayclock.streaming.tails import RouteTails
 
 
@@ -114,3 +115,18 @@ def test_a_merge_looks_for_route_ends_among_few_readings(spark, tmp_path, monkey
         store.merge(history.where("seq % 100 >= 70 OR seq = 50"), "history")
         assert_same_rows(store.read().drop("source"), build_features(history).rows.drop("segment"))
     assert max(candidates) < len(rows) / 10
+
+
+def test_stored_state_is_merged_in_tasks_of_bounded_size(spark, tmp_path):
+    store = StateStore(spark, tmp_path, "id bigint, version int", ["id"])
+    for version in (1, 2):
+        store.upsert(spark.range(300).selectExpr("id", f"{version} AS version"))
+    with small_tasks(spark):
+        for table in (store.read(), store.rows_of(spark.range(600).selectExpr("id div 2 AS id"))):
+            assert sorted(table.collect()) == [(n, 2) for n in range(300)]
+            assert table.rdd.getNumPartitions() >= 10
+
+
+def test_tails_are_found_with_one_sort(snapshot, capsys):
+    incremental.route_tails(snapshot.history, 30).explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1

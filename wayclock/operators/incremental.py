@@ -10,7 +10,7 @@ import math
 from itertools import batched
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayclock.operators.features import IS_COMPLETE, time_order, with_lags
@@ -95,14 +95,28 @@ def route_tails(rows: DataFrame, feature_rows: int) -> DataFrame:
     `in_use` marks the complete readings, the three before each, and the route's last three: a
     bounded number. The others matter only if a late complete reading falls among them.
     """
-    marked = rows.selectExpr("*", f"int({IS_COMPLETE}) AS complete")
-    newest_first = ["TIMESTAMP_NTZ '1970-01-01' - observed_at", "seq IS NULL", "~seq"]
+    # As columns, the sort keys let all windows share one sort.
+    marked = rows.selectExpr(
+        "*",
+        f"int({IS_COMPLETE}) AS complete",
+        "TIMESTAMP_NTZ '1970-01-01' - observed_at AS age",
+        "seq IS NULL AS unnumbered",
+        "~seq AS countdown",
+    )
+    newest_first = ["age", "unnumbered", "countdown"]
     following = {f"next_{n}": ("complete", n) for n in range(1, len(LAGS) + 1)}
     in_use = " OR ".join(f"ifnull({name}, 1) = 1" for name in ("complete", *following))
+    groups = OrderedGroups.of(marked, ROUTE, newest_first, following)
+    needed = feature_rows + len(LAGS)
+    if groups.cuts is not None:
+        # What is too far back within its own segment is dropped before segments are added up.
+        newer = Window.partitionBy(*groups.partition).orderBy(*map(F.expr, newest_first))
+        newer = F.sum("complete").over(newer.rowsBetween(Window.unboundedPreceding, 0))
+        counted = groups.rows.withColumn("in_segment", newer)
+        groups = groups.with_rows(counted.where(f"in_segment - complete < {needed}"))
     return (
-        OrderedGroups.of(marked, ROUTE, newest_first, following)
-        .running(complete_from_here=total(F.col("complete")))
-        .rows.where(f"complete_from_here - complete < {feature_rows + len(LAGS)}")
+        groups.running(complete_from_here=total(F.col("complete")))
+        .rows.where(f"complete_from_here - complete < {needed}")
         .selectExpr(*rows.columns, f"{in_use} AS in_use")
     )
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayclock.runtime import dealt, task_count
 from wayclock.schemas import columns_of
 from wayclock.sources.folders import NewFolder, child_names
 from wayclock.sources.formats import Format, Parquet
@@ -176,8 +177,13 @@ class KeyedStore(Store):
 
     def read(self) -> DataFrame:
         batches = self.live_batches()
-        rows = self.read_batches(batches)
-        return (last_written(rows, self.keys) if len(batches) > 1 else rows).drop("batch_no")
+        if len(batches) > 1:
+            return last_written(self._by_key(batches), self.keys).drop("batch_no")
+        return self.read_batches(batches).drop("batch_no")
+
+    def _by_key(self, batches: Sequence[Batch]) -> DataFrame:
+        tasks = task_count(self.spark, sum(batch.rows for batch in batches))
+        return dealt(self.read_batches(batches), tasks, *self.keys)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         self.append(rows, label)
@@ -194,7 +200,9 @@ class StateStore(KeyedStore):
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. Those of other keys are not merged."""
-        wanted = self.read_batches().join(keys, self.keys, "left_semi")
+        # A semi join would be moved ahead of the shuffle, and need one of its own.
+        keys = keys.select(self.keys).distinct()
+        wanted = self._by_key(self.live_batches()).join(keys, self.keys)
         return last_written(wanted, self.keys).drop("batch_no")
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
