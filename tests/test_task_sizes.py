@@ -16,7 +16,7 @@ from tests.support import (
 from wayclock.operators import forecast, incremental
 from wayclock.operators.backtest import backtest
 from wayclock.operators.features import build_features
-from wayclock.plans import features
+from wayclock.plans import features, forecasts
 from wayclock.runtime import TASK_ROWS_SETTING, task_count
 from wayclock.schemas import HISTORY
 from wayclock.sources import feature_store
@@ -130,3 +130,7 @@ def test_stored_state_is_merged_in_tasks_of_bounded_size(spark, tmp_path):
 def test_tails_are_found_with_one_sort(snapshot, capsys):
     incremental.route_tails(snapshot.history, 30).explain()
     assert capsys.readouterr().out.count("- Sort [") == 1
+
+
+def test_latest_forecasts_are_made_in_tasks_of_bounded_size(spark, awkward_folder, assert_spread):
+    assert_spread(lambda: forecasts.forecast_latest(spark, awkward_folder))

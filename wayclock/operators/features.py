@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.times import calendar_fields
 from wayclock.operators.ordered import OrderedGroups
-from wayclock.operators.ranking import first_rows
+from wayclock.operators.ranking import first_in_groups
 from wayclock.runtime import materialize
 from wayclock.schemas import FEATURES, LAGS, ROUTE
 
@@ -74,7 +74,7 @@ def stored_features(features: OrderedGroups, *further: str) -> OrderedGroups:
 
 def last_rows(features: OrderedGroups, count: int, *fields: Column | str) -> DataFrame:
     """One row per route, whose `recent` array holds its last `count` rows, oldest first."""
-    newest = first_rows(features.rows, ROUTE, [F.desc(key) for key in features.order], count)
+    newest = first_in_groups(features, ROUTE, [F.desc(key) for key in features.order], count)
     recent = F.sort_array(F.collect_list(F.struct(*features.order, *fields)))
     return newest.groupBy(*ROUTE).agg(recent.alias("recent"))
 
