@@ -13,7 +13,7 @@ from tests.support import (
     small_pieces,
     table_of,
 )
-from wayclock.operators import forecast, incremental
+from wayclock.operators import artifacts, forecast, incremental
 from wayclock.operators.backtest import backtest
 from wayclock.operators.features import build_features
 from wayclock.plans import features, forecasts
@@ -134,3 +134,20 @@ def test_tails_are_found_with_one_sort(snapshot, capsys):
 
 def test_latest_forecasts_are_made_in_tasks_of_bounded_size(spark, awkward_folder, assert_spread):
     assert_spread(lambda: forecasts.forecast_latest(spark, awkward_folder))
+
+
+def test_rolled_forecasts_are_made_in_tasks_of_bounded_size(spark, awkward_folder, assert_spread):
+    assert_spread(lambda: forecasts.forecast_two_hours(spark, awkward_folder))
+
+
+@pytest.mark.parametrize("routes", [1, 40])
+def test_weights_are_dealt_out_before_they_are_sorted(spark, monkeypatch, capsys, routes):
+    monkeypatch.setattr(artifacts, "TASK_WEIGHTS", 20_000)
+    rows = spark.range(80).selectExpr("*", "'Made up' origin", f"string(id % {routes}) destination")
+    scalers = rows.selectExpr("* EXCEPT (id)", "id scaler_id", "array(0d) mins", "array(1d) maxs")
+    models = rows.selectExpr("* EXCEPT (id)", "id model_id", "4 hidden_size", "array(id) weights")
+    forecasters = artifacts.Artifacts(scalers, models).forecasters()
+    forecasters.explain()
+    before_first_sort = capsys.readouterr().out.split("- Range")[0].split("- Sort [")[-1]
+    assert "REPARTITION_BY_NUM" in before_first_sort
+    assert sorted(row["model_id"] for row in rows_of(forecasters)) == list(range(80 - routes, 80))

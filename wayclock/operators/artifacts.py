@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from wayclock.functions.routes import artifact_names
 from wayclock.operators.ranking import first_rows
+from wayclock.runtime import dealt, task_count
 from wayclock.schemas import ROUTE
 
 # Spark guesses a table's size from its compressed files and column types, which badly understates
 # arrays of weights. Joins that carry weights take this hint, so that they are never broadcast.
 NO_BROADCAST = "merge"
 
+# The weights that one task sorts and scores with: 16 MB.
+TASK_WEIGHTS = 4_000_000
+# A network's number of weights, known without reading them.
+_WEIGHT_COUNT = "32d * hidden_size * hidden_size + 224d * hidden_size + 2177"
+
 # Why a route needs training whatever its data, given the columns of `Artifacts.versions`.
 DEFECT = """CASE WHEN same_run IS NULL THEN 'missing_artifact'
     WHEN NOT same_run THEN 'run_mismatch' END"""
@@ -33,8 +39,23 @@ class Artifacts:
 
     def forecasters(self) -> DataFrame:
         """One row per route that has both: its newest model with its newest scaler's bounds."""
-        bounds = self.newest_scalers().select(*ROUTE, "mins", "maxs")
-        return self.newest_models().hint(NO_BROADCAST).join(bounds, ROUTE)
+        saved = self._by_route()
+        bounds = saved.newest_scalers().select(*ROUTE, "mins", "maxs")
+        return saved.newest_models().hint(NO_BROADCAST).join(bounds, ROUTE)
+
+    def _by_route(self) -> "Artifacts":
+        """At least the newest artifacts, in tasks of about `TASK_WEIGHTS`."""
+        size = F.sum(F.expr(_WEIGHT_COUNT))
+        (total,) = self.models.agg(F.zeroifnull(size)).first()
+        tasks = task_count(self.models.sparkSession, total, TASK_WEIGHTS)
+        if not tasks:
+            return self
+        # Routes whose versions would overfill a task shed the old ones. They are fewer than tasks.
+        routes = self.models.groupBy(*ROUTE).agg(size.alias("size"), F.expr("max(model_id) newest"))
+        crowded = F.broadcast(routes.where(F.col("size") > TASK_WEIGHTS))
+        models = self.models.join(crowded, ROUTE, "left").where("ifnull(model_id = newest, true)")
+        models = models.select(self.models.columns)
+        return Artifacts(dealt(self.scalers, tasks, *ROUTE), dealt(models, tasks, *ROUTE))
 
     def all_forecasters(self) -> DataFrame:
         """Every saved model with the newest scaler of its own run, or nulls if there is none."""
