@@ -16,12 +16,13 @@ from tests.support import (
 from wayclock.operators import artifacts, forecast, incremental
 from wayclock.operators.backtest import backtest
 from wayclock.operators.features import build_features
-from wayclock.plans import features, forecasts
-from wayclock.runtime import TASK_ROWS_SETTING, task_count
+from wayclock.plans import features, forecasts, streams
+from wayclock.runtime import TASK_ROWS_SETTING, materialize, task_count
 from wayclock.schemas import HISTORY
 from wayclock.sources import feature_store
 from wayclock.sources.formats import ROW_GROUP_ROWS, Parquet
 from wayclock.sources.store import StateStore
+from wayclock.streaming import serving
 from wayclock.streaming.tails import RouteTails
 
 
@@ -151,3 +152,16 @@ def test_weights_are_dealt_out_before_they_are_sorted(spark, monkeypatch, capsys
     before_first_sort = capsys.readouterr().out.split("- Range")[0].split("- Sort [")[-1]
     assert "REPARTITION_BY_NUM" in before_first_sort
     assert sorted(row["model_id"] for row in rows_of(forecasters)) == list(range(80 - routes, 80))
+
+
+def test_a_stream_prepares_its_answers_in_tasks_of_bounded_size(spark, snapshot, monkeypatch):
+    expected, tasks = rows_of(forecasts.answer_forecast_requests(spark, snapshot.folder)), []
+
+    def counting(rows, name):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows, name)
+
+    monkeypatch.setattr(serving, "materialize", counting)
+    with small_tasks(spark):
+        assert_same_rows(streams.stream_answer_requests(spark, snapshot.folder), expected)
+        assert tasks[0] >= task_count(spark, snapshot.history.count() / 2)
