@@ -62,6 +62,35 @@ def test_stacked_networks_each_get_the_gradient_of_their_counted_samples():
         np.testing.assert_allclose(gradients[n], gradient, rtol=1e-10, atol=1e-12)
 
 
+@pytest.mark.parametrize("networks", [1, 2])
+def test_a_small_batch_takes_fewer_steps_to_the_same_gradient(monkeypatch, networks):
+    weights, x, labels = random_case(16, 30, 32)
+    weights, gates, steps = np.stack([weights, -weights][:networks]), lstm._gates, []
+
+    def counting(sums, out):
+        steps[-1] += 1
+        return gates(sums, out)
+
+    def gradient():
+        steps.append(0)
+        return lstm.Network(16).load(weights).gradient(x, labels, 0.1, np.random.default_rng(7))[1]
+
+    monkeypatch.setattr(lstm, "_gates", counting)
+    together = gradient()
+    assert steps == [61]
+    monkeypatch.setattr(lstm, "PAIRED_UNITS", 0)
+    monkeypatch.setattr(lstm, "SLOPE_BYTES", 0)
+    np.testing.assert_allclose(together, gradient(), rtol=1e-10, atol=1e-12)
+    assert steps == [61, 91]
+
+
+def test_the_gradients_of_single_samples_add_up_to_that_of_their_batch():
+    weights, x, labels = random_case(3, 30, 4)
+    network = lstm.Network(3).load(weights)
+    added = sum(network.gradient(x[:, :, [n]], labels[[n]])[1] for n in range(4))
+    np.testing.assert_allclose(added, network.gradient(x, labels)[1], rtol=1e-10, atol=1e-12)
+
+
 @pytest.mark.filterwarnings("error")
 def test_saturated_gates_are_the_same_in_both_precisions():
     weights, x, _ = random_case(3, 30, 4)
