@@ -20,9 +20,11 @@ from wayclock.plans import features, forecasts, streams
 from wayclock.runtime import TASK_ROWS_SETTING, materialize, task_count
 from wayclock.schemas import HISTORY
 from wayclock.sources import feature_store
-from wayclock.sources.formats import ROW_GROUP_ROWS, Parquet
+from wayclock.sources.formats import REQUESTS_JSON, ROW_GROUP_ROWS, Parquet
 from wayclock.sources.store import StateStore
 from wayclock.streaming import serving
+from wayclock.streaming.replay import replay
+from wayclock.streaming.runner import StreamRun
 from wayclock.streaming.tails import RouteTails
 
 
@@ -165,3 +167,34 @@ def test_a_stream_prepares_its_answers_in_tasks_of_bounded_size(spark, snapshot,
     with small_tasks(spark):
         assert_same_rows(streams.stream_answer_requests(spark, snapshot.folder), expected)
         assert tasks[0] >= task_count(spark, snapshot.history.count() / 2)
+
+
+def test_few_requests_meet_many_forecasts_in_tasks_of_bounded_size(
+    spark, snapshot, tmp_path, monkeypatch
+):
+    requests, rows_per_task = snapshot.requests.orderBy("request_id").limit(10), []
+    inputs = build_features(snapshot.history), snapshot.artifacts.forecasters()
+    expected = rows_of(forecast.answer_requests(requests, *inputs))
+
+    def counting(new, hourly, *arguments):
+        answers = forecast.look_up_answers(new, hourly, *arguments)
+        rows_per_task.append(hourly.count() / answers.rdd.getNumPartitions())
+        return answers
+
+    monkeypatch.setattr(serving, "look_up_answers", counting)
+    monkeypatch.setattr(serving, "build_features", lambda _: inputs[0])
+    log, run = f"{tmp_path}/answers", StreamRun(f"{tmp_path}/checkpoint")
+    with session_settings(spark, {TASK_ROWS_SETTING: 5}):
+        stream = replay(requests, "request_id", REQUESTS_JSON, f"{tmp_path}/landing", batches=1)
+        query = serving.answer_stream(stream, snapshot.history, snapshot.artifacts, log, run)
+        query.awaitTermination()
+    assert_same_rows(serving.answer_log(spark, log).read(), expected)
+    assert max(rows_per_task) <= 5
+
+
+def test_stored_requests_are_answered_in_tasks_of_bounded_size(snapshot, assert_spread):
+    def answers():
+        inputs = build_features(snapshot.history), snapshot.artifacts.forecasters()
+        return forecast.answer_requests(snapshot.requests, *inputs)
+
+    assert_spread(answers)

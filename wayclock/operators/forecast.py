@@ -92,12 +92,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return requests.select(columns_of(REQUESTS)).distinct().withColumns(parsed)
 
 
-def look_up_answers(parsed_requests: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Answer parsed requests from a table of hourly forecasts."""
+def look_up_answers(
+    parsed_requests: DataFrame, forecasts: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    """Answer parsed requests from a table of hourly forecasts, whose `task_count` is `tasks`."""
     asked = OrderedGroups.of(parsed_requests, ROUTE_HOUR, ["request_id"])
     status = F.expr("if(origin IS NULL, 'bad_label', status)")
     return (
-        asked.join(forecasts, "left")
+        asked.join_large(forecasts, tasks, "left")
         .rows.fillna(NO_INPUT)
         .withColumns({"status": status, "shown_mins": shown("predicted_mins", 2)})
         .select(columns_of(ANSWERS))
@@ -110,7 +112,7 @@ def answer_requests(
     """One answer per request. Only requested routes are scored, once per hour of day."""
     wanted = requests.withColumns(split_label("route_label")).select(*ROUTE).distinct()
     forecasts = hourly_forecasts(features.join(wanted, "left_semi"), forecasters)
-    return look_up_answers(parse_requests(requests), forecasts)
+    return look_up_answers(parse_requests(requests), forecasts, features.tasks)
 
 
 def latest_forecasts(features: OrderedGroups, forecasters: DataFrame) -> DataFrame:

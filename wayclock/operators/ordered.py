@@ -124,16 +124,26 @@ class OrderedGroups:
 
         `hint` names a kind of join that shuffles both sides. It then runs in the groups' `tasks`.
         """
-        if self.cuts is not None:
-            segments = self.cuts.selectExpr(*self.keys, "_first", "_first + size(_cuts) AS _last")
-            copies = "explode(sequence(zeroifnull(_first), zeroifnull(_last))) AS segment"
-            per_group = per_group.join(segments, [*self.keys], "left")
-            per_group = per_group.selectExpr("* EXCEPT (_first, _last)", copies)
-        rows = self.rows
+        rows, per_group = self.rows, self._per_segment(per_group)
         if hint:
             rows, per_group = dealt(rows, self.tasks, *self.partition), per_group.hint(hint)
         return self.with_rows(rows.join(per_group, self.partition, how))
 
+    def join_large(self, per_group: DataFrame, tasks: int | None, how: str = "inner") -> Self:
+        """`join` a table that needs `tasks` of its own, in as many as the larger side needs."""
+        tasks = max(tasks or 0, self.tasks or 0)
+        rows = dealt(self.rows, tasks, *self.partition)
+        per_group = dealt(self._per_segment(per_group), tasks, *self.partition)
+        return self.with_rows(rows.join(per_group, self.partition, how))
+
+    def _per_segment(self, per_group: DataFrame) -> DataFrame:
+        if self.cuts is None:
+            return per_group
+        segments = self.cuts.selectExpr(*self.keys, "_first", "_first + size(_cuts) AS _last")
+        copies = "explode(sequence(zeroifnull(_first), zeroifnull(_last))) AS segment"
+        per_group = per_group.join(segments, [*self.keys], "left")
+        return per_group.selectExpr("* EXCEPT (_first, _last)", copies)
+
     def running(self, **folds: Fold) -> Self:
         """Add running aggregates. Give all that are needed in one call, to share the work."""
 

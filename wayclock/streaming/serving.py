@@ -8,7 +8,7 @@ from wayclock.operators.cleaning import clean
 from wayclock.operators.features import build_features
 from wayclock.operators.forecast import hourly_forecasts, look_up_answers, parse_requests
 from wayclock.operators.scalers import out_of_range, trained_ranges
-from wayclock.runtime import cached, materialize
+from wayclock.runtime import cached, materialize, task_count
 from wayclock.schemas import ANSWERS, CATALOG
 from wayclock.sources.formats import Parquet
 from wayclock.sources.store import Store, with_new_key
@@ -38,11 +38,12 @@ def answer_stream(
     """
     forecasts = hourly_forecasts(build_features(history), artifacts.forecasters())
     forecasts = materialize(forecasts, "hourly-forecasts")
+    tasks = task_count(requests.sparkSession, forecasts.count())
     log = answer_log(requests.sparkSession, log_folder)
 
     def answer(batch: DataFrame, _label: str) -> None:
         with cached(with_new_key(parse_requests(batch), log.read(), "request_id")) as new:
-            log.append(look_up_answers(new, forecasts))
+            log.append(look_up_answers(new, forecasts, tasks))
 
     return run.start(requests, answer)
 
